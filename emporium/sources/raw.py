@@ -12,6 +12,14 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}{suffix}"
 
 
+def stream_glob(path: str) -> str:
+    """A glob naming exactly ``path``, for file stream sources, which need a folder or a glob."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if any(ch in name for ch in "*?[]{}"):
+        return path
+    return f"{folder}/{{{name}}}"
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table by path. Filters and projections applied later reach the scan."""
     return spark.read.parquet(path)
