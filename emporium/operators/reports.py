@@ -31,7 +31,7 @@ def with_share(df: DataFrame, count_col: str) -> DataFrame:
 
 def segment_mix(clv: DataFrame, n: int = 50) -> DataFrame:
     """Segments among the top ``n`` customers by lifetime value, with counts and percent."""
-    top = clv.orderBy(F.col("lifetime_value").desc(), F.col("customer_unique_id").asc()).limit(n)
+    top = clv.orderBy(F.col("lifetime_value").desc_nulls_last(), F.col("customer_unique_id").asc_nulls_last()).limit(n)
     counts = top.groupBy("customer_segment").agg(F.count(F.lit(1)).alias("customer_count"))
     return with_share(counts, "customer_count")
 
@@ -51,7 +51,7 @@ def payment_share(dist: DataFrame) -> DataFrame:
 
 def recent_series(mart: DataFrame, key: str, label_format: str, n: int) -> DataFrame:
     """The latest ``n`` periods that have sales, oldest first, labelled for a chart."""
-    latest = mart.orderBy(F.col(key).desc()).limit(n)
+    latest = mart.orderBy(F.col(key).desc_nulls_last()).limit(n)
     return latest.select(
         key, F.date_format(F.col(key), label_format).alias("label"), "total_revenue", "total_orders"
     ).orderBy(key)
@@ -70,20 +70,20 @@ PRODUCT_COLUMNS = ("product_id", "product_category_name_english", "units_sold",
 
 def product_leaderboard(performance: DataFrame, n: int = 50) -> DataFrame:
     """Top ``n`` products by revenue, numbered from 1."""
-    ranked = top_n(performance, [F.col("total_revenue").desc(), F.col("product_id").asc()], n)
+    ranked = top_n(performance, [F.col("total_revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last()], n)
     return ranked.select("rank", *PRODUCT_COLUMNS)
 
 
 def worst_selling_products(performance: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` products with the fewest units among products with sales, numbered from 1."""
-    order = [F.col("units_sold").asc(), F.col("total_revenue").asc(), F.col("product_id").asc()]
+    order = [F.col("units_sold").asc_nulls_last(), F.col("total_revenue").asc_nulls_last(), F.col("product_id").asc_nulls_last()]
     return top_n(performance, order, n).select("rank", *PRODUCT_COLUMNS)
 
 
 def board(name: str, mart: DataFrame, value: str, descending: bool, keys: Sequence[str], n: int, item: Column) -> DataFrame:
     """One leaderboard: ``n`` rows of ``mart`` by ``value`` (nulls last), ties by key."""
     first = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    order = [first, *[F.col(k).asc() for k in keys]]
+    order = [first, *[F.col(k).asc_nulls_last() for k in keys]]
     return top_n(mart, order, n).select(
         F.lit(name).alias("board"), "rank", item.alias("item"), F.col(value).cast("double").alias("value")
     )

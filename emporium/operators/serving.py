@@ -2,7 +2,8 @@
 
 A page is ``orderBy(...).offset(...).limit(...)``, which Spark runs as a top-k
 (each task keeps only offset + limit rows), so memory grows with the page, not
-the mart. Every order ends with the mart's key so equal values page stably.
+the mart. Every order ends with the mart's key so equal values page stably, and
+nulls sort last in every direction.
 """
 
 from __future__ import annotations
@@ -34,25 +35,25 @@ def paginate(df: DataFrame, order: Sequence[Column], page: int = 1, limit: int =
 
 
 def serve_daily_sales(daily: DataFrame, page: int = 1, limit: int = 50) -> DataFrame:
-    return paginate(daily, [F.col("sale_date").desc()], page, limit)
+    return paginate(daily, [F.col("sale_date").desc_nulls_last()], page, limit)
 
 
 def serve_monthly_sales(monthly: DataFrame, page: int = 1, limit: int = 50) -> DataFrame:
-    return paginate(monthly, [F.col("sale_month").desc()], page, limit)
+    return paginate(monthly, [F.col("sale_month").desc_nulls_last()], page, limit)
 
 
 def serve_sales_by_state(by_state: DataFrame, page: int = 1, limit: int = 50) -> DataFrame:
-    return paginate(by_state, [F.col("total_revenue").desc(), F.col("customer_state").asc()], page, limit)
+    return paginate(by_state, [F.col("total_revenue").desc_nulls_last(), F.col("customer_state").asc_nulls_last()], page, limit)
 
 
 def serve_customer_segments(clv: DataFrame, segment: str = "", page: int = 1, limit: int = 50) -> DataFrame:
     """Customers by lifetime value; ``segment`` matches exactly and case-sensitively, '' means all."""
     rows = clv.filter(F.col("customer_segment") == F.lit(segment)) if segment else clv
-    return paginate(rows, [F.col("lifetime_value").desc(), F.col("customer_unique_id").asc()], page, limit)
+    return paginate(rows, [F.col("lifetime_value").desc_nulls_last(), F.col("customer_unique_id").asc_nulls_last()], page, limit)
 
 
 def serve_top_cities(cities: DataFrame, page: int = 1, limit: int = 50) -> DataFrame:
-    order = [F.col("customer_count").desc(), F.col("customer_city").asc(), F.col("customer_state").asc()]
+    order = [F.col("customer_count").desc_nulls_last(), F.col("customer_city").asc_nulls_last(), F.col("customer_state").asc_nulls_last()]
     return paginate(cities, order, page, limit)
 
 
@@ -65,29 +66,29 @@ def serve_top_products(products: DataFrame, category: str = "", page: int = 1, l
     rows = products
     if category:
         rows = rows.filter(F.col("product_category_name_english").ilike(f"%{category}%"))
-    return paginate(rows, [F.col("total_revenue").desc(), F.col("product_id").asc()], page, limit)
+    return paginate(rows, [F.col("total_revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last()], page, limit)
 
 
 def serve_categories(categories: DataFrame, page: int = 1, limit: int = 50) -> DataFrame:
-    order = [F.col("total_revenue").desc(), F.col("product_category_name_english").asc()]
+    order = [F.col("total_revenue").desc_nulls_last(), F.col("product_category_name_english").asc_nulls_last()]
     return paginate(categories, order, page, limit)
 
 
 def serve_payment_methods(dist: DataFrame) -> DataFrame:
-    return dist.orderBy(F.col("total_payment_value").desc(), F.col("payment_type").asc())
+    return dist.orderBy(F.col("total_payment_value").desc_nulls_last(), F.col("payment_type").asc_nulls_last())
 
 
 def serve_installments(installments: DataFrame) -> DataFrame:
-    return installments.orderBy(F.col("payment_installments").asc())
+    return installments.orderBy(F.col("payment_installments").asc_nulls_last())
 
 
 def serve_delivery_by_state(delivery: DataFrame, page: int = 1, limit: int = 50) -> DataFrame:
-    order = [F.col("avg_delivery_duration_days").asc_nulls_last(), F.col("customer_state").asc()]
+    order = [F.col("avg_delivery_duration_days").asc_nulls_last(), F.col("customer_state").asc_nulls_last()]
     return paginate(delivery, order, page, limit)
 
 
 def serve_seller_shipping(shipping: DataFrame, page: int = 1, limit: int = 50) -> DataFrame:
-    order = [F.col("avg_shipping_duration_days").asc_nulls_last(), F.col("seller_id").asc()]
+    order = [F.col("avg_shipping_duration_days").asc_nulls_last(), F.col("seller_id").asc_nulls_last()]
     return paginate(shipping, order, page, limit)
 
 

@@ -1,5 +1,7 @@
 """Each query with reference SQL returns the same rows as DuckDB on the same raw tables."""
 
+import os
+
 import pytest
 
 from emporium import queries
@@ -9,19 +11,25 @@ from tests.compare import assert_rows_equal, duck_connection
 ORDERED = {"recent_trend", "recent_monthly_trend", "sales_in_date_range", "serve_payment_methods", "serve_installments"}
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """The regular tables, and a small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)
+
+
 @pytest.mark.parametrize("name", query_names())
-def test_matches_reference(spark, sf001, name):
-    df = getattr(queries, name)(spark, sf001)
+def test_matches_reference(spark, tables, name):
+    df = getattr(queries, name)(spark, tables)
     got = df.collect()
-    con = duck_connection(sf001)
+    con = duck_connection(tables)
     rel = con.sql(reference_query(name))
     assert list(df.columns) == list(rel.columns)
     assert_rows_equal(got, rel.fetchall(), df.columns, ordered=name in ORDERED)
 
 
-def test_approx_distinct_within_five_percent(spark, sf001):
-    got = {r["customer_state"]: r for r in queries.approx_distinct_customers_by_state(spark, sf001).collect()}
-    con = duck_connection(sf001)
+def test_approx_distinct_within_five_percent(spark, tables):
+    got = {r["customer_state"]: r for r in queries.approx_distinct_customers_by_state(spark, tables).collect()}
+    con = duck_connection(tables)
     exact = con.sql(reference_query(EXACT_COUNTERPARTS["approx_distinct_customers_by_state"])).fetchall()
     assert len(got) == len(exact)
     for state, n, items in exact:
