@@ -63,20 +63,18 @@ def checks_for(child: str) -> list[ForeignKey]:
     return [fk for fk in FOREIGN_KEYS if fk.child == child]
 
 
-def cascade(cleaned: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Tag every child table against its surviving parents, in cascade order.
+def cascade(children: dict[str, DataFrame], parents: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Tag every cleaned child table against its parents, in cascade order.
 
-    Returns tagged frames for the child tables; survivors are the rows whose
-    ``__violation`` is null. Orders are checked against customers first, and
-    items, payments and reviews against the surviving orders.
+    ``parents`` maps each parent table to the key column(s) of its surviving
+    rows: cleaned customers, products and sellers, and orders that kept their
+    customer. Returns tagged frames for the four child tables; survivors are the
+    rows whose ``__violation`` is null.
     """
-    tagged: dict[str, DataFrame] = {}
-    survivors = dict(cleaned)
-    for child in ("shop_orders", "order_items", "order_payments", "order_reviews"):
-        checks = [(fk.column, survivors[fk.parent]) for fk in checks_for(child)]
-        tagged[child] = tag_violations(cleaned[child], checks)
-        survivors[child] = tagged[child].filter(F.col(VIOLATION).isNull()).drop(VIOLATION)
-    return tagged
+    return {
+        child: tag_violations(children[child], [(fk.column, parents[fk.parent]) for fk in checks_for(child)])
+        for child in ("shop_orders", "order_items", "order_payments", "order_reviews")
+    }
 
 
 def violation_counts(tagged: dict[str, DataFrame]) -> DataFrame:

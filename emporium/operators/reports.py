@@ -66,17 +66,22 @@ def recent_monthly_trend(monthly: DataFrame, n: int = 24) -> DataFrame:
 
 
 PRODUCT_COLUMNS = ("product_id", "product_category_name_english", "units_sold", "total_revenue", "avg_unit_price")
+# Ties end on the full key of the product marts, so ranks are stable even when a
+# product id repeats with different categories.
+def product_key_order() -> list[Column]:
+    return [F.col("product_id").asc_nulls_last(), F.col("product_category_name_english").asc_nulls_last()]
 
 
 def product_leaderboard(performance: DataFrame, n: int = 50) -> DataFrame:
     """Top ``n`` products by revenue, numbered from 1."""
-    ranked = top_n(performance, [F.col("total_revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last()], n)
+    order = [F.col("total_revenue").desc_nulls_last(), *product_key_order()]
+    ranked = top_n(performance, order, n)
     return ranked.select("rank", *PRODUCT_COLUMNS)
 
 
 def worst_selling_products(performance: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` products with the fewest units among products with sales, numbered from 1."""
-    order = [F.col("units_sold").asc_nulls_last(), F.col("total_revenue").asc_nulls_last(), F.col("product_id").asc_nulls_last()]
+    order = [F.col("units_sold").asc_nulls_last(), F.col("total_revenue").asc_nulls_last(), *product_key_order()]
     return top_n(performance, order, n).select("rank", *PRODUCT_COLUMNS)
 
 

@@ -66,7 +66,12 @@ def serve_top_products(products: DataFrame, category: str = "", page: int = 1, l
     rows = products
     if category:
         rows = rows.filter(F.col("product_category_name_english").ilike(f"%{category}%"))
-    return paginate(rows, [F.col("total_revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last()], page, limit)
+    order = [
+        F.col("total_revenue").desc_nulls_last(),
+        F.col("product_id").asc_nulls_last(),
+        F.col("product_category_name_english").asc_nulls_last(),
+    ]
+    return paginate(rows, order, page, limit)
 
 
 def serve_categories(categories: DataFrame, page: int = 1, limit: int = 50) -> DataFrame:

@@ -5,10 +5,13 @@ and hands the marts the inputs they need. Nothing runs until an action; each
 layer is built once per instance, so a query that uses a table twice refers to
 one subplan and Spark can reuse its shuffle.
 
-Two facts keep the mart inputs cheap. An inner join to a parent already drops
-child rows without that parent, so inputs that are inner-joined to orders,
-customers or products later only need semi-joins for the remaining keys. The
-results equal those over fully cascaded silver tables (see ``silver``).
+Two facts keep the mart inputs cheap. A key check only needs the set of
+parent keys, which removing exact repeated rows cannot change, so parents enter
+semi-joins as their key column read straight from the scan (``keys``), without
+the whole-row deduplication. And an inner join to a parent already drops child
+rows without that parent, so inputs that are inner-joined to orders, customers
+or products later only need semi-joins for the remaining keys. The results
+equal those over fully cascaded silver tables (see ``silver``).
 """
 
 from __future__ import annotations
@@ -18,8 +21,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.contracts import RAW_TABLES
-from emporium.operators.bronze import bronze_table
+from emporium.contracts import CONTRACTS, RAW_TABLES
+from emporium.functions.text import present, trim_spaces
+from emporium.operators.bronze import bronze_table, conform_types
 from emporium.operators.cleansing import CLEANERS, clean_products, contract_columns
 from emporium.operators.integrity import VIOLATION, cascade, enforce_foreign_key
 from emporium.sources.raw import read_raw_table
@@ -103,10 +107,37 @@ class Layers:
 
     # Silver (foreign keys enforced in cascade) -------------------------------
 
+    def keys(self, name: str) -> DataFrame:
+        """Key column of the surviving rows of parent table ``name``, for existence checks.
+
+        Read from the typed rows before deduplication (the set of keys is the
+        same), so the scan reads only the key columns. Orders keep only those
+        whose customer exists.
+        """
+        key = {"customers": "customer_id", "products": "product_id", "sellers": "seller_id", "shop_orders": "order_id"}[name]
+        if self._given_silver:
+            return self._silver[name].select(key)
+        cache_key = f"keys:{name}"
+        if cache_key not in self._cache:
+            if name in self._bronze:
+                typed = self._bronze[name]
+            else:
+                typed = conform_types(self.raw(name), CONTRACTS[name])
+            if name == "shop_orders":
+                rows = typed.select(trim_spaces(F.col(key)).alias(key), trim_spaces(F.col("customer_id")).alias("customer_id"))
+                rows = enforce_foreign_key(rows.filter(present(F.col(key))), self.keys("customers"), "customer_id")
+                df = rows.select(key)
+            else:
+                df = typed.select(trim_spaces(F.col(key)).alias(key)).filter(present(F.col(key)))
+            self._cache[cache_key] = df
+        return self._cache[cache_key]
+
     def tagged(self) -> dict[str, DataFrame]:
         """Child tables with each row's first failed key (``__violation``), for the ledger."""
         if self._tagged is None:
-            self._tagged = cascade({name: self.cleaned(name) for name in RAW_TABLES})
+            children = {name: self.cleaned(name) for name in ("shop_orders", "order_items", "order_payments", "order_reviews")}
+            parents = {name: self.keys(name) for name in ("customers", "products", "sellers", "shop_orders")}
+            self._tagged = cascade(children, parents)
         return self._tagged
 
     def silver(self, name: str) -> DataFrame:
@@ -121,11 +152,11 @@ class Layers:
         if key not in self._cache:
             c = self.cleaned
             if name == "shop_orders":
-                df = enforce_foreign_key(c("shop_orders"), c("customers"), "customer_id")
+                df = enforce_foreign_key(c("shop_orders"), self.keys("customers"), "customer_id")
             elif name == "order_items":
                 df = self._items(order=True, product=True, seller=True)
             elif name in ("order_payments", "order_reviews"):
-                df = enforce_foreign_key(c(name), self.silver("shop_orders"), "order_id")
+                df = enforce_foreign_key(c(name), self.keys("shop_orders"), "order_id")
             else:
                 df = c(name)
             self._cache[key] = df
@@ -144,11 +175,11 @@ class Layers:
             return self._silver["order_items"]
         df = self.cleaned("order_items")
         if seller:
-            df = enforce_foreign_key(df, self.cleaned("sellers"), "seller_id")
+            df = enforce_foreign_key(df, self.keys("sellers"), "seller_id")
         if product:
-            df = enforce_foreign_key(df, self.cleaned("products"), "product_id")
+            df = enforce_foreign_key(df, self.keys("products"), "product_id")
         if order:
-            df = enforce_foreign_key(df, self.silver("shop_orders"), "order_id")
+            df = enforce_foreign_key(df, self.keys("shop_orders"), "order_id")
         return df
 
     # Inputs of the marts ------------------------------------------------------

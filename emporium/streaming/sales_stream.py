@@ -48,7 +48,7 @@ def sales_fact_stream(
         "order_id", "customer_id", "order_purchase_timestamp"
     )
     items = clean_order_items(_bronze_stream(spark, items_source, "order_items"))
-    items = enforce_foreign_key(items, static.cleaned("sellers"), "seller_id").select(
+    items = enforce_foreign_key(items, static.keys("sellers"), "seller_id").select(
         "order_id", "product_id", "price", "freight_value"
     )
     customers = static.cleaned("customers").select("customer_id")
