@@ -118,3 +118,22 @@ def test_daily_refresh_resumes_after_a_stop(spark, sf001, monkeypatch):
     assert first["fact_sales_daily"] == queries.daily_sales(spark, sf001).count()
     second = {r[0]: r[1] for r in jobs.run_daily_refresh(spark, sf001, root, database="serving_refresh").collect()}
     assert second == first and counted == []
+
+
+def test_jobs_on_dirty_tables_equal_lazy_results(spark, odd_dir):
+    root = work_dir(spark, "test-jobs-odd")
+    jobs.run_bronze(spark, odd_dir, f"{root}/bronze")
+    ledger = {r["table_name"]: r for r in jobs.run_silver(spark, f"{root}/bronze", f"{root}/silver").collect()}
+    lazy = Layers.from_folder(spark, odd_dir)
+    for name in RAW_TABLES:
+        written = spark.read.parquet(f"{root}/silver/{name}")
+        assert same_rows(written, lazy.silver(name).select(*written.columns)), name
+        assert ledger[name]["output_rows"] == written.count()
+    gold = jobs.run_gold(spark, f"{root}/silver", f"{root}/gold").collect()
+    marts = Marts(lazy)
+    for r in gold:
+        stored = jobs.read_mart(spark, f"{root}/gold", r["mart_name"])
+        assert same_rows(stored, marts.get(r["mart_name"]).select(*stored.columns)), r["mart_name"]
+    report = jobs.run_publish(spark, f"{root}/gold", f"{root}/serving", database="serving_odd").collect()
+    assert len(report) == 21
+    assert all(r["difference"] == r["target_rows"] - r["source_rows"] for r in report)
