@@ -53,12 +53,18 @@ class Layers:
         self._cleaned: dict[str, DataFrame] = {}
         self._tagged: dict[str, DataFrame] | None = None
         self._cache: dict[str, DataFrame] = {}
+        self._translation_rows: int | None = None
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, fmt: str = "parquet", ingested_at: datetime | None = None
+        cls,
+        spark: SparkSession,
+        folder: str,
+        fmt: str = "parquet",
+        ingested_at: datetime | None = None,
+        encoding: str = "UTF-8",
     ) -> Layers:
-        raw = {name: read_raw_table(spark, folder, name, fmt) for name in RAW_TABLES}
+        raw = {name: read_raw_table(spark, folder, name, fmt, encoding) for name in RAW_TABLES}
         return cls(spark, raw=raw, ingested_at=ingested_at)
 
     @classmethod
@@ -89,13 +95,27 @@ class Layers:
             return self._silver[name]
         if name not in self._cleaned:
             if name == "products":
-                self._cleaned[name] = clean_products(self.bronze("products"), self.translation())
+                self._cleaned[name] = clean_products(
+                    self.bronze("products"), self.translation(), self.translation_rows_bound()
+                )
             elif name == "category_translation":
                 self._cleaned[name] = self.translation()
             else:
                 self._cleaned[name] = CLEANERS[name](self.bronze(name))
         return self._cleaned[name]
 
+    def translation_rows_bound(self) -> int:
+        """An upper bound on the lookup's rows: its stored rows before deduplication.
+
+        Counting stored Parquet rows reads only file footers.
+        """
+        if self._translation_rows is None:
+            source = self._raw.get("category_translation")
+            if source is None:
+                source = self._bronze["category_translation"]
+            self._translation_rows = source.count()
+        return self._translation_rows
+
     def translation(self) -> DataFrame:
         """The category lookup, typed and deduplicated, passed on unchanged."""
         if "translation" not in self._cache:

@@ -33,8 +33,9 @@ def read_csv(
     encoding: str = "UTF-8",
     multi_line: bool = False,
     escape: str | None = None,
+    infer_schema: bool = False,
 ) -> DataFrame:
-    """A CSV file or folder, typed by ``schema`` or, when none is given, by inference.
+    """A CSV file or folder: typed by ``schema``, else inferred (an extra pass) or all text.
 
     ``multi_line`` keeps quoted fields with line breaks inside one record (needed for
     free-text columns such as review comments); such files are read whole per file,
@@ -46,16 +47,23 @@ def read_csv(
         reader = reader.option("escape", escape)
     if schema is not None:
         reader = reader.schema(schema)
-    else:
+    elif infer_schema:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
 
 
-def read_raw_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One raw table as it arrives, without any typing."""
+def read_raw_table(
+    spark: SparkSession, folder: str, name: str, fmt: str = "parquet", encoding: str = "UTF-8"
+) -> DataFrame:
+    """One raw table as it arrives, without any typing.
+
+    CSV exports are read as text columns named by the header; the bronze step
+    parses them into contract types. Review exports hold quoted comments with
+    line breaks and doubled quotes, so they are read as multi-line records.
+    """
     path = table_path(folder, name, fmt)
     if fmt == "parquet":
         return read_parquet(spark, path)
     if fmt == "csv":
-        return read_csv(spark, path, multi_line=(name == "order_reviews"), escape='"')
+        return read_csv(spark, path, encoding=encoding, multi_line=(name == "order_reviews"), escape='"')
     return spark.read.format(fmt).load(path)
