@@ -342,9 +342,13 @@ def model_table_name(serving_table: str) -> str:
 
 
 def build_semantic_layer(
-    spark: SparkSession, model_dir: str, serving_db: str = "serving", database: str = "analytics"
+    spark: SparkSession, model_dir: str, serving_db: str = "serving", database: str = "analytics", strict: bool = False
 ) -> DataFrame:
-    """A staging view over each serving table and a mart table materialised from each view."""
+    """A staging view over each serving table and a mart table materialised from each view.
+
+    The declared model tests then run on the tables; failures are logged, or raise
+    with ``strict``.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{model_dir}/_catalog'")
     rows = []
     for spec in SERVING_TABLES:
@@ -358,9 +362,32 @@ def build_semantic_layer(
         n = obs.get["n"]
         rows.append((view, "view", spec.table, n))
         rows.append((table, "table", view, n))
+    failing = test_models(spark, database).filter(F.col("status") != "PASS").collect()
+    if failing:
+        log.warning("model tests failed: %s", [tuple(r) for r in failing])
+        if strict:
+            raise ValueError(f"model tests failed: {[tuple(r) for r in failing]}")
     return _rows(spark, rows, SEMANTIC_REPORT)
 
 
+def test_models(spark: SparkSession, database: str = "analytics") -> DataFrame:
+    """The declared column tests and the segment accepted-values test on the model tables.
+
+    One row per test: model, column_name, test, failures, status.
+    """
+    models = {model: spark.table(f"{database}.{model}") for model, _, _ in quality.COLUMN_TESTS}
+    column_results = quality.column_tests(models)
+    offending = quality.accepted_values(spark.table(f"{database}.dim_customers_clv"), "customer_segment", m.SEGMENTS)
+    segment_result = offending.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).cast("long").alias("failures")).select(
+        F.lit("dim_customers_clv").alias("model"),
+        F.lit("customer_segment").alias("column_name"),
+        F.lit("accepted_values").alias("test"),
+        "failures",
+        F.when(F.col("failures") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
+    )
+    return column_results.unionByName(segment_result)
+
+
 # Restartable daily refresh -------------------------------------------------------------------
 
 STAGES = ("bronze", "silver", "gold", "publish")
@@ -368,18 +395,21 @@ REFRESH_REPORT = _schema(("table_name", StringType()), ("row_count", LongType())
 
 
 def input_fingerprint(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> str:
-    """Digest of the raw files' paths, sizes and modification times (no file content is read)."""
-    listing = []
+    """Digest of the raw files' paths, sizes and modification times.
+
+    File contents are not read, and the per-file hashes are summed on the
+    executors, so only one number per table reaches the driver however many
+    files a table has.
+    """
+    parts = []
     for name in RAW_TABLES:
-        files = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(table_path(raw_dir, name, fmt))
-            .select("path", "length", "modificationTime")
-            .collect()
-        )
-        listing.extend(sorted((r["path"], r["length"], str(r["modificationTime"])) for r in files))
-    return hashlib.sha256(json.dumps(listing).encode()).hexdigest()[:20]
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(raw_dir, name, fmt))
+        digest = files.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
+        ).first()
+        parts.append(f"{name}:{digest['n']}:{digest['h']}")
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:20]
 
 
 def _stage_record(spark: SparkSession, root: str, stage: str, key: str) -> dict | None:

@@ -78,6 +78,8 @@ def test_publish_and_semantic_layer(spark, built):
     assert len(models) == 42
     assert spark.sql("SELECT count(*) FROM analytics_test.fct_sales_daily").first()[0] == daily.count()
     assert spark.sql("SELECT count(*) FROM analytics_test.stg_dim_customers_clv").first()[0] > 0
+    tests = jobs.test_models(spark, "analytics_test").collect()
+    assert len(tests) == 11 and all(r["status"] == "PASS" for r in tests)
     again = jobs.run_publish(spark, f"{root}/gold", f"{root}/serving", database="serving_test").collect()
     assert [tuple(r) for r in again] == [tuple(r) for r in report]
 
