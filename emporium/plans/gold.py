@@ -71,6 +71,13 @@ class Marts:
 
     # Shared inputs -------------------------------------------------------------
 
+    def use_stored_inputs(self, sales_fact: DataFrame | None = None, customer_orders: DataFrame | None = None) -> None:
+        """Build the marts from already stored copies of the shared inputs."""
+        if sales_fact is not None:
+            self._cache["__fact"] = sales_fact
+        if customer_orders is not None:
+            self._cache["__customer_orders"] = customer_orders
+
     def _shared(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
         if key not in self._cache:
             self._cache[key] = build()

@@ -192,8 +192,10 @@ def run_gold(
         f"{work}/customer_orders"
     )
     marts = Marts(layers, vip_threshold, high_value_threshold)
-    marts._cache["__fact"] = spark.read.parquet(f"{work}/sales_fact")
-    marts._cache["__customer_orders"] = spark.read.parquet(f"{work}/customer_orders")
+    marts.use_stored_inputs(
+        sales_fact=spark.read.parquet(f"{work}/sales_fact"),
+        customer_orders=spark.read.parquet(f"{work}/customer_orders"),
+    )
 
     gate = quality.mart_quality_gate(
         marts.get("product_performance"), marts.get("customer_lifetime_value"), marts.get("payment_method_distribution")

@@ -20,7 +20,7 @@ TYPES = {
 
 
 @dataclass(frozen=True)
-class Column_:
+class ServingColumn:
     name: str
     kind: str  # a TYPES key, or "text" with a maximum length
     length: int | None = None
@@ -32,11 +32,11 @@ class ServingTable:
     mart: str
     table: str
     keys: tuple[str, ...]
-    columns: tuple[Column_, ...]
+    columns: tuple[ServingColumn, ...]
 
 
-def _c(name: str, kind: str, length: int | None = None, nullable: bool = False) -> Column_:
-    return Column_(name, kind, length, nullable)
+def _c(name: str, kind: str, length: int | None = None, nullable: bool = False) -> ServingColumn:
+    return ServingColumn(name, kind, length, nullable)
 
 
 def _sales(mart: str, table: str, key: str) -> ServingTable:
@@ -182,7 +182,7 @@ SERVING_TABLES: tuple[ServingTable, ...] = (
 BY_MART = {t.mart: t for t in SERVING_TABLES}
 
 
-def _typed(col: Column_) -> Column:
+def _typed(col: ServingColumn) -> Column:
     c = F.col(col.name)
     if col.kind == "text":
         return c.cast("string")

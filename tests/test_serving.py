@@ -1,5 +1,7 @@
 """Paging, filters and single-row reads over marts."""
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +97,24 @@ def test_delivery_quantiles_within_rank_tolerance(spark, sf001):
             assert any(abs(k - target) <= 0.01 * n + 1e-9 for k in ranks) or (
                 min(ranks) <= target <= max(ranks)
             )
+
+
+def test_late_shipping_rate_matches_brute_force(spark, sf001):
+    from emporium.plans.layers import Layers
+
+    got = {r["seller_id"]: r.asDict() for r in queries.seller_late_shipping_rate(spark, sf001).collect()}
+    layers = Layers.from_folder(spark, sf001)
+    items = layers.silver("order_items").select("order_id", "seller_id", "shipping_limit_date").toPandas()
+    orders = layers.silver("shop_orders").select("order_id", "order_delivered_carrier_date").toPandas()
+    joined = items.merge(orders, on="order_id")
+    assert sum(r["items_shipped"] for r in got.values()) == len(joined)
+    for seller, rows in joined.groupby("seller_id"):
+        judged = rows.dropna(subset=["order_delivered_carrier_date", "shipping_limit_date"])
+        late = int((judged["order_delivered_carrier_date"] > judged["shipping_limit_date"]).sum())
+        r = got[seller]
+        assert (r["items_shipped"], r["items_with_carrier_date"], r["late_items"]) == (len(rows), len(judged), late)
+        if len(judged):
+            exact = Decimal(100 * late) / Decimal(len(judged))
+            assert r["late_rate_percent"] == float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        else:
+            assert r["late_rate_percent"] is None
