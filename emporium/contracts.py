@@ -130,9 +130,6 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
     ForeignKey("order_reviews", "order_id", "shop_orders"),
 )
 
-# Parent key column for each relation (same name on both sides).
-PARENT_KEY = {fk: fk.column for fk in FOREIGN_KEYS}
-
 # Columns whose nulls are imputed during cleansing, counted per table in the ledger.
 IMPUTED_COLUMNS: dict[str, tuple[str, ...]] = {
     "order_items": ("price", "freight_value"),
@@ -140,17 +137,12 @@ IMPUTED_COLUMNS: dict[str, tuple[str, ...]] = {
     "products": ("product_weight_g", "product_length_cm"),
 }
 
-# Order in which tables are written so parents exist before children.
-SILVER_ORDER: tuple[str, ...] = (
-    "customers",
-    "sellers",
-    "geolocation",
-    "category_translation",
-    "products",
-    "shop_orders",
-    "order_items",
-    "order_payments",
-    "order_reviews",
+# Groups of tables written together, each after the groups its tables depend on:
+# parents before children, the lookup before products.
+SILVER_LEVELS: tuple[tuple[str, ...], ...] = (
+    ("customers", "sellers", "geolocation", "category_translation"),
+    ("products", "shop_orders"),
+    ("order_items", "order_payments", "order_reviews"),
 )
 
 LINEAGE_COLUMNS = ("_ingested_at", "_source_file")

@@ -14,14 +14,17 @@ import hashlib
 import json
 import logging
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from emporium.contracts import CONTRACTS, RAW_TABLES, SILVER_ORDER
+from emporium.contracts import CONTRACTS, RAW_TABLES, SILVER_LEVELS
 from emporium.operators import marts as m
 from emporium.operators import quality
 from emporium.operators.bronze import conform_types, dedup_exact, drift_findings, stamp_lineage
@@ -35,6 +38,24 @@ from emporium.session import work_dir
 from emporium.sources.raw import read_raw_table, table_path
 
 log = logging.getLogger(__name__)
+T = TypeVar("T")
+
+
+# Independent tables are written as concurrent Spark jobs from this many driver threads.
+PARALLEL_WRITES = 4
+
+
+def run_concurrently(tasks: list[Callable[[], T]], workers: int = PARALLEL_WRITES) -> list[T]:
+    """Run independent Spark actions from a few driver threads; results in task order.
+
+    Each task is one table's write, so the scheduler can fill executors left idle
+    by another table's last tasks. The first failure is raised after all finish.
+    """
+    if workers <= 1 or len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
 
 
 def _rows(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
@@ -71,23 +92,29 @@ def run_bronze(
     the job. Input and output counts are observed during the single write.
     """
     run_time = ingested_at or datetime.now(timezone.utc)
-    report = []
+
+    findings = {}
     for name in RAW_TABLES:
-        raw = read_raw_table(spark, raw_dir, name, fmt)
-        findings = drift_findings(name, raw.schema, CONTRACTS[name])
-        errors = [f for f in findings if f[5] == "error"]
-        for f in findings:
+        findings[name] = drift_findings(name, read_raw_table(spark, raw_dir, name, fmt).schema, CONTRACTS[name])
+        for f in findings[name]:
             log.warning("schema %s: %s %s (expected %s, found %s)", name, f[2], f[1], f[3], f[4])
-        if errors and strict:
-            raise ValueError(f"{name}: missing contract columns {[f[1] for f in errors]}")
+        missing = [f[1] for f in findings[name] if f[5] == "error"]
+        if strict and missing:
+            raise ValueError(f"{name}: missing contract columns {missing}")
+
+    def ingest(name: str) -> tuple:
+        raw = read_raw_table(spark, raw_dir, name, fmt)
         seen, kept = Observation(f"{name}_in"), Observation(f"{name}_out")
         typed = conform_types(raw, CONTRACTS[name]).observe(seen, F.count(F.lit(1)).alias("n"))
         deduped = dedup_exact(typed).observe(kept, F.count(F.lit(1)).alias("n"))
         source = table_path(raw_dir, name, fmt).rsplit("/", 1)[-1]
         stamp_lineage(deduped, source, run_time).write.mode("overwrite").parquet(f"{bronze_dir}/{name}")
         n_in, n_out = seen.get["n"], kept.get["n"]
-        warnings = sum(1 for f in findings if f[5] == "warning")
-        report.append((name, n_in, n_out, n_in - n_out, not errors, warnings))
+        valid = not any(f[5] == "error" for f in findings[name])
+        warnings = sum(1 for f in findings[name] if f[5] == "warning")
+        return (name, n_in, n_out, n_in - n_out, valid, warnings)
+
+    report = run_concurrently([lambda name=name: ingest(name) for name in RAW_TABLES])
     return _rows(spark, report, BRONZE_REPORT)
 
 
@@ -118,8 +145,8 @@ def run_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> DataFra
     """
     bronze = read_layer(spark, bronze_dir)
     silver: dict[str, DataFrame] = {}
-    ledger = []
-    for name in SILVER_ORDER:
+
+    def cleanse(name: str) -> tuple:
         obs_in = Observation(f"{name}_bronze")
         counted = bronze[name].observe(
             obs_in, F.count(F.lit(1)).alias("n"), quality.imputation_count(name, bronze[name]).alias("imputed")
@@ -142,13 +169,17 @@ def run_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> DataFra
             out = tagged.filter(F.col(VIOLATION).isNull()).drop(VIOLATION)
         else:
             out = cleaned.observe(obs_out, F.count(F.lit(1)).alias("n"), F.lit(0).cast("long").alias("violations"))
-        path = f"{silver_dir}/{name}"
-        out.write.mode("overwrite").parquet(path)
-        silver[name] = spark.read.parquet(path)
+        out.write.mode("overwrite").parquet(f"{silver_dir}/{name}")
         n_in, imputed = obs_in.get["n"], obs_in.get["imputed"]
         n_checked, n_bad = obs_out.get["n"], obs_out.get["violations"]
         n_out = n_checked - n_bad
-        ledger.append((name, n_in, n_out, n_in - n_out, n_bad, imputed))
+        return (name, n_in, n_out, n_in - n_out, n_bad, imputed)
+
+    ledger = []
+    for level in SILVER_LEVELS:
+        ledger.extend(run_concurrently([lambda name=name: cleanse(name) for name in level]))
+        for name in level:
+            silver[name] = spark.read.parquet(f"{silver_dir}/{name}")
     order = {name: i for i, name in enumerate(RAW_TABLES)}
     ledger.sort(key=lambda r: order[r[0]])
     return _rows(spark, ledger, LEDGER)
@@ -206,13 +237,16 @@ def run_gold(
         if strict:
             raise ValueError(f"mart quality gate failed: {failed}")
 
-    report = []
-    for name in Marts.names:
+    def write(name: str) -> tuple:
         obs = Observation(f"{name}_rows")
         marts.get(name).observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
             mart_path(gold_dir, name)
         )
-        report.append((name, m.MART_DOMAINS[name], obs.get["n"]))
+        return (name, m.MART_DOMAINS[name], obs.get["n"])
+
+    for name in Marts.names:
+        marts.get(name)  # build every plan on this thread before writing concurrently
+    report = run_concurrently([lambda name=name: write(name) for name in Marts.names])
     return _rows(spark, report, GOLD_REPORT)
 
 

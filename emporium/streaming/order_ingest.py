@@ -28,9 +28,10 @@ def bronze_orders_stream(spark: SparkSession, source: str, max_files_per_trigger
     ``source`` is a file, a folder or a glob of Parquet files; files are taken
     oldest first, ``max_files_per_trigger`` at a time.
     """
-    schema = spark.read.parquet(source).schema
+    schema = spark.read.option("recursiveFileLookup", "true").parquet(source).schema
     raw = (
         spark.readStream.schema(schema)
+        .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(stream_glob(source))
         .select("*", F.col("_metadata.file_name").alias("_source_file"))

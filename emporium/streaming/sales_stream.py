@@ -6,10 +6,13 @@ stream-stream inner join whose state holds both sides, so an item is counted as
 soon as its order is known, whichever arrives first, and nothing is ever dropped
 for lateness. Customers, products and sellers are static tables joined per batch.
 
-Each micro-batch adds up its new fact rows per purchase day and writes those
-per-day deltas under its batch id (a replayed batch overwrites its own deltas),
-then rewrites the days it touched in the mart. State and progress live in the
-checkpoint, so a stopped query resumes where it stopped.
+Each micro-batch adds up its new fact rows per purchase day and adds those
+per-day deltas to the previous mart version, writing a new version under its
+batch id. Revenue is kept as an exact decimal inside the versions, so adding is
+exact, and a replayed batch rebuilds its own version from the same previous one,
+so replays change nothing. Each batch costs the size of the mart (one row per
+day) plus the batch, however long the stream has run. State and progress live
+in the checkpoint, so a stopped query resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -31,8 +34,13 @@ from emporium.sources.raw import stream_glob, table_path
 
 
 def _bronze_stream(spark: SparkSession, source: str, table: str) -> DataFrame:
-    schema = spark.read.parquet(source).schema
-    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(stream_glob(source))
+    schema = spark.read.option("recursiveFileLookup", "true").parquet(source).schema
+    raw = (
+        spark.readStream.schema(schema)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(stream_glob(source))
+    )
     columns = [f.name for f in CONTRACTS[table].fields]
     return conform_types(raw, CONTRACTS[table]).dropDuplicates(columns)
 
@@ -68,26 +76,28 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def mart_from_deltas(deltas: DataFrame) -> DataFrame:
-    """Daily sales from per-batch day deltas."""
-    return deltas.groupBy("sale_date").agg(
-        F.sum("revenue").cast("double").alias("total_revenue"), F.sum("items").cast("long").alias("total_orders")
+def add_deltas(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
+    """A mart version: ``previous`` with each day's revenue and item deltas added."""
+    if previous is None:
+        return deltas.select("sale_date", "revenue", "items")
+    both = previous.alias("p").join(deltas.alias("d"), "sale_date", "full_outer")
+    return both.select(
+        "sale_date",
+        (F.coalesce(F.col("p.revenue"), F.lit(0)) + F.coalesce(F.col("d.revenue"), F.lit(0)))
+        .cast("decimal(28,2)")
+        .alias("revenue"),
+        (F.coalesce(F.col("p.items"), F.lit(0)) + F.coalesce(F.col("d.items"), F.lit(0))).alias("items"),
     )
 
 
 def _apply_batch(out_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        deltas = batch.groupBy("sale_date").agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("items"))
-        deltas.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{out_dir}/deltas/batch_id={batch_id}"
+        deltas = batch.groupBy("sale_date").agg(
+            F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("items")
         )
-        touched = spark.read.parquet(f"{out_dir}/deltas/batch_id={batch_id}").select("sale_date").distinct()
-        all_deltas = spark.read.parquet(f"{out_dir}/deltas")
-        refreshed = mart_from_deltas(all_deltas.join(touched, "sale_date", "left_semi"))
-        previous = latest_mart(spark, out_dir, before=batch_id)
-        mart = refreshed if previous is None else previous.join(touched, "sale_date", "left_anti").unionByName(refreshed)
-        mart.write.mode("overwrite").parquet(f"{out_dir}/mart/batch_id={batch_id}")
+        version = add_deltas(latest_version(spark, out_dir, before=batch_id), deltas)
+        version.write.mode("overwrite").parquet(f"{out_dir}/mart/batch_id={batch_id}")
 
     return apply
 
@@ -105,8 +115,8 @@ def start_daily_sales_stream(
     return writer.start()
 
 
-def latest_mart(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest mart version (written by the newest batch, or the newest before ``before``)."""
+def latest_version(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
+    """The newest mart version (of the newest batch, or the newest before ``before``)."""
     versions = _read_or_none(spark, f"{out_dir}/mart")
     if versions is None:
         return None
@@ -119,11 +129,15 @@ def latest_mart(spark: SparkSession, out_dir: str, before: int | None = None) ->
 
 
 def current_mart(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The mart as of the last completed batch."""
-    mart = latest_mart(spark, out_dir)
-    if mart is None:
-        return mart_from_deltas(spark.createDataFrame([], "sale_date date, revenue decimal(28,2), items long"))
-    return mart.select("sale_date", "total_revenue", "total_orders")
+    """The daily sales mart as of the last completed batch."""
+    version = latest_version(spark, out_dir)
+    if version is None:
+        version = spark.createDataFrame([], "sale_date date, revenue decimal(28,2), items long")
+    return version.select(
+        "sale_date",
+        F.col("revenue").cast("double").alias("total_revenue"),
+        F.col("items").cast("long").alias("total_orders"),
+    )
 
 
 def streaming_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

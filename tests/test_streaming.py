@@ -43,3 +43,21 @@ def test_order_ingest_survives_restart_without_loss_or_duplicates(spark, sf001):
 
 def test_streaming_daily_sales_matches_batch(spark, sf001):
     assert same_rows(sales_stream.streaming_daily_sales(spark, sf001), queries.daily_sales(spark, sf001))
+
+
+def test_daily_sales_stream_over_several_files_with_restart(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("customers", "products", "sellers", "category_translation", "geolocation", "order_payments", "order_reviews"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    orders = spark.read.parquet(f"{sf001}/shop_orders.parquet").withColumn("__i", F.monotonically_increasing_id())
+    items = spark.read.parquet(f"{sf001}/order_items.parquet").withColumn("__i", F.monotonically_increasing_id())
+    n_orders, n_items = orders.count(), items.count()
+    # items of the first half arrive before the later orders they belong to, and a slice repeats
+    orders.filter(F.col("__i") < n_orders // 2).drop("__i").write.parquet(f"{folder}/shop_orders.parquet/part=a")
+    items.filter(F.col("__i") < 3 * n_items // 4).drop("__i").write.parquet(f"{folder}/order_items.parquet/part=a")
+    root = work_dir(spark, "test-sales-stream")
+    sales_stream.start_daily_sales_stream(spark, folder, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    orders.filter(F.col("__i") >= n_orders // 3).drop("__i").write.parquet(f"{folder}/shop_orders.parquet/part=b")
+    items.filter(F.col("__i") >= n_items // 2).drop("__i").write.parquet(f"{folder}/order_items.parquet/part=b")
+    sales_stream.start_daily_sales_stream(spark, folder, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    assert same_rows(sales_stream.current_mart(spark, f"{root}/out"), queries.daily_sales(spark, sf001))
