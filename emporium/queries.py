@@ -8,6 +8,8 @@ the one Spark plan when the caller acts on it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,18 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return b.schema_drift(spark, Layers.from_folder(spark, data_dir).raw_tables())
 
 
+def imputation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table: bronze rows with a null in a column that cleansing imputes (0 where none is)."""
+    layers = Layers.from_folder(spark, data_dir)
+    parts = [
+        layers.bronze(name).agg(quality.imputation_count(name, layers.bronze(name)).alias("null_imputed")).select(
+            F.lit(name).alias("table_name"), F.col("null_imputed").cast("long")
+        )
+        for name in RAW_TABLES
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows with a null declared-key column, per table."""
     layers = Layers.from_folder(spark, data_dir)
@@ -158,6 +172,18 @@ def seller_late_shipping_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 # Quality ------------------------------------------------------------------------------------
 
 
+def mart_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each of the 21 marts, with its domain, computed in one plan."""
+    mm = _marts(spark, data_dir)
+    parts = [
+        mm.get(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("mart_name"), F.lit(domain).alias("domain"), "row_count"
+        )
+        for name, domain in m.MART_DOMAINS.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def mart_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three mart acceptance checks with the overall acceptance rate."""
     mm = _marts(spark, data_dir)

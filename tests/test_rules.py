@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.numeric import mean_2dp, percent_2dp
 from emporium.functions.time import duration_days, parse_utc_timestamp, utc_week
-from emporium.operators import integrity, marts
+from emporium.operators import integrity
 from emporium.operators.cleansing import clean_payments, translate_category
 from emporium.functions.text import flatten_line_breaks
 from emporium.plans.gold import Marts
@@ -174,3 +174,22 @@ def test_repeated_parent_key_multiplies_fact_rows(spark):
     )
     assert m.sales_fact().count() == 2
     assert m.layers.silver("order_items").count() == 1
+
+
+def test_half_up_mean_matches_exact_decimal_arithmetic(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(st.integers(min_value=-10**9, max_value=10**9), min_size=1, max_size=12))
+    def check(cents):
+        values = [c / 100 for c in cents]
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        got = df.agg(mean_2dp("v")).first()[0]
+        exact = Decimal(sum(cents)) / Decimal(100 * len(cents))
+        want = abs(exact).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) * (1 if exact >= 0 else -1)
+        assert got == float(want)
+
+    check()
