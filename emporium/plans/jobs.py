@@ -22,7 +22,6 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from emporium.contracts import CONTRACTS, RAW_TABLES, SILVER_LEVELS
 from emporium.operators import marts as m
@@ -275,13 +274,31 @@ def _point_table(spark: SparkSession, name: str, path: str) -> None:
         spark.catalog.createTable(name, path=path, source="parquet")
 
 
+def _new_version(root: str, spec: ServingTable) -> str:
+    return f"{root}/{spec.table}/v{datetime.now(timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def create_serving_tables(spark: SparkSession, gold_dir: str, serving_dir: str, database: str = "serving") -> None:
+    """Make sure every serving table exists with its declared types, empty if never loaded.
+
+    Tables that already exist keep their published rows until a load replaces them.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{serving_dir}/_catalog'")
+    for spec in SERVING_TABLES:
+        name = f"{database}.{spec.table}"
+        if not _table_exists(spark, name):
+            version = _new_version(serving_dir, spec)
+            conform(read_mart(spark, gold_dir, spec.mart).limit(0), spec).write.parquet(version)
+            _point_table(spark, name, version)
+
+
 def publish_table(spark: SparkSession, mart: DataFrame, spec: ServingTable, root: str, database: str) -> tuple[int, str]:
     """Conform one mart, check its constraints, write a new version and switch to it.
 
     Returns the rows published and the version's folder; raises ``ValueError``
     on a violation, leaving the previously published version in place.
     """
-    version = f"{root}/{spec.table}/v{datetime.now(timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+    version = _new_version(root, spec)
     conform(mart, spec).write.mode("overwrite").parquet(version)
     staged = spark.read.parquet(version)
     counts = violations(staged, spec).collect()[0].asDict()
@@ -318,7 +335,7 @@ def publish_marts(
     spark: SparkSession, gold_dir: str, serving_dir: str, database: str = "serving"
 ) -> tuple[DataFrame, dict[str, str], bool]:
     """Publish, validate and reconcile; also return each table's published version and success."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{serving_dir}/_catalog'")
+    create_serving_tables(spark, gold_dir, serving_dir, database)
     loaded: dict[str, int] = {}
     versions: dict[str, str] = {}
     failure = None
@@ -427,6 +444,9 @@ def test_models(spark: SparkSession, database: str = "analytics") -> DataFrame:
 # Restartable daily refresh -------------------------------------------------------------------
 
 STAGES = ("bronze", "silver", "gold", "publish")
+# Part of every stage key: raising it makes the next refresh rebuild every stage
+# instead of reusing outputs written by an older version of the jobs.
+PIPELINE_VERSION = "1"
 REFRESH_REPORT = _schema(("table_name", StringType()), ("row_count", LongType()))
 
 
@@ -448,12 +468,10 @@ def input_fingerprint(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:20]
 
 
-def _stage_record(spark: SparkSession, root: str, stage: str, key: str) -> dict | None:
-    try:
-        rows = spark.read.json(f"{root}/_stages/{stage}-{key}").collect()
-    except AnalysisException:
-        return None
-    return rows[0].asDict() if rows else None
+def _stage_records(spark: SparkSession, root: str) -> dict[tuple[str, str], dict]:
+    """Every completed-stage record under ``root``, keyed by (stage, input key)."""
+    rows = spark.read.option("recursiveFileLookup", "true").json(f"{root}/_stages").collect()
+    return {(r["stage"], r["key"]): r.asDict() for r in rows}
 
 
 def _record_stage(spark: SparkSession, root: str, stage: str, key: str, detail: dict | None = None) -> None:
@@ -475,12 +493,14 @@ def run_daily_refresh(
     switch version in one catalog change each; a restarted session re-points the
     catalog at the recorded versions. Returns the published tables' row counts.
     """
-    key = input_fingerprint(spark, raw_dir, fmt)
+    key = hashlib.sha256(f"{PIPELINE_VERSION}/{input_fingerprint(spark, raw_dir, fmt)}".encode()).hexdigest()[:20]
+    _record_stage(spark, root, "started", key)
+    records = _stage_records(spark, root)
     previous = raw_dir
     for stage in STAGES:
         key = hashlib.sha256(f"{key}/{stage}".encode()).hexdigest()[:20]
         stage_dir = f"{root}/{stage}-{key}"
-        done = _stage_record(spark, root, stage, key)
+        done = records.get((stage, key))
         if stage == "publish":
             if done is not None:
                 spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{stage_dir}/_catalog'")

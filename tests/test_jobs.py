@@ -96,6 +96,9 @@ def test_publish_stops_at_first_violation(spark, built):
     assert report["fact_sales_yearly"]["status"] == "MATCH"
     assert report["dim_sales_revenue_by_state"]["source_rows"] == 0
     assert report["dim_customers_clv"]["target_rows"] == 0
+    # tables never loaded exist empty, with their serving types
+    clv = spark.table("serving_bad.dim_customers_clv")
+    assert clv.count() == 0 and dict(clv.dtypes)["lifetime_value"] == "decimal(18,2)"
 
 
 def test_daily_refresh_resumes_after_a_stop(spark, sf001, monkeypatch):
