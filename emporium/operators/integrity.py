@@ -23,10 +23,13 @@ def enforce_foreign_key(child: DataFrame, parent: DataFrame, key: str) -> DataFr
     return child.join(parent.select(key), on=key, how="left_semi")
 
 
-def orphan_counts(cleaned: dict[str, DataFrame]) -> DataFrame:
-    """For each of the six relations, on its own: child rows with no parent."""
+def orphan_counts(children: dict[str, DataFrame], parents: dict[str, DataFrame]) -> DataFrame:
+    """For each of the six relations, on its own: cleaned child rows with no cleaned parent.
+
+    ``parents`` maps each parent table to its cleaned rows or just their key column.
+    """
     parts = [
-        find_orphans(cleaned[fk.child], cleaned[fk.parent], fk.column)
+        find_orphans(children[fk.child], parents[fk.parent], fk.column)
         .agg(F.count(F.lit(1)).alias("orphan_rows"))
         .select(
             F.lit(fk.child).alias("child_table"),

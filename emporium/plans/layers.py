@@ -127,23 +127,24 @@ class Layers:
 
     # Silver (foreign keys enforced in cascade) -------------------------------
 
-    def keys(self, name: str) -> DataFrame:
-        """Key column of the surviving rows of parent table ``name``, for existence checks.
+    def keys(self, name: str, surviving: bool = True) -> DataFrame:
+        """Key column of parent table ``name``'s cleaned rows, for existence checks.
 
         Read from the typed rows before deduplication (the set of keys is the
-        same), so the scan reads only the key columns. Orders keep only those
-        whose customer exists.
+        same), so the scan reads only the key columns. With ``surviving``, orders
+        keep only those whose customer exists, as in the cascade.
         """
         key = {"customers": "customer_id", "products": "product_id", "sellers": "seller_id", "shop_orders": "order_id"}[name]
         if self._given_silver:
             return self._silver[name].select(key)
-        cache_key = f"keys:{name}"
+        cascaded = surviving and name == "shop_orders"
+        cache_key = f"keys:{name}:{cascaded}"
         if cache_key not in self._cache:
             if name in self._bronze:
                 typed = self._bronze[name]
             else:
                 typed = conform_types(self.raw(name), CONTRACTS[name])
-            if name == "shop_orders":
+            if cascaded:
                 rows = typed.select(trim_spaces(F.col(key)).alias(key), trim_spaces(F.col("customer_id")).alias("customer_id"))
                 rows = enforce_foreign_key(rows.filter(present(F.col(key))), self.keys("customers"), "customer_id")
                 df = rows.select(key)

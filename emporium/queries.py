@@ -96,7 +96,9 @@ clean_products = _cleaned("products")
 def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned child rows without a cleaned parent, per relation, each relation on its own."""
     layers = Layers.from_folder(spark, data_dir)
-    return integrity.orphan_counts({name: layers.cleaned(name) for name in RAW_TABLES})
+    children = {name: layers.cleaned(name) for name in ("shop_orders", "order_items", "order_payments", "order_reviews")}
+    parents = {name: layers.keys(name, surviving=False) for name in ("customers", "shop_orders", "products", "sellers")}
+    return integrity.orphan_counts(children, parents)
 
 
 def integrity_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
