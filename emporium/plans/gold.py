@@ -52,7 +52,7 @@ class Marts:
             "executive_kpis": lambda: m.executive_kpis(
                 self.layers.silver("order_items"),
                 self.layers.silver("shop_orders"),
-                self.layers.silver("customers"),
+                self.layers.people(),
                 self.layers.silver("products"),
                 self.layers.silver("sellers"),
                 self.layers.silver("order_reviews"),

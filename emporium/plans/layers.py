@@ -153,6 +153,25 @@ class Layers:
             self._cache[cache_key] = df
         return self._cache[cache_key]
 
+    def people(self) -> DataFrame:
+        """``customer_unique_id`` of the cleaned customer rows, before deduplication.
+
+        For distinct counts of persons, which exact repeated rows cannot change;
+        the scan reads two columns.
+        """
+        if self._given_silver:
+            return self._silver["customers"].select("customer_unique_id")
+        if "people" not in self._cache:
+            typed = self._bronze.get("customers")
+            if typed is None:
+                typed = conform_types(self.raw("customers"), CONTRACTS["customers"])
+            rows = typed.select(
+                trim_spaces(F.col("customer_id")).alias("customer_id"),
+                trim_spaces(F.col("customer_unique_id")).alias("customer_unique_id"),
+            )
+            self._cache["people"] = rows.filter(present(F.col("customer_id"))).select("customer_unique_id")
+        return self._cache["people"]
+
     def tagged(self) -> dict[str, DataFrame]:
         """Child tables with each row's first failed key (``__violation``), for the ledger."""
         if self._tagged is None:
