@@ -266,15 +266,15 @@ def seller_shipping_performance(items_orders: DataFrame) -> DataFrame:
 def seller_late_shipping_rate(items_orders: DataFrame) -> DataFrame:
     """Per seller: items handed to the carrier after their shipping limit.
 
-    An item is judged once its order has a carrier date; ``late_rate_percent``
-    is late items over judged items, null when none is judged.
+    An item counts once its order has a carrier date; ``late_rate_percent``
+    is late items over those items, null when there are none.
     """
     carrier = F.col("order_delivered_carrier_date")
-    judged = carrier.isNotNull() & F.col("shipping_limit_date").isNotNull()
-    late = judged & (carrier > F.col("shipping_limit_date"))
+    handed_over = carrier.isNotNull() & F.col("shipping_limit_date").isNotNull()
+    late = handed_over & (carrier > F.col("shipping_limit_date"))
     counts = items_orders.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("items_shipped"),
-        F.count_if(judged).alias("items_with_carrier_date"),
+        F.count_if(handed_over).alias("items_with_carrier_date"),
         F.count_if(late).alias("late_items"),
     )
     return counts.withColumn(

@@ -109,12 +109,12 @@ def test_late_shipping_rate_matches_brute_force(spark, sf001):
     joined = items.merge(orders, on="order_id")
     assert sum(r["items_shipped"] for r in got.values()) == len(joined)
     for seller, rows in joined.groupby("seller_id"):
-        judged = rows.dropna(subset=["order_delivered_carrier_date", "shipping_limit_date"])
-        late = int((judged["order_delivered_carrier_date"] > judged["shipping_limit_date"]).sum())
+        handed_over = rows.dropna(subset=["order_delivered_carrier_date", "shipping_limit_date"])
+        late = int((handed_over["order_delivered_carrier_date"] > handed_over["shipping_limit_date"]).sum())
         r = got[seller]
-        assert (r["items_shipped"], r["items_with_carrier_date"], r["late_items"]) == (len(rows), len(judged), late)
-        if len(judged):
-            exact = Decimal(100 * late) / Decimal(len(judged))
+        assert (r["items_shipped"], r["items_with_carrier_date"], r["late_items"]) == (len(rows), len(handed_over), late)
+        if len(handed_over):
+            exact = Decimal(100 * late) / Decimal(len(handed_over))
             assert r["late_rate_percent"] == float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
         else:
             assert r["late_rate_percent"] is None
