@@ -193,3 +193,63 @@ def test_half_up_mean_matches_exact_decimal_arithmetic(spark):
         assert got == float(want)
 
     check()
+
+
+def test_cascade_matches_brute_force_on_random_tables(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    ids = st.sampled_from(["a", "b", "c", " a", "", None])
+
+    @settings(max_examples=15, deadline=None)
+    @given(
+        st.lists(ids, max_size=4),
+        st.lists(st.tuples(ids, ids), max_size=5),
+        st.lists(st.tuples(ids, ids, ids), max_size=6),
+        st.lists(ids, max_size=3),
+        st.lists(ids, max_size=3),
+    )
+    def check(customer_ids, orders, items, product_ids, seller_ids):
+        L = layers(
+            spark,
+            customers=[customer(c) for c in customer_ids],
+            shop_orders=[order(o, c) for o, c in orders],
+            order_items=[item(o, n, p, s) for n, (o, p, s) in enumerate(items)],
+            products=[product(p) for p in product_ids],
+            sellers=[seller(s) for s in seller_ids],
+        )
+
+        def clean(v):
+            return None if v is None else v.strip(" ")
+
+        def present(v):
+            return v is not None and v != ""
+
+        customers_ok = {clean(c) for c in customer_ids if present(clean(c))}
+        products_ok = {clean(p) for p in product_ids if present(clean(p))}
+        sellers_ok = {clean(s) for s in seller_ids if present(clean(s))}
+        cleaned_orders = [(clean(o), clean(c)) for o, c in set(orders) if present(clean(o))]
+        orders_ok = {o for o, c in cleaned_orders if c in customers_ok}
+        want = {
+            ("shop_orders", "customer_id"): sum(1 for o, c in cleaned_orders if c not in customers_ok),
+            ("order_items", "order_id"): 0, ("order_items", "product_id"): 0, ("order_items", "seller_id"): 0,
+            ("order_payments", "order_id"): 0, ("order_reviews", "order_id"): 0,
+        }
+        survivors = 0
+        for n, (o, p, s) in enumerate(items):
+            o, p, s = clean(o), clean(p), clean(s)
+            if not (present(o) and present(p) and present(s)):
+                continue
+            if o not in orders_ok:
+                want[("order_items", "order_id")] += 1
+            elif p not in products_ok:
+                want[("order_items", "product_id")] += 1
+            elif s not in sellers_ok:
+                want[("order_items", "seller_id")] += 1
+            else:
+                survivors += 1
+        got = {(r[0], r[1]): r[2] for r in integrity.violation_counts(L.tagged()).collect()}
+        assert got == want
+        assert L.silver("order_items").count() == survivors == L.silver_from_tags("order_items").count()
+
+    check()
