@@ -142,3 +142,13 @@ def test_jobs_on_dirty_tables_equal_lazy_results(spark, odd_dir):
     report = jobs.run_publish(spark, f"{root}/gold", f"{root}/serving", database="serving_odd").collect()
     assert len(report) == 21
     assert all(r["difference"] == r["target_rows"] - r["source_rows"] for r in report)
+
+
+def test_no_silver_child_lacks_its_parent(spark, built):
+    from emporium.contracts import FOREIGN_KEYS
+    from emporium.operators.integrity import find_orphans
+
+    root, _, _, _ = built
+    silver = jobs.read_layer(spark, f"{root}/silver")
+    for fk in FOREIGN_KEYS:
+        assert find_orphans(silver[fk.child], silver[fk.parent], fk.column).count() == 0, fk
