@@ -139,6 +139,8 @@ def test_jobs_on_dirty_tables_equal_lazy_results(spark, odd_dir):
     for r in gold:
         stored = jobs.read_mart(spark, f"{root}/gold", r["mart_name"])
         assert same_rows(stored, marts.get(r["mart_name"]).select(*stored.columns)), r["mart_name"]
+    with pytest.raises(ValueError):  # a product id repeats in the dirty tables, so the gate fails
+        jobs.run_gold(spark, f"{root}/silver", f"{root}/gold-strict", strict=True)
     report = jobs.run_publish(spark, f"{root}/gold", f"{root}/serving", database="serving_odd").collect()
     assert len(report) == 21
     assert all(r["difference"] == r["target_rows"] - r["source_rows"] for r in report)
@@ -152,3 +154,19 @@ def test_no_silver_child_lacks_its_parent(spark, built):
     silver = jobs.read_layer(spark, f"{root}/silver")
     for fk in FOREIGN_KEYS:
         assert find_orphans(silver[fk.child], silver[fk.parent], fk.column).count() == 0, fk
+
+
+def test_bronze_reports_and_optionally_fails_on_a_missing_column(spark, data_root):
+    import os
+
+    source = os.path.join(data_root, "sf0.001")
+    folder = work_dir(spark, "test-missing-column")
+    for name in RAW_TABLES:
+        df = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == "sellers":
+            df = df.drop("seller_state")
+        df.write.parquet(f"{folder}/{name}.parquet")
+    report = {r["table_name"]: r for r in jobs.run_bronze(spark, folder, f"{folder}/bronze").collect()}
+    assert report["sellers"]["schema_valid"] is False and report["customers"]["schema_valid"] is True
+    with pytest.raises(ValueError):
+        jobs.run_bronze(spark, folder, f"{folder}/bronze-strict", strict=True)
