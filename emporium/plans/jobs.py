@@ -15,6 +15,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from typing import TypeVar
@@ -32,7 +33,7 @@ from emporium.operators.facts import customer_orders, sales_fact
 from emporium.operators.integrity import VIOLATION, checks_for, tag_violations
 from emporium.plans.gold import Marts
 from emporium.plans.layers import Layers
-from emporium.plans.serving_tables import SERVING_TABLES, ServingTable, conform, violations
+from emporium.plans.serving_tables import SERVING_TABLES, ServingTable, conform, constraint_counts, repeated_key_count
 from emporium.session import work_dir
 from emporium.sources.raw import read_raw_table, table_path
 
@@ -281,36 +282,63 @@ def _new_version(root: str, spec: ServingTable) -> str:
 def create_serving_tables(spark: SparkSession, gold_dir: str, serving_dir: str, database: str = "serving") -> None:
     """Make sure every serving table exists with its declared types, empty if never loaded.
 
-    Tables that already exist keep their published rows until a load replaces them.
+    Only catalog statements: a missing table is declared over an empty version
+    folder. Tables that already exist keep their published rows until a load
+    replaces them.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{serving_dir}/_catalog'")
     for spec in SERVING_TABLES:
         name = f"{database}.{spec.table}"
         if not _table_exists(spark, name):
-            version = _new_version(serving_dir, spec)
-            conform(read_mart(spark, gold_dir, spec.mart).limit(0), spec).write.parquet(version)
-            _point_table(spark, name, version)
+            schema = conform(read_mart(spark, gold_dir, spec.mart), spec).schema
+            spark.catalog.createTable(name, path=_new_version(serving_dir, spec), source="parquet", schema=schema)
+
+
+@dataclass(frozen=True)
+class StagedTable:
+    """A conformed version written for a serving table but not yet visible to readers."""
+
+    spec: ServingTable
+    version: str
+    rows: int
+    violations: dict[str, int]
+
+
+def stage_table(spark: SparkSession, mart: DataFrame, spec: ServingTable, root: str) -> StagedTable:
+    """Conform a mart and write it as a new version folder, counting constraint violations.
+
+    Nulls in NOT NULL columns (values that did not fit their type included) and
+    over-long labels are observed during the write; repeated keys take one
+    grouped count of the written rows.
+    """
+    version = _new_version(root, spec)
+    obs = Observation(f"stage_{spec.table}_{uuid.uuid4().hex[:8]}")
+    conform(mart, spec).observe(obs, *constraint_counts(spec)).write.mode("overwrite").parquet(version)
+    counts = dict(obs.get)
+    if spec.keys:
+        counts["repeated_keys"] = repeated_key_count(spark.read.parquet(version), spec.keys)
+    rows = counts.pop("rows")
+    return StagedTable(spec, version, rows, {k: v for k, v in counts.items() if v})
 
 
 def publish_table(spark: SparkSession, mart: DataFrame, spec: ServingTable, root: str, database: str) -> tuple[int, str]:
-    """Conform one mart, check its constraints, write a new version and switch to it.
+    """Stage one mart and, if it meets its constraints, switch the serving table to it.
 
     Returns the rows published and the version's folder; raises ``ValueError``
     on a violation, leaving the previously published version in place.
     """
-    version = _new_version(root, spec)
-    conform(mart, spec).write.mode("overwrite").parquet(version)
-    staged = spark.read.parquet(version)
-    counts = violations(staged, spec).collect()[0].asDict()
-    bad = {k: v for k, v in counts.items() if k != "rows" and v}
-    if bad:
-        raise ValueError(f"{spec.table}: constraint violations {bad}")
-    _point_table(spark, f"{database}.{spec.table}", version)
-    return counts["rows"], version
-
-
-def validate_published(spark: SparkSession, spec: ServingTable, database: str, expected_rows: int) -> list[str]:
-    """Checks on a published table: row count, then repeated keys, then null keys."""
+    staged = stage_table(spark, mart, spec, root)
+    if staged.violations:
+        raise ValueError(f"{spec.table}: constraint violations {staged.violations}")
+    _point_table(spark, f"{database}.{spec.table}", staged.version)
+    return staged.rows, staged.version
+
+
+def validate_published(spark: SparkSession, spec: ServingTable, database: str, expected_rows: int) -> tuple[int, list[str]]:
+    """Checks on a published table: row count, then repeated keys, then null keys.
+
+    One query computes all three. Returns the rows found and the problems.
+    """
     table = spark.table(f"{database}.{spec.table}")
     checks = [F.count(F.lit(1)).alias("rows")]
     if spec.keys:
@@ -318,48 +346,57 @@ def validate_published(spark: SparkSession, spec: ServingTable, database: str, e
         for k in spec.keys:
             any_null = any_null | F.col(k).isNull()
         checks.append(F.count_if(any_null).alias("null_keys"))
-    found = table.agg(*checks).collect()[0].asDict()
+    found = table.agg(*checks)
+    if spec.keys:
+        repeated = table.groupBy(*spec.keys).count().filter(F.col("count") > 1)
+        found = found.crossJoin(repeated.agg(F.count(F.lit(1)).alias("repeated_keys")))
+    values = found.first().asDict()
     problems = []
-    if found["rows"] != expected_rows:
-        problems.append(f"row count {found['rows']} != {expected_rows}")
-    elif spec.keys:
-        dup = quality.duplicate_keys(spec.table, table, spec.keys).limit(1).count()
-        if dup:
-            problems.append("repeated key")
-        elif found["null_keys"]:
-            problems.append("null key")
-    return problems
+    if values["rows"] != expected_rows:
+        problems.append(f"row count {values['rows']} != {expected_rows}")
+    elif spec.keys and values["repeated_keys"]:
+        problems.append("repeated key")
+    elif spec.keys and values["null_keys"]:
+        problems.append("null key")
+    return values["rows"], problems
 
 
 def publish_marts(
     spark: SparkSession, gold_dir: str, serving_dir: str, database: str = "serving"
 ) -> tuple[DataFrame, dict[str, str], bool]:
-    """Publish, validate and reconcile; also return each table's published version and success."""
+    """Publish, validate and reconcile; also return each table's published version and success.
+
+    Every mart is staged first (concurrently: staged versions are invisible to
+    readers). Then the serving tables are switched one at a time, in order,
+    stopping at the first table that violates its constraints; later tables keep
+    their previous rows. Validation of the switched tables runs after the loads.
+    """
     create_serving_tables(spark, gold_dir, serving_dir, database)
+    staged = run_concurrently(
+        [lambda spec=spec: stage_table(spark, read_mart(spark, gold_dir, spec.mart), spec, serving_dir) for spec in SERVING_TABLES]
+    )
     loaded: dict[str, int] = {}
     versions: dict[str, str] = {}
     failure = None
-    for spec in SERVING_TABLES:
-        try:
-            loaded[spec.table], versions[spec.table] = publish_table(
-                spark, read_mart(spark, gold_dir, spec.mart), spec, serving_dir, database
-            )
-        except ValueError as exc:
-            failure = exc
-            log.error("publish stopped: %s", exc)
+    for table in staged:
+        if table.violations:
+            failure = f"{table.spec.table}: constraint violations {table.violations}"
+            log.error("publish stopped: %s", failure)
             break
-    problems = {}
-    for spec in SERVING_TABLES:
-        if spec.table in loaded:
-            issues = validate_published(spark, spec, database, loaded[spec.table])
-            if issues:
-                problems[spec.table] = issues
-                log.error("validation of %s failed: %s", spec.table, issues)
+        _point_table(spark, f"{database}.{table.spec.table}", table.version)
+        loaded[table.spec.table], versions[table.spec.table] = table.rows, table.version
+    published = [spec for spec in SERVING_TABLES if spec.table in loaded]
+    checked = run_concurrently(
+        [lambda spec=spec: validate_published(spark, spec, database, loaded[spec.table]) for spec in published]
+    )
+    found = {spec.table: rows for spec, (rows, _) in zip(published, checked)}
+    problems = {spec.table: issues for spec, (_, issues) in zip(published, checked) if issues}
+    for table, issues in problems.items():
+        log.error("validation of %s failed: %s", table, issues)
     rows = []
     for spec in SERVING_TABLES:
-        name = f"{database}.{spec.table}"
         source = loaded.get(spec.table, 0)
-        target = spark.table(name).count() if _table_exists(spark, name) else 0
+        target = found[spec.table] if spec.table in found else spark.table(f"{database}.{spec.table}").count()
         rows.append((spec.table, source, target, target - source, "MATCH" if target == source else "MISMATCH"))
     return _rows(spark, rows, RECONCILIATION), versions, failure is None and not problems
 

@@ -195,12 +195,11 @@ def conform(mart: DataFrame, spec: ServingTable) -> DataFrame:
     return mart.select(*cols, F.current_timestamp().alias("_loaded_at"))
 
 
-def violations(typed: DataFrame, spec: ServingTable) -> DataFrame:
-    """One row counting constraint violations of a conformed table.
+def constraint_counts(spec: ServingTable) -> list[Column]:
+    """Aggregates counting rows and constraint violations of a conformed table.
 
-    Nulls in NOT NULL columns (including values that overflowed their type and
-    labels that are too long) are counted in one pass; repeated keys need their
-    own grouped count.
+    A null in a NOT NULL column (including a value that did not fit its type)
+    and a label longer than its limit are violations. Usable with ``observe``.
     """
     checks = [F.count(F.lit(1)).alias("rows")]
     for c in spec.columns:
@@ -208,8 +207,9 @@ def violations(typed: DataFrame, spec: ServingTable) -> DataFrame:
             checks.append(F.count_if(F.col(c.name).isNull()).alias(f"null_{c.name}"))
         if c.length is not None:
             checks.append(F.count_if(F.length(F.col(c.name)) > c.length).alias(f"long_{c.name}"))
-    counts = typed.agg(*checks)
-    if spec.keys:
-        dups = typed.groupBy(*spec.keys).count().filter(F.col("count") > 1).agg(F.count(F.lit(1)).alias("dup_keys"))
-        counts = counts.crossJoin(dups)
-    return counts
+    return checks
+
+
+def repeated_key_count(df: DataFrame, keys: tuple[str, ...]) -> int:
+    """How many key values occur in more than one row."""
+    return df.groupBy(*keys).count().filter(F.col("count") > 1).count()
