@@ -54,6 +54,8 @@ class Layers:
         self._tagged: dict[str, DataFrame] | None = None
         self._cache: dict[str, DataFrame] = {}
         self._translation_rows: int | None = None
+        # Folder, format and encoding of raw tables read on first use.
+        self._source: tuple[str, str, str] | None = None
 
     @classmethod
     def from_folder(
@@ -64,8 +66,9 @@ class Layers:
         ingested_at: datetime | None = None,
         encoding: str = "UTF-8",
     ) -> Layers:
-        raw = {name: read_raw_table(spark, folder, name, fmt, encoding) for name in RAW_TABLES}
-        return cls(spark, raw=raw, ingested_at=ingested_at)
+        layers = cls(spark, ingested_at=ingested_at)
+        layers._source = (folder, fmt, encoding)
+        return layers
 
     @classmethod
     def from_bronze(cls, spark: SparkSession, bronze: dict[str, DataFrame]) -> Layers:
@@ -78,10 +81,14 @@ class Layers:
     # Raw and bronze ---------------------------------------------------------
 
     def raw(self, name: str) -> DataFrame:
+        """Raw table ``name``; tables of a folder are read when first used."""
+        if name not in self._raw and self._source is not None:
+            folder, fmt, encoding = self._source
+            self._raw[name] = read_raw_table(self.spark, folder, name, fmt, encoding)
         return self._raw[name]
 
     def raw_tables(self) -> dict[str, DataFrame]:
-        return {name: self._raw[name] for name in RAW_TABLES}
+        return {name: self.raw(name) for name in RAW_TABLES}
 
     def bronze(self, name: str) -> DataFrame:
         if name not in self._bronze:
@@ -110,8 +117,9 @@ class Layers:
         Counting stored Parquet rows reads only file footers.
         """
         if self._translation_rows is None:
-            source = self._raw.get("category_translation")
-            if source is None:
+            if self._source is not None or "category_translation" in self._raw:
+                source = self.raw("category_translation")
+            else:
                 source = self._bronze["category_translation"]
             self._translation_rows = source.count()
         return self._translation_rows
