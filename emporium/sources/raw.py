@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from emporium.sources.encoding import detect_encoding
+
 
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     """Location of raw table ``name`` inside ``folder`` (one file or folder per table)."""
@@ -52,6 +54,12 @@ def read_csv(
     return reader.csv(path)
 
 
+def detected_encoding(spark: SparkSession, path: str) -> str:
+    """``UTF-8`` when every file under ``path`` is valid UTF-8, else ``ISO-8859-1``."""
+    found = detect_encoding(spark, path).filter("encoding != 'utf-8'").limit(1).count()
+    return "ISO-8859-1" if found else "UTF-8"
+
+
 def read_raw_table(
     spark: SparkSession, folder: str, name: str, fmt: str = "parquet", encoding: str = "UTF-8"
 ) -> DataFrame:
@@ -60,10 +68,14 @@ def read_raw_table(
     CSV exports are read as text columns named by the header; the bronze step
     parses them into contract types. Review exports hold quoted comments with
     line breaks and doubled quotes, so they are read as multi-line records.
+    With ``encoding="auto"`` each export is read as UTF-8 when all of it is valid
+    UTF-8, else as Latin-1.
     """
     path = table_path(folder, name, fmt)
     if fmt == "parquet":
         return read_parquet(spark, path)
     if fmt == "csv":
+        if encoding == "auto":
+            encoding = detected_encoding(spark, path)
         return read_csv(spark, path, encoding=encoding, multi_line=(name == "order_reviews"), escape='"')
     return spark.read.format(fmt).load(path)

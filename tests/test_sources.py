@@ -92,3 +92,13 @@ def test_csv_exports_give_the_same_marts_as_parquet(spark, data_root):
     for mart in ("daily_sales", "customer_lifetime_value", "payment_method_distribution", "delivery_by_state"):
         a, b = Marts(parquet).get(mart), Marts(csv).get(mart)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, mart
+
+
+def test_auto_encoding_reads_latin1_and_utf8_exports(spark):
+    from emporium.sources.raw import read_raw_table
+
+    body = HEADERS["order_reviews"] + "\nr1,o1,4,título,ótimo,2022-01-01,\n"
+    for encoding in ("latin-1", "utf-8"):
+        folder = _csv_folder({"order_reviews": body}, encoding=encoding)
+        df = read_raw_table(spark, folder, "order_reviews", "csv", encoding="auto")
+        assert df.first()["review_comment_message"] == "ótimo"
