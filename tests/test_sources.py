@@ -88,7 +88,7 @@ def test_csv_exports_give_the_same_marts_as_parquet(spark, data_root):
         parquet.raw(name).write.option("header", True).option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(
             f"{folder}/{name}.csv"
         )
-    csv = Layers.from_folder(spark, folder, fmt="csv")
+    csv = Layers.from_folder(spark, folder, fmt="csv", encoding="auto")
     for mart in ("daily_sales", "customer_lifetime_value", "payment_method_distribution", "delivery_by_state"):
         a, b = Marts(parquet).get(mart), Marts(csv).get(mart)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, mart
