@@ -22,8 +22,8 @@ PLACES = 1 << 20
 CHUNK = PLACES - LENGTH
 # Passages that are indexed together; more of one group are dealt into blocks, and
 # every pair of blocks is indexed.
-BLOCK_PASSAGES = 4096
-INDEX_BYTES = 4 << 20
+BLOCK_PASSAGES = 1024
+INDEX_BYTES = 1 << 20
 
 _rng = np.random.default_rng(20240301)
 _BYTES = _rng.integers(0, 2**63, size=256, dtype=np.uint64)
