@@ -20,7 +20,7 @@ HELD_OUT = 2
 FOLDS = 7
 # The most frequent words are scored where the text is read; the table that every task
 # gets has at most this many, of at most this many bytes each. All others are joined.
-LOCAL_WORDS = 200_000
+LOCAL_WORDS = 100_000
 LOCAL_WORD_BYTES = 32
 # Taken from the count of every word for words that are spelt out.
 DISCOUNT = 0.75
