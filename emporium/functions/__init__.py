@@ -13,10 +13,8 @@ from emporium.functions.numeric import (
 from emporium.functions.text import (
     first_upper,
     flatten_line_breaks,
-    normalize_case,
     present,
     trim_spaces,
-    trim_string_columns,
 )
 from emporium.functions.time import (
     duration_days,
@@ -37,14 +35,12 @@ __all__ = [
     "mean_2dp",
     "mean_2dp_of",
     "money",
-    "normalize_case",
     "parse_int",
     "parse_utc_timestamp",
     "percent_2dp",
     "present",
     "sum_2dp",
     "trim_spaces",
-    "trim_string_columns",
     "utc_day",
     "utc_month",
     "utc_week",

@@ -1,31 +1,51 @@
-"""Silver cleansing rules, one function per table, each a single narrow projection.
+"""Silver cleansing: the rule of every column, and one projection per table that applies them.
 
-All rules are row-local (no shuffle) except the category lookup in
-``clean_products``, whose lookup table is broadcast only after its size is checked.
+Only the category lookup in ``clean_products`` joins anything. Spark picks how from
+the lookup's measured size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from emporium.contracts import CONTRACTS
-from emporium.functions.text import flatten_line_breaks, normalize_case, present, trim_string_columns
+from emporium.functions.text import flatten_line_breaks, present, trim_spaces
 from emporium.functions.time import duration_days
 
-# A lookup with at most this many rows is broadcast to every task; larger ones are
-# joined by shuffle.
-BROADCAST_LOOKUP_MAX_ROWS = 100_000
+# Applied to a column's text after its outer spaces are gone. Other text is only trimmed.
+TEXT_RULES: dict[str, Callable[[Column], Column]] = {
+    "customer_city": F.lower,
+    "customer_state": F.upper,
+    "seller_city": F.lower,
+    "seller_state": F.upper,
+    "geolocation_city": F.lower,
+    "geolocation_state": F.upper,
+    "order_status": F.lower,
+    "payment_type": F.lower,
+    "product_category_name": F.lower,
+    "review_comment_title": flatten_line_breaks,
+    "review_comment_message": flatten_line_breaks,
+}
 
-PRODUCT_MEASURES = (
-    "product_name_lenght",
-    "product_description_lenght",
-    "product_photos_qty",
-    "product_weight_g",
-    "product_length_cm",
-    "product_height_cm",
-    "product_width_cm",
-)
+# What a missing value becomes.
+DEFAULTS: dict[str, float] = {
+    "price": 0.0,
+    "freight_value": 0.0,
+    "payment_installments": 1,
+    "payment_value": 0.0,
+    "product_name_lenght": 0,
+    "product_description_lenght": 0,
+    "product_photos_qty": 0,
+    "product_weight_g": 0,
+    "product_length_cm": 0,
+    "product_height_cm": 0,
+    "product_width_cm": 0,
+}
 
 
 def contract_columns(df: DataFrame, table: str) -> DataFrame:
@@ -33,89 +53,61 @@ def contract_columns(df: DataFrame, table: str) -> DataFrame:
     return df.select([f.name for f in CONTRACTS[table].fields])
 
 
-def require_keys(df: DataFrame, *keys: str) -> DataFrame:
-    """Keep rows whose keys are all non-null and non-empty."""
-    cond = present(F.col(keys[0]))
-    for k in keys[1:]:
-        cond = cond & present(F.col(k))
-    return df.filter(cond)
-
-
-def impute_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
-    """Replace nulls with a constant per column."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in defaults.items()})
-
-
-def _place_lower_upper(df: DataFrame, city: str, state: str) -> DataFrame:
-    return normalize_case(normalize_case(df, city), state, uppercase=True)
+def _clean(bronze: DataFrame, table: str, *keys: str) -> DataFrame:
+    """Contract columns of ``table`` under their rules, for rows whose keys are present."""
+    columns = []
+    for field in CONTRACTS[table].fields:
+        value = F.col(field.name)
+        if isinstance(field.dataType, StringType):
+            value = TEXT_RULES.get(field.name, lambda text: text)(trim_spaces(value))
+        if field.name in DEFAULTS:
+            value = F.coalesce(value, F.lit(DEFAULTS[field.name]).cast(field.dataType))
+        columns.append(value.alias(field.name))
+    return bronze.select(columns).filter(reduce(Column.__and__, [present(F.col(k)) for k in keys], F.lit(True)))
 
 
 def clean_customers(bronze: DataFrame) -> DataFrame:
-    """Trim text, lower-case city, upper-case state; drop rows without a customer key."""
-    df = _place_lower_upper(trim_string_columns(contract_columns(bronze, "customers")), "customer_city", "customer_state")
-    return require_keys(df, "customer_id")
+    """Cleaned customers; rows without a customer key are dropped."""
+    return _clean(bronze, "customers", "customer_id")
 
 
 def clean_sellers(bronze: DataFrame) -> DataFrame:
-    """Trim text, lower-case city, upper-case state; drop rows without a seller key."""
-    df = _place_lower_upper(trim_string_columns(contract_columns(bronze, "sellers")), "seller_city", "seller_state")
-    return require_keys(df, "seller_id")
+    """Cleaned sellers; rows without a seller key are dropped."""
+    return _clean(bronze, "sellers", "seller_id")
 
 
 def clean_geolocation(bronze: DataFrame) -> DataFrame:
-    """Trim and case-normalise places; drop rows without zip prefix or coordinates."""
-    df = _place_lower_upper(
-        trim_string_columns(contract_columns(bronze, "geolocation")), "geolocation_city", "geolocation_state"
-    )
-    return df.filter(
-        F.col("geolocation_zip_code_prefix").isNotNull()
-        & F.col("geolocation_lat").isNotNull()
-        & F.col("geolocation_lng").isNotNull()
-    )
+    """Cleaned places; rows without zip prefix or coordinates are dropped."""
+    needed = ["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"]
+    return _clean(bronze, "geolocation").dropna(subset=needed)
 
 
 def clean_orders(bronze: DataFrame) -> DataFrame:
-    """Trim text, lower-case status, add ``delivery_duration_days``; drop rows without an order key."""
-    df = normalize_case(trim_string_columns(contract_columns(bronze, "shop_orders")), "order_status")
-    df = df.withColumn(
-        "delivery_duration_days",
-        duration_days(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")),
-    )
-    return require_keys(df, "order_id")
+    """Cleaned orders with ``delivery_duration_days``; rows without an order key are dropped."""
+    days = duration_days(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))
+    return _clean(bronze, "shop_orders", "order_id").withColumn("delivery_duration_days", days)
 
 
 def clean_order_items(bronze: DataFrame) -> DataFrame:
-    """Trim ids, impute missing price and freight as 0.0; drop rows lacking order, product or seller."""
-    df = impute_defaults(trim_string_columns(contract_columns(bronze, "order_items")), {"price": 0.0, "freight_value": 0.0})
-    return require_keys(df, "order_id", "product_id", "seller_id")
+    """Cleaned items; rows lacking order, product or seller are dropped."""
+    return _clean(bronze, "order_items", "order_id", "product_id", "seller_id")
 
 
 def clean_payments(bronze: DataFrame) -> DataFrame:
-    """Lower-case type, default installments to 1 and value to 0.0; drop keyless or negative rows."""
-    df = normalize_case(trim_string_columns(contract_columns(bronze, "order_payments")), "payment_type")
-    df = impute_defaults(df, {"payment_installments": 1, "payment_value": 0.0})
-    return require_keys(df, "order_id").filter(F.col("payment_value") >= 0)
+    """Cleaned payments; rows without an order or with a negative value are dropped."""
+    return _clean(bronze, "order_payments", "order_id").filter(F.col("payment_value") >= 0)
 
 
 def clean_reviews(bronze: DataFrame) -> DataFrame:
-    """Trim text, flatten line breaks in comments; drop rows lacking review id or score."""
-    df = trim_string_columns(contract_columns(bronze, "order_reviews"))
-    df = df.withColumns(
-        {
-            "review_comment_title": flatten_line_breaks(F.col("review_comment_title")),
-            "review_comment_message": flatten_line_breaks(F.col("review_comment_message")),
-        }
-    )
-    return require_keys(df, "review_id").filter(F.col("review_score").isNotNull())
+    """Cleaned reviews; rows lacking review id or score are dropped."""
+    return _clean(bronze, "order_reviews", "review_id").filter(F.col("review_score").isNotNull())
 
 
-def translate_category(products: DataFrame, translation: DataFrame | None, lookup_rows: int | None = None) -> DataFrame:
+def translate_category(products: DataFrame, translation: DataFrame | None) -> DataFrame:
     """Attach ``product_category_name_english``.
 
     The English name of the matching lookup row, else the cleaned category, else
-    ``'unknown'``. The lookup is broadcast when it has at most
-    ``BROADCAST_LOOKUP_MAX_ROWS`` rows (``lookup_rows`` if the caller already
-    knows its size, else it is counted); otherwise it is shuffled like any table.
+    ``'unknown'``.
     """
     if translation is None:
         return products.withColumn("product_category_name_english", F.lit("unknown"))
@@ -123,9 +115,6 @@ def translate_category(products: DataFrame, translation: DataFrame | None, looku
         F.col("product_category_name").alias("__category"),
         F.col("product_category_name_english").alias("__english"),
     )
-    n = lookup_rows if lookup_rows is not None else lookup.count()
-    if n <= BROADCAST_LOOKUP_MAX_ROWS:
-        lookup = F.broadcast(lookup)
     joined = products.join(lookup, products["product_category_name"] == lookup["__category"], "left")
     english = F.when(F.col("product_category_name").isNull(), F.lit("unknown")).otherwise(
         F.coalesce(F.col("__english"), F.col("product_category_name"))
@@ -133,12 +122,9 @@ def translate_category(products: DataFrame, translation: DataFrame | None, looku
     return joined.withColumn("product_category_name_english", english).drop("__category", "__english")
 
 
-def clean_products(bronze: DataFrame, translation: DataFrame | None = None, lookup_rows: int | None = None) -> DataFrame:
-    """Normalise category, zero missing measures, attach the English name; drop keyless rows."""
-    df = normalize_case(trim_string_columns(contract_columns(bronze, "products")), "product_category_name")
-    df = impute_defaults(df, {c: 0 for c in PRODUCT_MEASURES})
-    df = require_keys(df, "product_id")
-    return translate_category(df, translation, lookup_rows)
+def clean_products(bronze: DataFrame, translation: DataFrame | None = None) -> DataFrame:
+    """Cleaned products with their English category; rows without a product key are dropped."""
+    return translate_category(_clean(bronze, "products", "product_id"), translation)
 
 
 CLEANERS = {

@@ -161,29 +161,37 @@ def repeat_customer_stats(clv: DataFrame) -> DataFrame:
 # Products ------------------------------------------------------------------
 
 
+def product_sales(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Sums of each product's items, next to the product's category.
+
+    Items are summed first, so the join gets one row per product however many items a
+    product has. A product id that occurs twice counts its items twice.
+    """
+    sums = items.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("units"),
+        exact_sum(money("price") + money("freight_value")).alias("revenue"),
+        exact_sum("price").alias("price_sum"),
+        F.count("price").alias("prices"),
+    )
+    return sums.join(products.select("product_id", "product_category_name_english"), "product_id")
+
+
 def _product_measures() -> list[Column]:
     return [
-        F.count(F.lit(1)).alias("units_sold"),
-        exact_sum(money("price") + money("freight_value")).cast("double").alias("total_revenue"),
-        mean_2dp("price").alias("avg_unit_price"),
+        F.sum("units").alias("units_sold"),
+        F.sum("revenue").cast("double").alias("total_revenue"),
+        mean_2dp_of(F.sum("price_sum"), F.sum("prices")).alias("avg_unit_price"),
     ]
 
 
-def items_with_products(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Items inner-joined to products (a repeated product id multiplies rows)."""
-    return items.select("product_id", "price", "freight_value").join(
-        products.select("product_id", "product_category_name_english"), "product_id", "inner"
-    )
-
-
-def product_performance(items_products: DataFrame) -> DataFrame:
-    """Units, revenue with freight and mean unit price per product."""
-    return items_products.groupBy("product_id", "product_category_name_english").agg(*_product_measures())
+def product_performance(sales: DataFrame) -> DataFrame:
+    """Units, revenue with freight and mean unit price per product, from ``product_sales``."""
+    return sales.groupBy("product_id", "product_category_name_english").agg(*_product_measures())
 
 
-def category_performance(items_products: DataFrame) -> DataFrame:
-    """Units, revenue with freight and mean item price per English category."""
-    return items_products.groupBy("product_category_name_english").agg(*_product_measures())
+def category_performance(sales: DataFrame) -> DataFrame:
+    """Units, revenue with freight and mean item price per English category, from ``product_sales``."""
+    return sales.groupBy("product_category_name_english").agg(*_product_measures())
 
 
 # Finance -------------------------------------------------------------------

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -163,5 +164,5 @@ def revenue_reconciliation(marts: dict[str, DataFrame], reference_revenue: DataF
         F.col("mart_revenue").cast("double").alias("mart_revenue"),
         F.col("reference_revenue").cast("double").alias("reference_revenue"),
         F.col("mart_rows").cast("long"),
-        (gap <= F.col("mart_rows") * F.lit(0.005) + F.lit(0.005)).alias("agrees"),
+        (gap <= (F.col("mart_rows") + 1) * F.lit(Decimal("0.005"))).alias("agrees"),
     )

@@ -40,8 +40,8 @@ class Marts:
             "customer_lifetime_value": lambda: m.customer_lifetime_value(self.customer_orders(), self.vip, self.high),
             "top_customer_cities": lambda: m.top_customer_cities(self.layers.silver("customers")),
             "repeat_customer_stats": lambda: m.repeat_customer_stats(self.get("customer_lifetime_value")),
-            "product_performance": lambda: m.product_performance(self.items_products()),
-            "category_performance": lambda: m.category_performance(self.items_products()),
+            "product_performance": lambda: m.product_performance(self.product_sales()),
+            "category_performance": lambda: m.category_performance(self.product_sales()),
             "payment_method_distribution": lambda: m.payment_method_distribution(self.layers.silver("order_payments")),
             "payment_installments_analysis": lambda: m.payment_installments_analysis(
                 self.layers.silver("order_payments")
@@ -97,10 +97,10 @@ class Marts:
             lambda: facts.customer_orders(self.layers.items_for_orders(), self.layers.orders_with_customers()),
         )
 
-    def items_products(self) -> DataFrame:
+    def product_sales(self) -> DataFrame:
         return self._shared(
-            "__items_products",
-            lambda: m.items_with_products(self.layers.items_for_products(), self.layers.silver("products")),
+            "__product_sales",
+            lambda: m.product_sales(self.layers.items_for_products(), self.layers.silver("products")),
         )
 
     def items_orders(self) -> DataFrame:

@@ -1,9 +1,9 @@
 """Batch jobs: bronze ingestion, silver cleansing, gold marts, publishing, semantic models.
 
 Each job reads the previous layer from storage, writes its own layer table by
-table, and returns a small report DataFrame built from metrics that Spark
-gathered while writing (``DataFrame.observe``), so the report costs no extra pass
-over the data. Jobs write only under the folder they are given; the
+table, and returns a small report DataFrame. Row counts come from the stored tables,
+where Parquet keeps them in its footers, so they stay exact when a lost executor makes
+Spark repeat a stage. Jobs write only under the folder they are given; the
 ``(spark, data_dir)`` functions at the end pick a fresh folder under the
 session's checkpoint folder, which a cluster keeps on shared storage.
 """
@@ -89,7 +89,7 @@ def run_bronze(
     """Type, deduplicate and stamp the nine raw tables into ``bronze_dir/<table>``.
 
     Schema findings are logged; with ``strict`` a missing contract column fails
-    the job. Input and output counts are observed during the single write.
+    the job.
     """
     run_time = ingested_at or datetime.now(timezone.utc)
 
@@ -104,12 +104,10 @@ def run_bronze(
 
     def ingest(name: str) -> tuple:
         raw = read_raw_table(spark, raw_dir, name, fmt)
-        seen, kept = Observation(f"{name}_in"), Observation(f"{name}_out")
-        typed = conform_types(raw, CONTRACTS[name]).observe(seen, F.count(F.lit(1)).alias("n"))
-        deduped = dedup_exact(typed).observe(kept, F.count(F.lit(1)).alias("n"))
+        deduped = dedup_exact(conform_types(raw, CONTRACTS[name]))
         source = table_path(raw_dir, name, fmt).rsplit("/", 1)[-1]
         stamp_lineage(deduped, source, run_time).write.mode("overwrite").parquet(f"{bronze_dir}/{name}")
-        n_in, n_out = seen.get["n"], kept.get["n"]
+        n_in, n_out = raw.count(), spark.read.parquet(f"{bronze_dir}/{name}").count()
         valid = not any(f[5] == "error" for f in findings[name])
         warnings = sum(1 for f in findings[name] if f[5] == "warning")
         return (name, n_in, n_out, n_in - n_out, valid, warnings)
@@ -139,40 +137,29 @@ def run_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> DataFra
     """Clean bronze, enforce the foreign keys in cascade, write silver; return the ledger.
 
     Parents are written first and read back, so each child is checked against
-    stored rows rather than a growing lineage. Every row is tagged with its first
-    failed key; the counts of the ledger are observed while the survivors are
-    written, in the same pass.
+    stored rows rather than a growing lineage. The ledger's counts come from the stored
+    tables and from the few columns that the rules look at.
     """
     bronze = read_layer(spark, bronze_dir)
     silver: dict[str, DataFrame] = {}
 
     def cleanse(name: str) -> tuple:
-        obs_in = Observation(f"{name}_bronze")
-        counted = bronze[name].observe(
-            obs_in, F.count(F.lit(1)).alias("n"), quality.imputation_count(name, bronze[name]).alias("imputed")
-        )
         if name == "products":
-            cleaned = clean_products(counted, silver["category_translation"])
+            cleaned = clean_products(bronze[name], silver["category_translation"])
         elif name == "category_translation":
-            cleaned = contract_columns(counted, name)
+            cleaned = contract_columns(bronze[name], name)
         else:
-            cleaned = CLEANERS[name](counted)
+            cleaned = CLEANERS[name](bronze[name])
         fks = checks_for(name)
-        obs_out = Observation(f"{name}_silver")
+        out = cleaned
         if fks:
             tagged = tag_violations(cleaned, [(fk.column, silver[fk.parent]) for fk in fks])
-            tagged = tagged.observe(
-                obs_out,
-                F.count(F.lit(1)).alias("n"),
-                F.count_if(F.col(VIOLATION).isNotNull()).alias("violations"),
-            )
             out = tagged.filter(F.col(VIOLATION).isNull()).drop(VIOLATION)
-        else:
-            out = cleaned.observe(obs_out, F.count(F.lit(1)).alias("n"), F.lit(0).cast("long").alias("violations"))
         out.write.mode("overwrite").parquet(f"{silver_dir}/{name}")
-        n_in, imputed = obs_in.get["n"], obs_in.get["imputed"]
-        n_checked, n_bad = obs_out.get["n"], obs_out.get["violations"]
-        n_out = n_checked - n_bad
+        n_in, imputed = bronze[name].agg(F.count(F.lit(1)), quality.imputation_count(name, bronze[name])).first()
+        n_out = spark.read.parquet(f"{silver_dir}/{name}").count()
+        # Every cleaned row either fails a key or is written.
+        n_bad = cleaned.count() - n_out if fks else 0
         return (name, n_in, n_out, n_in - n_out, n_bad, imputed)
 
     ledger = []
@@ -187,6 +174,8 @@ def run_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> DataFra
 
 # Gold -------------------------------------------------------------------------------------
 
+# Written first, so that the quality gate reads them instead of computing them again.
+GATED_MARTS = ("product_performance", "customer_lifetime_value", "payment_method_distribution")
 GOLD_REPORT = _schema(("mart_name", StringType()), ("domain", StringType()), ("row_count", LongType()))
 
 
@@ -208,7 +197,7 @@ def run_gold(
     vip_threshold: float = m.VIP_THRESHOLD,
     high_value_threshold: float = m.HIGH_VALUE_THRESHOLD,
 ) -> DataFrame:
-    """Build the 21 marts from silver, gate their quality, write each under its domain.
+    """Build the 21 marts from silver, write each under its domain, gate their quality.
 
     The item-grain sales fact and the order-grain customer values feed several
     marts, so each is written once as a work table and read back: ten sales
@@ -228,26 +217,24 @@ def run_gold(
         customer_orders=spark.read.parquet(f"{work}/customer_orders"),
     )
 
-    gate = quality.mart_quality_gate(
-        marts.get("product_performance"), marts.get("customer_lifetime_value"), marts.get("payment_method_distribution")
-    ).collect()
+    def write(name: str) -> tuple:
+        path = mart_path(gold_dir, name)
+        marts.get(name).write.mode("overwrite").parquet(path)
+        return (name, m.MART_DOMAINS[name], spark.read.parquet(path).count())
+
+    for name in Marts.names:
+        marts.get(name)  # build every plan on this thread before writing concurrently
+    written = run_concurrently([lambda name=name: write(name) for name in GATED_MARTS])
+    gate = quality.mart_quality_gate(*[read_mart(spark, gold_dir, name) for name in GATED_MARTS]).collect()
     failed = [r["check_name"] for r in gate if not r["passed"]]
     if failed:
         log.warning("mart quality gate failed: %s", failed)
         if strict:
             raise ValueError(f"mart quality gate failed: {failed}")
 
-    def write(name: str) -> tuple:
-        obs = Observation(f"{name}_rows")
-        marts.get(name).observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-            mart_path(gold_dir, name)
-        )
-        return (name, m.MART_DOMAINS[name], obs.get["n"])
-
-    for name in Marts.names:
-        marts.get(name)  # build every plan on this thread before writing concurrently
-    report = run_concurrently([lambda name=name: write(name) for name in Marts.names])
-    return _rows(spark, report, GOLD_REPORT)
+    rest = [name for name in Marts.names if name not in GATED_MARTS]
+    written += run_concurrently([lambda name=name: write(name) for name in rest])
+    return _rows(spark, sorted(written, key=lambda row: Marts.names.index(row[0])), GOLD_REPORT)
 
 
 # Publish ----------------------------------------------------------------------------------
@@ -519,7 +506,7 @@ def _record_stage(spark: SparkSession, root: str, stage: str, key: str, detail:
 
 
 def run_daily_refresh(
-    spark: SparkSession, raw_dir: str, root: str, fmt: str = "parquet", database: str = "serving"
+    spark: SparkSession, raw_dir: str, root: str, fmt: str = "parquet", database: str = "serving", strict: bool = False
 ) -> DataFrame:
     """Bronze, silver, gold and publish, in order, restartable after a stop.
 
@@ -529,6 +516,10 @@ def run_daily_refresh(
     after a stop it resumes at the first incomplete stage. Published tables
     switch version in one catalog change each; a restarted session re-points the
     catalog at the recorded versions. Returns the published tables' row counts.
+
+    If a table breaks a constraint, that is logged, the tables keep what was last
+    published, and the publish stage stays open for the next run. With ``strict`` it
+    raises instead.
     """
     key = hashlib.sha256(f"{PIPELINE_VERSION}/{input_fingerprint(spark, raw_dir, fmt)}".encode()).hexdigest()[:20]
     _record_stage(spark, root, "started", key)
@@ -545,9 +536,12 @@ def run_daily_refresh(
                     _point_table(spark, f"{database}.{table}", version)
             else:
                 _, versions, ok = publish_marts(spark, previous, stage_dir, database)
-                if not ok:
+                if ok:
+                    _record_stage(spark, root, stage, key, versions)
+                elif strict:
                     raise RuntimeError("publish did not complete; fix the input and rerun to resume")
-                _record_stage(spark, root, stage, key, versions)
+                else:
+                    log.error("publish did not complete; a rerun resumes there")
             break
         if done is None:
             if stage == "bronze":

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from emporium.functions.text import trim_spaces
 from emporium.functions.time import utc_day
 from emporium.operators.cleansing import clean_order_items, clean_orders
 from emporium.operators.marts import daily_sales
@@ -48,22 +49,26 @@ def recompute_days(bronze: dict[str, DataFrame], days: DataFrame) -> DataFrame:
     """Daily sales over all loaded rows, for the purchase days in ``days`` only.
 
     ``bronze`` holds the loaded bronze tables the sales fact needs. Orders are cut
-    to the touched days before any join, so only their items are joined and
-    aggregated; ``days`` has at most one row per calendar day, a bounded size
+    to the touched days and items to those orders before any other join. Orders without a
+    purchase time form a day of their own, whose date is null. ``days`` has at most one row per calendar day, a bounded size
     that is safe to broadcast.
     """
     orders = bronze["shop_orders"]
     in_days = orders.join(
-        F.broadcast(days), utc_day(F.col("order_purchase_timestamp")) == days["sale_date"], "left_semi"
+        F.broadcast(days), utc_day(F.col("order_purchase_timestamp")).eqNullSafe(days["sale_date"]), "left_semi"
     )
+    order_ids = in_days.select(trim_spaces(F.col("order_id")).alias("touched_id"))
     restricted = {name: bronze[name] for name in SALES_TABLES}
     restricted["shop_orders"] = in_days
+    restricted["order_items"] = bronze["order_items"].join(
+        order_ids, trim_spaces(F.col("order_id")) == F.col("touched_id"), "left_semi"
+    )
     return daily_sales(Marts(Layers.from_bronze(orders.sparkSession, restricted)).sales_fact())
 
 
 def merge_days(mart: DataFrame, recomputed: DataFrame, days: DataFrame) -> DataFrame:
     """Replace the touched days of ``mart`` with ``recomputed``; keep every other day."""
-    kept = mart.join(F.broadcast(days), "sale_date", "left_anti")
+    kept = mart.join(F.broadcast(days), mart["sale_date"].eqNullSafe(days["sale_date"]), "left_anti")
     return kept.unionByName(recomputed.select(*mart.columns))
 
 

@@ -16,24 +16,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emporium.contracts import CONTRACTS
 from emporium.operators.bronze import conform_types
-from emporium.session import work_dir
+from emporium.session import rocksdb_state, work_dir
 from emporium.sources.raw import stream_glob, table_path
 
 ORDER_COLUMNS = [f.name for f in CONTRACTS["shop_orders"].fields]
 
 
-def bronze_orders_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def bronze_orders_stream(spark: SparkSession, source: str, max_batch_bytes: int | None = None) -> DataFrame:
     """The typed, deduplicated, stamped stream of raw order rows under ``source``.
 
     ``source`` is a file, a folder or a glob of Parquet files; files are taken
-    oldest first, ``max_files_per_trigger`` at a time.
+    oldest first, all that are there or about ``max_batch_bytes`` of them at a time.
     """
     schema = spark.read.option("recursiveFileLookup", "true").parquet(source).schema
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     raw = (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(stream_glob(source))
+        reader.parquet(stream_glob(source))
         .select("*", F.col("_metadata.file_name").alias("_source_file"))
     )
     typed = conform_types(raw, CONTRACTS["shop_orders"])
@@ -57,7 +57,8 @@ def start_order_ingest(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with rocksdb_state(spark):
+        return writer.start()
 
 
 def read_bronze_orders(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ Orders and items are read as file streams, typed and deduplicated like bronze
 (stateful ``dropDuplicates``), cleaned like silver, and joined to each other with a
 stream-stream inner join whose state holds both sides, so an item is counted as
 soon as its order is known, whichever arrives first, and nothing is ever dropped
-for lateness. Customers, products and sellers are static tables joined per batch.
+for lateness. The keys of customers, products and sellers are stored once per start and
+joined in each batch.
 
 Each micro-batch adds up its new fact rows per purchase day and adds those
 per-day deltas to the previous mart version, writing a new version under its
@@ -17,6 +18,8 @@ in the checkpoint, so a stopped query resumes where it stopped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +32,7 @@ from emporium.operators.bronze import conform_types
 from emporium.operators.cleansing import clean_order_items, clean_orders
 from emporium.operators.integrity import enforce_foreign_key
 from emporium.plans.layers import Layers
-from emporium.session import work_dir
+from emporium.session import rocksdb_state, work_dir
 from emporium.sources.raw import stream_glob, table_path
 
 
@@ -38,7 +41,6 @@ def _bronze_stream(spark: SparkSession, source: str, table: str) -> DataFrame:
     raw = (
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 1)
         .parquet(stream_glob(source))
     )
     columns = [f.name for f in CONTRACTS[table].fields]
@@ -46,23 +48,21 @@ def _bronze_stream(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 def sales_fact_stream(
-    spark: SparkSession, orders_source: str, items_source: str, static: Layers
+    spark: SparkSession, orders_source: str, items_source: str, keys: dict[str, DataFrame]
 ) -> DataFrame:
     """Streaming item-grain sales rows: purchase day and exact revenue per item.
 
-    ``static`` supplies the cleaned customers, products and sellers.
+    ``keys`` has the key columns of the cleaned customers, products and sellers.
     """
     orders = clean_orders(_bronze_stream(spark, orders_source, "shop_orders")).select(
         "order_id", "customer_id", "order_purchase_timestamp"
     )
     items = clean_order_items(_bronze_stream(spark, items_source, "order_items"))
-    items = enforce_foreign_key(items, static.keys("sellers"), "seller_id").select(
+    items = enforce_foreign_key(items, keys["sellers"], "seller_id").select(
         "order_id", "product_id", "price", "freight_value"
     )
-    customers = static.cleaned("customers").select("customer_id")
-    products = static.cleaned("products").select("product_id")
-    fact = items.join(orders, "order_id", "inner").join(customers, "customer_id", "inner")
-    fact = fact.join(products, "product_id", "inner")
+    fact = items.join(orders, "order_id", "inner").join(keys["customers"], "customer_id", "inner")
+    fact = fact.join(keys["products"], "product_id", "inner")
     return fact.select(
         utc_day(F.col("order_purchase_timestamp")).alias("sale_date"),
         (money("price") + money("freight_value")).alias("revenue"),
@@ -77,16 +77,13 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def add_deltas(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
-    """A mart version: ``previous`` with each day's revenue and item deltas added."""
-    if previous is None:
-        return deltas.select("sale_date", "revenue", "items")
-    both = previous.alias("p").join(deltas.alias("d"), "sale_date", "full_outer")
-    return both.select(
-        "sale_date",
-        (F.coalesce(F.col("p.revenue"), F.lit(0)) + F.coalesce(F.col("d.revenue"), F.lit(0)))
-        .cast("decimal(28,2)")
-        .alias("revenue"),
-        (F.coalesce(F.col("p.items"), F.lit(0)) + F.coalesce(F.col("d.items"), F.lit(0))).alias("items"),
+    """A mart version: ``previous`` with each day's revenue and item deltas added.
+
+    Sales without a purchase time are one day, whose date is null.
+    """
+    both = deltas if previous is None else previous.unionByName(deltas)
+    return both.groupBy("sale_date").agg(
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.sum("items").alias("items")
     )
 
 
@@ -96,7 +93,9 @@ def _apply_batch(out_dir: str):
         deltas = batch.groupBy("sale_date").agg(
             F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("items")
         )
-        version = add_deltas(latest_version(spark, out_dir, before=batch_id), deltas)
+        # Batches are numbered from 0 without gaps, so the previous version's place is known.
+        previous = spark.read.parquet(f"{out_dir}/mart/batch_id={batch_id - 1}") if batch_id else None
+        version = add_deltas(previous, deltas)
         version.write.mode("overwrite").parquet(f"{out_dir}/mart/batch_id={batch_id}")
 
     return apply
@@ -106,22 +105,23 @@ def start_daily_sales_stream(
     spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start (or resume) the stream over the raw tables in ``data_dir``, writing under ``out_dir``."""
-    static = Layers.from_folder(spark, data_dir)
-    fact = sales_fact_stream(
-        spark, table_path(data_dir, "shop_orders"), table_path(data_dir, "order_items"), static
-    )
+    layers, keys = Layers.from_folder(spark, data_dir), {}
+    started = f"{out_dir}/keys/{uuid.uuid4().hex}"
+    for table, key in (("customers", "customer_id"), ("products", "product_id"), ("sellers", "seller_id")):
+        layers.cleaned(table).select(key).write.parquet(f"{started}/{table}")
+        keys[table] = spark.read.parquet(f"{started}/{table}")
+    fact = sales_fact_stream(spark, table_path(data_dir, "shop_orders"), table_path(data_dir, "order_items"), keys)
     writer = fact.writeStream.foreachBatch(_apply_batch(out_dir)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with rocksdb_state(spark):
+        return writer.start()
 
 
-def latest_version(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest mart version (of the newest batch, or the newest before ``before``)."""
+def latest_version(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The mart version of the newest batch."""
     versions = _read_or_none(spark, f"{out_dir}/mart")
     if versions is None:
         return None
-    if before is not None:
-        versions = versions.filter(F.col("batch_id") < before)
     newest = versions.agg(F.max("batch_id")).first()[0]
     if newest is None:
         return None
