@@ -67,7 +67,7 @@ def piece_probabilities(words: DataFrame, vocabulary: Vocabulary) -> tuple[dict[
         encoder, total = Encoder(vocabulary), np.zeros(vocabulary.size, dtype=np.int64)
         for batch in batches:
             for word in batch["word"]:
-                for i in encoder.unit(" " + word.decode("utf-8", "surrogatepass"))[1]:
+                for i in encoder.encode(" " + word.decode("utf-8", "surrogatepass")):
                     total[i] += 1
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"piece": seen, "n": total[seen]})

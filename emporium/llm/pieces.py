@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from dataclasses import dataclass
 
@@ -16,8 +17,9 @@ BYTE_PENALTY = 10.0
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces with their ids and scores, and the ids of the 256 bytes."""
+    """Pieces with their ids and scores, and the ids of the 256 bytes. ``key`` tells vocabularies apart."""
 
+    key: str
     ids: dict[str, int]
     scores: dict[str, int]
     byte_ids: list[int]
@@ -41,6 +43,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
                 raise ValueError(f"piece {piece!r} reaches over the end of a word")
             ids[text], raw[text] = i, model.get_score(i)
     return Vocabulary(
+        hashlib.sha256(model.serialized_model_proto()).hexdigest(),
         ids,
         {p: round(s * SCORE_UNIT) for p, s in raw.items()},
         byte_ids,

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,82 +15,109 @@ from emporium.llm.store import stored
 
 # Longer texts are split into parts of this many characters.
 PART_CHARS = 1 << 15
-UNIT_CACHE = 300_000
+# Units that an encoder remembers before it starts to forget those not seen lately.
+UNIT_CACHE = 400_000
 _NEVER = -(1 << 62)
 
 
+class _Remembered(dict):
+    """Token ids of units, as bytes. Those of the generation before are kept while they are in use."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = self.older.get(unit)
+        if ids is None:
+            ids = self.encode(unit)
+        if len(unit) <= 64:
+            if len(self) >= UNIT_CACHE:
+                self.older = self.copy()
+                self.clear()
+            self[unit] = ids
+        return ids
+
+
 class Encoder:
-    """Best segmentation of strings under one vocabulary; results for short units are remembered."""
+    """Best segmentation of strings under one vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
-        self.known: dict[str, tuple[int, list[int]]] = {}
+        # Scores of pieces, and of what only begins a piece, so that a search can stop early.
+        self.steps = {p[:n]: _NEVER for p in vocabulary.scores for n in range(1, len(p))} | vocabulary.scores
+        self.units = _Remembered(self._unit)
 
     def forward(self, text: str, start: int = 0) -> tuple[list[int], list[int]]:
         """Best score of text[start:j] for every j, and where the last piece of it begins."""
-        scores, byte_score, longest = self.v.scores, self.v.byte_score, self.v.longest
-        best, back = [_NEVER] * (len(text) + 1), [start] * (len(text) + 1)
+        step, scores, end = self.steps.get, self.v.scores, len(text) + 1
+        best, back = [_NEVER] * end, [start] * end
         best[start] = 0
-        for j in range(start + 1, len(text) + 1):
-            top, at = _NEVER, j - 1
-            for i in range(max(start, j - longest), j):
-                score = scores.get(text[i:j])
-                if score is not None and best[i] + score > top:
-                    top, at = best[i] + score, i
-            if top == _NEVER or text[j - 1] not in scores:
-                plain = best[j - 1] + byte_score * len(text[j - 1].encode("utf-8", "surrogatepass"))
-                if plain > top:
-                    top, at = plain, j - 1
-            best[j], back[j] = top, at
+        for i in range(start, end - 1):
+            so_far = best[i]
+            for j in range(i + 1, end):
+                score = step(text[i:j])
+                if score is None:
+                    break
+                if so_far + score > best[j]:
+                    best[j], back[j] = so_far + score, i
+            if text[i] not in scores:
+                plain = so_far + self.v.byte_score * len(text[i].encode("utf-8", "surrogatepass"))
+                if plain > best[i + 1]:
+                    best[i + 1], back[i + 1] = plain, i
         return best, back
 
-    def unit(self, text: str) -> tuple[int, list[int]]:
-        """Score and ids of one unit."""
-        found = self.known.get(text)
-        if found is None:
-            best, back = self.forward(text)
-            ids: list[list[int]] = []
-            j = len(text)
-            while j:
-                i = back[j]
-                piece = self.v.ids.get(text[i:j])
-                ids.append([piece] if piece is not None else [self.v.byte_ids[b] for b in text[i:j].encode("utf-8", "surrogatepass")])
-                j = i
-            found = best[-1], list(chain.from_iterable(reversed(ids)))
-            if len(text) <= 64:
-                if len(self.known) >= UNIT_CACHE:
-                    self.known.clear()
-                self.known[text] = found
-        return found
-
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(self.unit(u)[1] for u in UNIT.findall(text)))
+    def _unit(self, text: str) -> bytes:
+        back, j, ids = self.forward(text)[1], len(text), []
+        while j:
+            i = back[j]
+            piece = self.v.ids.get(text[i:j])
+            if piece is not None:
+                ids.append(piece)
+            else:
+                ids.extend(self.v.byte_ids[b] for b in reversed(text[i:j].encode("utf-8", "surrogatepass")))
+            j = i
+        return array("i", reversed(ids)).tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.units.__getitem__, UNIT.findall(text))), dtype=np.int32)
 
     def score(self, text: str) -> int:
-        return sum(self.unit(u)[0] for u in UNIT.findall(text))
+        return sum(self.forward(u)[0][-1] for u in UNIT.findall(text))
 
     def transfer(self, text: str, first: int, last: int) -> np.ndarray:
         """Best score of text[i:j] for each i up to ``first`` and each of the last ``last`` + 1 ends j.
 
-        Pieces do not reach over the end of a unit. Where the text has two such ends
-        between the first starts and the last ends, all that lies between them is scored
-        once; a text without them is scored from each start.
+        Pieces do not reach over the end of a unit. What lies between the first and the
+        last such end adds the same to every score and is left out. A text without them
+        is scored from each start.
         """
         ends = [m.end() for m in UNIT.finditer(text)]
         inner = [e for e in ends if first <= e <= len(text) - last]
         if inner:
             head = np.array([self.score(text[i : inner[0]]) for i in range(first + 1)])
             tail = np.array([self.score(text[inner[-1] : j]) for j in range(len(text) - last, len(text) + 1)])
-            return head[:, None] + tail[None, :] + self.score(text[inner[0] : inner[-1]])
+            return head[:, None] + tail[None, :]
         rows = [self.forward(text, i)[0][len(text) - last :] for i in range(first + 1)]
         return np.maximum(np.array(rows, dtype=np.int64), _NEVER)
 
 
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Transfer scores of two neighbouring parts together. Associative."""
+    """Transfer scores of two neighbouring stretches together. Associative."""
     return (left[:, :, None] + right[None, :, :]).max(axis=1)
 
 
+_ENCODERS: dict[str, Encoder] = {}
+
+
+def shared_encoder(vocabulary: Vocabulary) -> Encoder:
+    """One encoder for all tasks that a worker process runs with a vocabulary."""
+    if vocabulary.key not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[vocabulary.key] = Encoder(vocabulary)
+    return _ENCODERS[vocabulary.key]
+
+
 def _boundaries(parts: pd.DataFrame, overlap: int) -> pd.DataFrame:
     """Where the best segmentation of one text breaks near the end of each part.
 
@@ -99,12 +126,12 @@ def _boundaries(parts: pd.DataFrame, overlap: int) -> pd.DataFrame:
     """
     parts = parts.drop_duplicates("part").sort_values("part")
     matrices = [np.frombuffer(m, dtype=np.int64).reshape(r, -1) for m, r in zip(parts["matrix"], parts["n_starts"])]
-    rest = [np.zeros(matrices[-1].shape[1], dtype=np.int64)]
+    rest = [np.zeros((1, 1), dtype=np.int64)]
     for m in reversed(matrices[1:]):
-        rest.append((m + rest[-1][None, :]).max(axis=1))
+        rest.append(combine(m, rest[-1]))
     breaks, at = [0], 0
     for part, m in enumerate(matrices[:-1]):
-        at = int((m[at] + rest[-1 - part]).argmax())
+        at = int((m[at] + rest[-1 - part][:, 0]).argmax())
         breaks.append((part + 1) * PART_CHARS - overlap + at)
     return pd.DataFrame({"text_key": parts["text_key"].iloc[0], "breaks": [breaks]})
 
@@ -114,7 +141,7 @@ def _part_breaks(long_texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     overlap = vocabulary.longest - 1
 
     def transfers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         for batch in batches:
             rows = []
             for key, part, final, text in zip(batch["text_key"], batch["part"], batch["final"], batch["text"]):
@@ -171,9 +198,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     parts = texts.filter(~is_long).select("doc_id", F.lit(0).alias("part"), F.lit(1).alias("n_parts"), "text").unionByName(split)
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         for batch in batches:
-            ids = [np.array(encoder.encode(t), dtype=np.int32) for t in batch["text"]]
+            ids = [encoder.encode(t) for t in batch["text"]]
             yield batch[["doc_id", "part", "n_parts"]].assign(tokens=ids)
 
     return parts.mapInPandas(tokens, "doc_id long, part int, n_parts int, tokens array<int>")
