@@ -20,20 +20,16 @@ MAX_WORD_DISTANCE = 0.42
 CLASSES = ["lower", "upper", "digit", "space", "other"]
 
 
-def _repeated_words() -> Column:
-    """Words that lie in a three-word window found at least twice.
+def _words(text: Column) -> Column:
+    """Runs of characters other than ASCII white space."""
+    trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WHITE_SPACE))
 
-    Windows are compared by 64-bit hashes. A first sort packs part of the hash and the
-    position into one number and finds the few windows that may have a twin; only
-    those are compared in full.
-    """
-    hashes = F.transform(
-        F.sequence(F.lit(0), F.size("words") - 3),
-        lambda i: F.xxhash64(
-            F.get("words", i.cast("int")), F.get("words", (i + 1).cast("int")), F.get("words", (i + 2).cast("int"))
-        ),
-    )
-    return F.when(F.size("words") >= 4, hashes).otherwise(F.array().cast("array<bigint>"))
+
+def _window_hashes() -> Column:
+    """64-bit hash of every three words in a row."""
+    count = F.greatest(F.size("words") - 2, F.lit(0))
+    return F.transform(F.arrays_zip(*[F.slice("words", F.lit(i), count) for i in (1, 2, 3)]), lambda w: F.xxhash64(w))
 
 
 def _twins(values: str, same) -> Column:
@@ -49,16 +45,27 @@ def measures(docs: DataFrame) -> DataFrame:
     """Counts of each text: words, their characters, symbols, repeated lines and words, character classes.
 
     Words are runs of characters other than ASCII white space; null text has none.
+
+    Repeated words lie in a three-word window found at least twice. Texts that have such
+    windows are found by their hashes. Only there, a first sort packs part of the hash and
+    the position into one number and finds the few windows that may have a twin, and only
+    those are compared in full.
     """
     low = (1 << 31) - 1
     lines = F.filter(F.split("text", "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     left = lambda column, pattern: F.char_length(column) - F.char_length(F.regexp_replace(column, pattern, ""))
     return (
         docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-        .withColumn("words", F.filter(F.split("text", WHITE_SPACE), lambda w: w != ""))
+        .withColumn("words", _words(F.col("text")))
         .withColumn("lines", lines)
         .withColumn("rest", F.regexp_replace("text", r"\p{Ll}+", ""))
-        .withColumn("windows", _repeated_words())
+        .withColumn("windows", _window_hashes())
+        .withColumn(
+            "windows",
+            F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.col("windows")).otherwise(
+                F.array().cast("array<bigint>")
+            ),
+        )
         .withColumn(
             "packed",
             F.sort_array(
@@ -112,10 +119,10 @@ def _divergence(p: Column, q: Column) -> Column:
 
 
 def _short_words(docs: DataFrame) -> DataFrame:
-    words = F.filter(
-        F.split(F.coalesce("text", F.lit("")), WHITE_SPACE), lambda w: (w != "") & (F.char_length(w) <= COMMON_CHARS)
+    words = docs.select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.explode(_words(F.coalesce("text", F.lit("")))).alias("word")
     )
-    return docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.explode(words).alias("word"))
+    return words.filter(F.char_length("word") <= COMMON_CHARS)
 
 
 def assess(docs: DataFrame) -> DataFrame:
