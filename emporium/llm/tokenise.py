@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,9 @@ from emporium.llm.store import stored
 # Longer texts are split into parts of this many characters.
 PART_CHARS = 1 << 15
 # Units that an encoder remembers before it starts to forget those not seen lately.
-UNIT_CACHE = 400_000
+UNIT_CACHE = 200_000
+# Texts whose tokens are handed on together.
+ROWS_AT_ONCE = 500
 _NEVER = -(1 << 62)
 
 
@@ -44,10 +47,16 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
-        # Scores of pieces, and of what only begins a piece, so that a search can stop early.
-        self.steps = {p[:n]: _NEVER for p in vocabulary.scores for n in range(1, len(p))} | vocabulary.scores
+        self.steps = self._steps(vocabulary.scores)
+        # A piece that scores less than other pieces in its place is in no best segmentation.
+        self.steps = self._steps({p: s for p, s in vocabulary.scores.items() if self.forward(p)[0][-1] == s})
         self.units = _Remembered(self._unit)
 
+    @staticmethod
+    def _steps(scores: dict[str, int]) -> dict[str, int | None]:
+        """Scores of pieces, and None for what only begins a piece, so that a search can stop early."""
+        return {p[:n]: None for p in scores for n in range(1, len(p))} | scores
+
     def forward(self, text: str, start: int = 0) -> tuple[list[int], list[int]]:
         """Best score of text[start:j] for every j, and where the last piece of it begins."""
         step, scores, end = self.steps.get, self.v.scores, len(text) + 1
@@ -56,11 +65,15 @@ class Encoder:
         for i in range(start, end - 1):
             so_far = best[i]
             for j in range(i + 1, end):
-                score = step(text[i:j])
+                score = step(text[i:j], _NEVER)
                 if score is None:
+                    continue
+                if score is _NEVER:
                     break
-                if so_far + score > best[j]:
-                    best[j], back[j] = so_far + score, i
+                score += so_far
+                if score > best[j]:
+                    best[j] = score
+                    back[j] = i
             if text[i] not in scores:
                 plain = so_far + self.v.byte_score * len(text[i].encode("utf-8", "surrogatepass"))
                 if plain > best[i + 1]:
@@ -177,7 +190,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     task needs more than one part. Their tokens in order are those of the whole text, or
     of an equally good segmentation.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.char_length("text") > PART_CHARS
     keyed = texts.filter(is_long).withColumn("text_key", F.unhex(F.sha2("text", 256)))
     breaks = stored(_part_breaks(keyed.select("text_key", "text"), vocabulary), "breaks")
@@ -197,13 +210,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
     parts = texts.filter(~is_long).select("doc_id", F.lit(0).alias("part"), F.lit(1).alias("n_parts"), "text").unionByName(split)
 
-    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(vocabulary)
         for batch in batches:
-            ids = [encoder.encode(t) for t in batch["text"]]
-            yield batch[["doc_id", "part", "n_parts"]].assign(tokens=ids)
-
-    return parts.mapInPandas(tokens, "doc_id long, part int, n_parts int, tokens array<int>")
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                ids = [encoder.encode(t) for t in rows.column("text").to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                names = ["doc_id", "part", "n_parts"]
+                yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in names], lists], names=[*names, "tokens"])
+
+    return parts.mapInArrow(tokens, "doc_id long, part int, n_parts int, tokens array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
