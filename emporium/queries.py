@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from emporium.contracts import KEYS, RAW_TABLES
 from emporium.functions.numeric import exact_sum, money
 from emporium.operators import bronze as b
-from emporium.operators import integrity, profiling, quality, reports, serving
+from emporium.operators import insights, integrity, profiling, quality, reports, serving
 from emporium.operators import marts as m
 from emporium.plans.gold import Marts
 from emporium.plans.layers import Layers
@@ -356,3 +356,41 @@ def approx_distinct_customers_by_state(spark: SparkSession, data_dir: str) -> Da
 
 def approx_delivery_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_delivery_time_quantiles(Layers.from_folder(spark, data_dir).orders_with_customers())
+
+
+# Analyses ---------------------------------------------------------------------------------------
+
+
+def payment_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's item total against its payments."""
+    layers = Layers.from_folder(spark, data_dir)
+    return insights.payment_settlement(layers.keys("shop_orders"), layers.items_for_orders(), layers.cleaned("order_payments"))
+
+
+def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance, freight and delivery time between seller and customer states."""
+    layers = Layers.from_folder(spark, data_dir)
+    return insights.shipping_lanes(
+        layers.items_for_orders(), layers.orders_with_customers(), layers.silver("sellers"), layers.silver("geolocation")
+    )
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returning customers per first-purchase month."""
+    return insights.customer_cohorts(_marts(spark, data_dir).customer_orders())
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought in one order."""
+    return insights.bought_together(Layers.from_folder(spark, data_dir).silver("order_items"))
+
+
+def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review score per day of delay."""
+    layers = Layers.from_folder(spark, data_dir)
+    return insights.review_score_by_delay(layers.cleaned("order_reviews"), layers.silver("shop_orders"))
+
+
+def review_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words in review comments with their mean score."""
+    return insights.review_words(Layers.from_folder(spark, data_dir).silver("order_reviews"))

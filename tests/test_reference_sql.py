@@ -5,6 +5,7 @@ import os
 import pytest
 
 from emporium import queries
+from emporium.plans import sales_store
 from emporium.streaming import order_ingest, sales_stream
 from emporium.reference_sql import EXACT_COUNTERPARTS, query_names, reference_query
 from tests.compare import assert_rows_equal, duck_connection
@@ -18,15 +19,16 @@ def tables(request, data_root):
     return os.path.join(data_root, request.param)
 
 
-STREAMING = {
+ELSEWHERE = {
     "incremental_order_ingest": order_ingest.incremental_order_ingest,
     "streaming_daily_sales": sales_stream.streaming_daily_sales,
+    "partitioned_sales_store_job": sales_store.partitioned_sales_store_job,
 }
 
 
 @pytest.mark.parametrize("name", query_names())
 def test_matches_reference(spark, tables, name):
-    query = STREAMING.get(name) or getattr(queries, name)
+    query = ELSEWHERE.get(name) or getattr(queries, name)
     df = query(spark, tables)
     got = df.collect()
     con = duck_connection(tables)
