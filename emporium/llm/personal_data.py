@@ -129,9 +129,9 @@ def find_spans(docs: DataFrame) -> DataFrame:
     together = near.groupBy("term", "value").agg(F.count_distinct("doc_id").alias("together"))
     likely = stored(together.filter(F.col("together") >= MIN_DOCUMENTS), "likely-terms")
     words = F.split(F.coalesce("text", F.lit("")), WHITE_SPACE)
+    # Counted before the join, so that each task sends a word once, not once a document.
     holders = (
         docs.select("doc_id", F.explode(F.array_distinct(F.transform(words, _term))).alias("term"))
-        .join(likely.select("term").distinct(), "term", "left_semi")
         .groupBy("term")
         .agg(F.count("*").alias("holders"))
     )
