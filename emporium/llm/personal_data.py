@@ -18,13 +18,15 @@ _PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _SMALL_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
-# A term is judged where it stands within this many characters of a protected value.
-CONTEXT_CHARS = 48
-# It must stand near the same value in this many documents, and this share of all
+# A term must share this many documents with a protected value, and this share of all
 # documents that have the term must be among them.
 MIN_DOCUMENTS = 2
 GENERALISE_SHARE = 0.5
 REMOVE_SHARE = 0.9
+# Texts are searched in pieces of at least this many characters that end with a word.
+PIECE_CHARS = 200
+# Size of the filter that spares most words the join with the telling terms.
+FILTER_LONGS = 1 << 17
 
 
 def _spans(text: Column, pattern: str) -> Column:
@@ -87,22 +89,37 @@ def pattern_spans(docs: DataFrame) -> DataFrame:
     )
 
 
-def _context_terms(part: Column, offset: Column, reaches_start: Column, reaches_end: Column) -> Column:
-    """Whole words of a piece of text as (start, end, term), the term bare of punctuation."""
-    words = _spans(part, r"[^\x20\x09-\x0D]+")
-    whole = F.filter(
-        words, lambda w: ((w["start"] > 0) | reaches_start) & ((w["end"] < F.char_length(part)) | reaches_end)
-    )
-    return F.transform(
-        whole,
-        lambda w: F.struct(
-            (w["start"] + offset).alias("start"),
-            (w["end"] + offset).alias("end"),
-            _term(w["value"]).alias("term"),
+def _pieces(text: Column) -> Column:
+    """The text in pieces that never cut a word, as (start, end, value)."""
+    return _spans(text, rf"(?s).{{1,{PIECE_CHARS}}}[^\x20\x09-\x0D]*+")
+
+
+def _placed_terms(piece: Column) -> Column:
+    """Words of a piece as (start, end, term), the term bare of punctuation."""
+    words = F.split(piece["value"], r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    return F.aggregate(
+        words,
+        F.struct(piece["start"].alias("at"), F.array().cast("array<struct<start:int,end:int,term:string>>").alias("terms")),
+        lambda acc, w: F.struct(
+            (acc["at"] + F.char_length(w)).alias("at"),
+            F.array_append(
+                acc["terms"],
+                F.struct(
+                    acc["at"].alias("start"),
+                    (acc["at"] + F.char_length(F.rtrim(w, F.lit(" \t\n\x0b\f\r")))).alias("end"),
+                    _term(w).alias("term"),
+                ),
+            ).alias("terms"),
         ),
+        lambda acc: F.filter(acc["terms"], lambda t: t["term"] != ""),
     )
 
 
+def _apart(terms: Column, spans: Column) -> Column:
+    """Terms that touch none of the spans."""
+    return F.filter(terms, lambda t: ~F.exists(spans, lambda o: (o["start"] < t["end"]) & (t["start"] < o["end"])))
+
+
 def _term(word: Column) -> Column:
     return F.regexp_replace(F.lower(word), r"[^\p{L}\p{N}]+", "")
 
@@ -115,19 +132,80 @@ def find_spans(docs: DataFrame) -> DataFrame:
     ``term``, an array of (start, end, term, share). Offsets count code points and the
     end is exclusive.
 
-    Terms come from the whole corpus. For each protected value, the words around it are
-    counted over documents, and compared with how many documents have the word at all.
-    A word that mostly appears near one value tells a reader who is meant even when the
-    value itself is masked, so its places near that value become spans. Words within
-    the value's own spans are left out.
+    Terms come from the whole corpus. For each protected value, the words of its documents
+    are counted over documents, and compared with how many documents have the word at all.
+    A word that mostly appears in documents with one value tells a reader who is meant even
+    when the value itself is masked, so all its places in all texts become spans. Words
+    that touch a value's own span are left out.
+    """
+    found = stored(_with_terms(pattern_spans(docs)), "personal-spans")
+    telling = stored(_telling_terms(docs, found), "telling-terms")
+    terms = F.array_distinct(F.transform(F.split("piece.value", WHITE_SPACE), _term))
+    # Only words that are telling terms get their places worked out.
+    placed = (
+        docs.select("doc_id", F.explode(_pieces(F.coalesce("text", F.lit("")))).alias("piece"))
+        .select("doc_id", "piece", F.explode(terms).alias("term"))
+        .filter(_may_be_in(telling))
+        .join(telling, "term")
+        .select("doc_id", "share", F.explode(F.filter(_placed_terms(F.col("piece")), lambda t: t["term"] == F.col("term"))).alias("t"))
+        .select("doc_id", "t.*", "share")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "term", "share"))).alias("term"))
+    )
+    everything = F.concat(*[F.col(k) for k in KINDS])
+    return (
+        found.drop("values", "terms")
+        .join(placed, "doc_id", "left")
+        .withColumn("term", F.coalesce(_apart(F.col("term"), everything), F.array().cast(placed.schema["term"].dataType)))
+    )
+
+
+def _with_terms(spans: DataFrame) -> DataFrame:
+    """Adds each document's distinct values and, where it has any, its distinct terms outside them."""
+    everything = F.concat(*[F.col(k) for k in KINDS])
+
+    def terms(piece: Column) -> Column:
+        within = F.filter("everything", lambda o: (o["start"] < piece["end"]) & (piece["start"] < o["end"]))
+        return F.transform(_apart(_placed_terms(piece), within), lambda t: t["term"])
+
+    return (
+        spans.withColumn("everything", everything)
+        .withColumn("values", F.array_distinct(F.transform("everything", lambda s: F.lower(s["value"]))))
+        .withColumn(
+            "terms",
+            F.when(
+                F.size("everything") > 0, F.array_distinct(F.flatten(F.transform(_pieces(F.col("text")), terms)))
+            ).otherwise(F.array().cast("array<string>")),
+        )
+        .drop("text", "everything")
+    )
+
+
+def _telling_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """(term, share): terms over the threshold, with their largest share for any value.
+
+    Values that stand in exactly the same documents share all their counts, so they are
+    counted as one, known by two hashes of the set of documents.
     """
-    found = stored(_with_context(pattern_spans(docs)), "personal-spans")
-    near = found.select("doc_id", F.explode("context").alias("c")).select(
-        "doc_id", F.col("c.value").alias("value"), F.explode("c.terms").alias("t")
+    holding = found.select("doc_id", F.explode("values").alias("value"))
+    in_docs = F.struct(
+        F.bit_xor(F.xxhash64("doc_id")).alias("a"), F.bit_xor(F.xxhash64(F.lit("set"), "doc_id")).alias("b")
     )
-    near = near.select("doc_id", "value", "t.*").filter("term <> ''").distinct()
-    together = near.groupBy("term", "value").agg(F.count_distinct("doc_id").alias("together"))
-    likely = stored(together.filter(F.col("together") >= MIN_DOCUMENTS), "likely-terms")
+    shared = stored(
+        holding.groupBy("value").agg(F.count("*").alias("n"), in_docs.alias("subject")).filter(F.col("n") >= MIN_DOCUMENTS),
+        "shared-values",
+    )
+    subjects = holding.join(shared, "value").groupBy("doc_id").agg(F.collect_set("subject").alias("subjects"))
+    together = (
+        found.select("doc_id", "terms")
+        .join(subjects, "doc_id")
+        .select("terms", F.explode("subjects").alias("subject"))
+        .select("subject", F.explode("terms").alias("term"))
+        .groupBy("subject", "term")
+        .agg(F.count("*").alias("together"))
+        .filter(F.col("together") >= MIN_DOCUMENTS)
+    )
+    likely = stored(together.groupBy("term").agg(F.max("together").alias("together")), "likely-terms")
     words = F.split(F.coalesce("text", F.lit("")), WHITE_SPACE)
     # Counted before the join, so that each task sends a word once, not once a document.
     holders = (
@@ -135,49 +213,24 @@ def find_spans(docs: DataFrame) -> DataFrame:
         .groupBy("term")
         .agg(F.count("*").alias("holders"))
     )
-    telling = (
+    return (
         likely.join(holders, "term")
-        .withColumn("share", F.col("together") / F.col("holders"))
+        .select("term", (F.col("together") / F.col("holders")).alias("share"))
         .filter(F.col("share") >= GENERALISE_SHARE)
-        .select("term", "value", "share")
     )
-    terms = (
-        near.join(telling, ["term", "value"])
-        .groupBy("doc_id", "start", "end", "term")
-        .agg(F.max("share").alias("share"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "term", "share"))).alias("term"))
-    )
-    return (
-        found.drop("context")
-        .join(terms, "doc_id", "left")
-        .withColumn("term", F.coalesce("term", F.array().cast(terms.schema["term"].dataType)))
-    )
-
-
-def _with_context(spans: DataFrame) -> DataFrame:
-    """Adds the terms near each value, except those that touch any span."""
-    everything = F.concat(*[F.col(k) for k in KINDS])
 
-    def around(s: Column) -> Column:
-        first = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.substr(F.col("text"), first + 1, s["start"] - first)
-        after = F.substr(F.col("text"), s["end"] + 1, F.lit(CONTEXT_CHARS))
-        terms = F.concat(
-            _context_terms(before, first, first == 0, F.lit(False)),
-            _context_terms(after, s["end"], F.lit(False), s["end"] + CONTEXT_CHARS >= F.col("n_chars")),
-        )
-        free = F.filter(
-            terms, lambda t: ~F.exists("everything", lambda o: (o["start"] < t["end"]) & (t["start"] < o["end"]))
-        )
-        return F.struct(F.lower(s["value"]).alias("value"), free.alias("terms"))
 
-    return (
-        spans.withColumn("everything", everything)
-        .withColumn("n_chars", F.char_length("text"))
-        .withColumn("context", F.transform("everything", around))
-        .drop("text", "everything", "n_chars")
+def _may_be_in(terms: DataFrame) -> Column:
+    """False only for a ``term`` that is not in the table; the few others that pass fall out in the join."""
+    at = F.pmod(F.xxhash64("term"), F.lit(64 * FILTER_LONGS))
+    slot, bit = F.shiftright(at, 6).cast("int"), (at % 64).cast("int")
+    bits = terms.groupBy(slot.cast("long").alias("id")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
     )
+    every = terms.sparkSession.range(FILTER_LONGS).join(bits, "id", "left")
+    listed = F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))))
+    table = every.agg(listed.alias("all")).select(F.transform("all", lambda x: x["bits"]))
+    return F.bit_get(F.get(table.scalar(), slot), bit) == 1
 
 
 def sanitise(docs: DataFrame, spans: DataFrame | None = None) -> DataFrame:

@@ -80,6 +80,17 @@ def test_terms_near_one_value_become_spans(spark):
     assert terms == {0: ["zanzibarov"], 1: ["zanzibarov"], 2: [], 3: [], 4: [], 5: []}
 
 
+def test_telling_terms_are_found_anywhere(spark):
+    # The name and address are made up for the test.
+    far = "Zanzibarov wrote this. " + "ask about the report " * 60 + "z@mail.example.com"
+    texts = [far, "well, " + far, "the report of (Zanzibarov), about Zanzibarov", *["ask about the report"] * 5]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.find_spans(docs)
+    places = {r["doc_id"]: [texts[r["doc_id"]][t["start"] : t["end"]] for t in r["term"] if t["term"] == "zanzibarov"] for r in found.collect()}
+    assert places == {0: ["Zanzibarov"], 1: ["Zanzibarov"], 2: ["(Zanzibarov),", "Zanzibarov"], **{i: [] for i in range(3, 8)}}
+    assert personal_data.sanitise(docs, found).filter("text like '%Zanzibarov%'").count() == 0
+
+
 def test_likelihood(docs, pairs, none, vocabulary, monkeypatch):
     monkeypatch.setattr(likelihood, "LOCAL_WORDS", 5)
     scored = likelihood.score_documents(docs, vocabulary)
