@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from emporium.llm.store import stored
 
 UNKNOWN = "und"
-# The text model is fitted on about this many documents with a declared language.
+# The text model is fitted on about this many documents of each declared language, or all if it has fewer.
 TRAINING_DOCS = 4000
-MAX_LANGUAGES = 200
+# Languages whose counts are fetched at a time.
+FETCHED_LANGUAGES = 50
 BUCKETS = 1 << 16
 GRAM = 4
 # Neighbouring grams share most of their bytes, so each counts for a part of its own.
@@ -43,13 +44,15 @@ def _grams(text: str | None) -> np.ndarray:
 
 
 def gram_counts(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFrame:
-    """(lang, bucket, n) over about ``training_docs`` documents with a declared language.
+    """(lang, bucket, n) over about ``training_docs`` documents of each declared language.
 
-    Documents are chosen by a hash of their id.
+    Documents are chosen by a hash of their id. A language with fewer documents gives all
+    of them, so a rare one is known however large the corpus is.
     """
     labelled = docs.filter("lang is not null and trim(lang) <> '' and text is not null")
-    total = max(labelled.count(), 1)
-    chosen = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * training_docs / total) + 1)
+    limits = labelled.groupBy("lang").agg((F.lit(float(1 << 40)) * training_docs / F.count("*")).alias("limit"))
+    # One row a language, as in the model itself.
+    chosen = labelled.join(F.broadcast(limits), "lang").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("limit"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -67,15 +70,16 @@ class TextModel:
 
     def __init__(self, counts: DataFrame):
         counts = stored(counts, "gram-counts")
-        largest = counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
-        self.languages = sorted(r["lang"] for r in largest.collect())
-        n = np.zeros((BUCKETS, len(self.languages) + 1))
-        rows = counts.filter(F.col("lang").isin(self.languages)).toPandas()
-        column = {lang: i for i, lang in enumerate(self.languages)}
-        n[rows["bucket"].to_numpy(dtype=np.int64), rows["lang"].map(column).to_numpy(dtype=np.int64)] = rows["n"]
-        smooth = np.full(n.shape, 0.1)
-        smooth[:, -1] = 1.0
-        self.log_probability = np.log((n + smooth) / (n + smooth).sum(axis=0)).astype(np.float32)
+        self.languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
+        n = np.full((BUCKETS, len(self.languages) + 1), 0.1, dtype=np.float32)
+        n[:, -1] = 1.0
+        for first in range(0, len(self.languages), FETCHED_LANGUAGES):
+            some = self.languages[first : first + FETCHED_LANGUAGES]
+            rows = counts.filter(F.col("lang").isin(some)).toPandas()
+            column = {lang: first + i for i, lang in enumerate(some)}
+            n[rows["bucket"].to_numpy(dtype=np.int64), rows["lang"].map(column).to_numpy(dtype=np.int64)] += rows["n"]
+        n /= n.sum(axis=0, dtype=np.float64).astype(np.float32)
+        self.log_probability = np.log(n, out=n)
         self.languages.append(UNKNOWN)
 
     def scores(self, text: Column) -> Column:

@@ -146,6 +146,14 @@ def test_language(spark, docs, none):
     assert language.identify(none).count() == 0
 
 
+def test_every_declared_language_is_known(spark):
+    rare = [f"x{i}" for i in range(210)]
+    rows = [(i, "the cat and the dog", "en") for i in range(5000)] + [(5000 + i, f"{c} words", c) for i, c in enumerate(rare)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.TextModel(language.gram_counts(labelled, training_docs=20))
+    assert model.languages == [*sorted(["en", *rare]), "und"]
+
+
 def test_mixing_follows_weights(spark, none):
     rows = [(i, "a" if i % 10 else "b", "t") for i in range(20_000)] + [(-1, None, "t")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
