@@ -14,9 +14,13 @@ MAX_REPEATED_PERCENT = 50
 # A common word makes up at least this share of its language's words and is short.
 COMMON_SHARE = 0.004
 COMMON_CHARS = 6
-# Largest Jensen-Shannon distances (0 equal, 1 disjoint) of text that is kept.
+# Largest Jensen-Shannon distance (0 equal, 1 disjoint) of character classes in text that is kept.
 MAX_CLASS_DISTANCE = 0.28
-MAX_WORD_DISTANCE = 0.42
+# Largest distance of common words, as a share of the distance that text without any of
+# them has. Shares vary more in short text, so it may have this much more, over its words;
+# at MIN_WORDS the sum is still under 1.
+MAX_WORD_SHARE = 0.7
+SHORT_TEXT_WORDS = 14
 CLASSES = ["lower", "upper", "digit", "space", "other"]
 
 
@@ -136,7 +140,8 @@ def assess(docs: DataFrame) -> DataFrame:
     The last two are Jensen-Shannon distances between the document and all documents of
     its language: of the shares of lower-case letters, capitals, digits, white space and
     other characters, and of the shares of common words. They are judged only from 50
-    words on, where the shares say something. Documents without a language are compared
+    words on, where the shares say something. The limit for common words depends on how much
+    of the language they make up, so that text without any is never kept. Documents without a language are compared
     with each other. Null text has no words and fails.
     """
     counted = stored(measures(docs).drop("words"), "measures")
@@ -169,12 +174,15 @@ def assess(docs: DataFrame) -> DataFrame:
         )
     )
     none = lambda c: F.coalesce(c, F.lit(0.0))
+    usual_rest = F.greatest(1 - none("usual_common"), F.lit(0.0))
     # Common words that the document lacks add half their usual share each.
     word_divergence = (
         none("divergence")
         + (none("usual_common") - none("usual_found")) / 2
-        + _divergence(F.greatest(1 - none("common_share"), F.lit(0.0)), F.greatest(1 - none("usual_common"), F.lit(0.0)))
+        + _divergence(F.greatest(1 - none("common_share"), F.lit(0.0)), usual_rest)
     )
+    without_common = none("usual_common") / 2 + _divergence(F.lit(1.0), usual_rest)
+    word_limit = (MAX_WORD_SHARE + SHORT_TEXT_WORDS / F.col("n_words")) * F.sqrt(F.greatest(without_common, F.lit(0.0)))
     class_divergence = sum(
         (_divergence(none(F.try_divide(F.col(c), chars)), none(f"all_{c}")) for c in CLASSES), F.lit(0.0)
     )
@@ -187,6 +195,7 @@ def assess(docs: DataFrame) -> DataFrame:
         .withColumn("base_failed", failed)
         .withColumn("class_distance", distance(class_divergence))
         .withColumn("word_distance", distance(word_divergence))
+        .withColumn("word_limit", F.when(F.col("n_words") >= MIN_WORDS, word_limit))
         .select(
             "doc_id",
             "n_words",
@@ -198,7 +207,7 @@ def assess(docs: DataFrame) -> DataFrame:
             (
                 ~F.col("base_failed")
                 & (F.col("class_distance") <= MAX_CLASS_DISTANCE)
-                & (F.col("word_distance") <= MAX_WORD_DISTANCE)
+                & (F.col("word_distance") <= F.col("word_limit"))
             ).alias("kept"),
             "class_distance",
             "word_distance",

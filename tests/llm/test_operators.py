@@ -1,5 +1,7 @@
 """Corpus operators against plain one-machine versions, on odd rows and on empty tables."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,16 @@ def test_quality_counts(docs, pairs, none):
     assert quality.assess(none).count() == 0
 
 
+def test_text_without_common_words_is_not_kept(spark):
+    # Made-up words; common ones are a fifth of the usual text.
+    r = random.Random(5)
+    word = lambda: "".join(r.choices("abcdefghij", k=r.randint(3, 8)))
+    text = lambda n, common: " ".join(("the", "of", "and", "to")[i // 5 % 4] if common and i % 5 == 0 else word() for i in range(n))
+    rows = [(i, text(200, True), "en") for i in range(100)] + [(100, text(200, False), "en"), (101, text(50, False), "en")]
+    found = quality.assess(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {i for i, v in by_id(found, "kept").items() if not v[0]} == {100, 101}
+
+
 def test_repeated_passages(docs, pairs, none):
     cut = repeats.remove_repeats(docs).withColumn("sha", F.sha2("kept", 256))
     assert by_id(cut, "n_bytes", "n_removed", "n_spans", "sha") == brute.repeats(pairs, repeats.LENGTH)
