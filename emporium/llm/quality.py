@@ -11,9 +11,8 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A common word makes up at least this share of its language's words and is short.
+# A common word makes up at least this share of its language's words.
 COMMON_SHARE = 0.004
-COMMON_CHARS = 6
 # Largest Jensen-Shannon distance (0 equal, 1 disjoint) of character classes in text that is kept.
 MAX_CLASS_DISTANCE = 0.28
 # Largest distance of common words, as a share of the distance that text without any of
@@ -122,11 +121,10 @@ def _divergence(p: Column, q: Column) -> Column:
     return (part(p, q) + part(q, p)) / 2
 
 
-def _short_words(docs: DataFrame) -> DataFrame:
-    words = docs.select(
+def _each_word(docs: DataFrame) -> DataFrame:
+    return docs.select(
         "doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.explode(_words(F.coalesce("text", F.lit("")))).alias("word")
     )
-    return words.filter(F.char_length("word") <= COMMON_CHARS)
 
 
 def assess(docs: DataFrame) -> DataFrame:
@@ -153,7 +151,7 @@ def assess(docs: DataFrame) -> DataFrame:
         "usual-classes",
     )
     common = stored(
-        _short_words(docs)
+        _each_word(docs)
         .groupBy("lang", "word")
         .count()
         .join(usual.select("lang", "all_words"), "lang")
@@ -162,7 +160,7 @@ def assess(docs: DataFrame) -> DataFrame:
         "common-words",
     )
     rest = common.groupBy("lang").agg(F.sum("usual").alias("usual_common"))
-    found = _short_words(docs).join(common, ["lang", "word"]).groupBy("doc_id", "word", "usual").count()
+    found = _each_word(docs).join(common, ["lang", "word"]).groupBy("doc_id", "word", "usual").count()
     share = F.col("count") / F.col("n_words")
     by_word = (
         found.join(counted.select("doc_id", "n_words"), "doc_id")

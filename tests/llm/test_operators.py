@@ -52,6 +52,13 @@ def test_text_without_common_words_is_not_kept(spark):
     assert {i for i, v in by_id(found, "kept").items() if not v[0]} == {100, 101}
 
 
+def test_long_words_can_be_common(spark):
+    rows = [(i, " ".join(f"w{i}x{k} gemeinschaft" for k in range(30)), "de") for i in range(20)]
+    rows.append((20, " ".join(f"w20x{k}" for k in range(60)), "de"))
+    found = by_id(quality.assess(spark.createDataFrame(rows, "doc_id long, text string, lang string")), "word_distance")
+    assert found[20][0] > 0.3 > found[0][0]
+
+
 def test_repeated_passages(docs, pairs, none):
     cut = repeats.remove_repeats(docs).withColumn("sha", F.sha2("kept", 256))
     assert by_id(cut, "n_bytes", "n_removed", "n_spans", "sha") == brute.repeats(pairs, repeats.LENGTH)
