@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import exact_dedup, language, likelihood, mixing, near_dedup, personal_data, quality, repeats, tokenise
+from emporium.llm import (
+    alignment, exact_dedup, language, likelihood, mixing, near_dedup, personal_data, phrases, quality, repeats, simhash, tokenise,
+)
 from emporium.llm.pieces import Vocabulary, load_vocabulary
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +25,12 @@ def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return load_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def default_pair(tokenizer_dir: str | None = None) -> alignment.TokenizerPair:
+    """The byte-level vocabulary and the piece model in the given folder, or in the one that TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return alignment.load_pair(os.path.join(folder, BYTE_LEVEL_FILE), os.path.join(folder, VOCABULARY_FILE))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each set of texts that are equal without white space."""
     return exact_dedup.label_copies(documents(spark, folder))
@@ -78,3 +87,18 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
         F.array_join(F.concat(base, listed("term")), ",").alias("spans"),
     )
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document."""
+    return alignment.alignment_scores(documents(spark, folder), default_pair())
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return phrases.collocations(documents(spark, folder))
+
+
+def close_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of each document and the component of close fingerprints it belongs to."""
+    return simhash.near_duplicates(documents(spark, folder))

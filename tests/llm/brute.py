@@ -116,3 +116,90 @@ def plain_likelihood(docs):
         i: (held[i], len(ts), sum(c[t] > 0 for t in ts), n, sum(math.log10((c[t] + 1) / (n + v + 1)) for t in ts))
         for i, ts in tokens.items()
     }
+
+
+def collocations(rows, longest=3, least=10, top=2000):
+    """``rows`` has (lang, text)."""
+    counts, n = defaultdict(Counter), Counter()
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text)):
+            w = [x for x in re.split(r"[\x20\x09]+", piece) if x]
+            n[lang] += len(w)
+            for size in range(1, longest + 1):
+                counts[lang].update(tuple(w[k : k + size]) for k in range(len(w) - size + 1))
+    out = []
+    for lang, f in counts.items():
+        frequent = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        covered = {
+            p[i:j]
+            for p, a in frequent.items()
+            for i in range(len(p))
+            for j in range(i + 2, len(p) + 1)
+            if j - i < len(p) and 100 * a >= 50 * f[p[i:j]]
+        }
+        scored = []
+        for p, a in frequent.items():
+            score, k = min((1_000_000 * a * a // (f[p[:k]] * f[p[k:]]), k) for k in range(1, len(p)))
+            if p not in covered:
+                scored.append((-score, -a, " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(scored)[:top], 1):
+            out.append((lang, rank, phrase.decode(), -a, left, right, n[lang], -score))
+    return sorted(out)
+
+
+def fingerprints(docs):
+    import xxhash
+
+    marks = {}
+    for i, text in docs:
+        w = words(lower(text))
+        h = [xxhash.xxh64_intdigest(" ".join(w[k : k + 3]).encode(), 42) for k in range(max(1, len(w) - 2))] if w else []
+        marks[i] = sum(1 << b for b in range(64) if 2 * sum(x >> b & 1 for x in h) > len(h))
+    return marks
+
+
+def close_components(marks, distance=2):
+    """Smallest id reachable from each id over marks that differ in few bits."""
+    first = {i: i for i in marks}
+    while True:
+        after = {i: min(first[j] for j in marks if (marks[i] ^ marks[j]).bit_count() <= distance) for i in marks}
+        if after == first:
+            return first
+        first = after
+
+
+def alignment(docs, encode_a, bytes_a, encode_b, bytes_b):
+    """Token groups with Python loops; the encoders take the text and return ids."""
+    coded, links = {}, Counter()
+    for i, text in docs:
+        a, b = (encode_a(" " + text), encode_b(text)) if text else ([], [])
+        if not text or any(b"".join(t(x) for x in ids) != (" " + text).encode() for t, ids in ((bytes_a, a), (bytes_b, b))):
+            coded[i] = ([], [], [], [])
+            continue
+        ends = []
+        for spell, ids in ((bytes_a, a), (bytes_b, b)):
+            at, place = {}, 0
+            for k, x in enumerate(ids):
+                place += len(spell(x))
+                at[place] = k
+            ends.append(at)
+        common = sorted(ends[0].keys() & ends[1].keys())
+        pairs, groups, p, q = [], [], 0, 0
+        for end in common:
+            k, m = ends[0][end], ends[1][end]
+            pairs.append((a[k], b[m]))
+            groups.append(",".join(map(str, a[p : k + 1])) + "|" + ",".join(map(str, b[q : m + 1])))
+            p, q = k + 1, m + 1
+        links.update(pairs)
+        coded[i] = (a, b, pairs, groups)
+    highest = defaultdict(int)
+    for (_, b), n in links.items():
+        highest[b] = max(highest[b], n)
+    return {
+        i: (
+            len(a), len(b), len(groups), len(pairs), sum(links[p] == highest[p[1]] for p in pairs),
+            sum(links[p] for p in pairs), sha(";".join(groups)) if a else "",
+        )
+        for i, (a, b, pairs, groups) in coded.items()
+    }
