@@ -20,8 +20,8 @@ MIN_COUNT = 10
 TOP = 2000
 # A phrase goes when a longer one that holds it has at least this share of its occurrences.
 COVERED_PERCENT = 50
-# Words of one language that are stored and searched together.
-SHARD_WORDS = 1_000_000
+# Words of one language that are stored and searched together. Larger shards save rows, smaller ones memory.
+SHARD_WORDS = 250_000
 # Phrases that one trie holds; further ones go to further tries, each with its own pass.
 TRIE_PHRASES = 1_000_000
 # Size of the table that tells phrases which may be frequent. It never misses one.
@@ -36,7 +36,7 @@ _NEXT = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shards(docs: DataFrame) -> DataFrame:
-    """Texts as word numbers, about a million words of one language per row.
+    """Texts as word numbers, SHARD_WORDS words of one language per row.
 
     ``words`` lists the row's distinct words, ``text`` has their numbers as 32-bit integers,
     with 0 for the end of a piece, and ``n_words`` counts words.
@@ -112,8 +112,8 @@ def _frequent_codes(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
         for lang, words, text in _rows(batches):
             *_, (_, codes) = _windows(lang, words, text, filters)
             codes, times = np.unique(codes, return_counts=True)
-            for i in range(0, len(codes), 100_000):
-                some = slice(i, i + 100_000)
+            for i in range(0, len(codes), 25_000):
+                some = slice(i, i + 25_000)
                 yield pa.RecordBatch.from_arrays([pa.array(codes[some].view(np.int64)), pa.array(times[some])], ["code", "n"])
 
     counts = texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
@@ -149,11 +149,11 @@ def candidates(texts: DataFrame) -> DataFrame:
                 if length == 1:
                     continue
                 found, first = np.unique(found, return_index=True)
-                for i in range(0, len(found), 100_000):
-                    windows = text[starts[first[i : i + 100_000]][:, None] + np.arange(length)].tolist()
+                for i in range(0, len(found), 25_000):
+                    windows = text[starts[first[i : i + 25_000]][:, None] + np.arange(length)].tolist()
                     phrases = [[words[w].decode() for w in window] for window in windows]
                     yield pa.RecordBatch.from_pydict(
-                        {"lang": [lang] * len(phrases), "phrase": phrases, "code": found[i : i + 100_000].view(np.int64)}
+                        {"lang": [lang] * len(phrases), "phrase": phrases, "code": found[i : i + 25_000].view(np.int64)}
                     )
 
     spelled = texts.mapInArrow(spell, "lang string, phrase array<string>, code long")
