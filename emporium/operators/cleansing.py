@@ -53,8 +53,8 @@ def contract_columns(df: DataFrame, table: str) -> DataFrame:
     return df.select([f.name for f in CONTRACTS[table].fields])
 
 
-def _clean(bronze: DataFrame, table: str, *keys: str) -> DataFrame:
-    """Contract columns of ``table`` under their rules, for rows whose keys are present."""
+def cleaned_columns(table: str) -> list[Column]:
+    """The contract columns of ``table`` under their rules."""
     columns = []
     for field in CONTRACTS[table].fields:
         value = F.col(field.name)
@@ -63,7 +63,12 @@ def _clean(bronze: DataFrame, table: str, *keys: str) -> DataFrame:
         if field.name in DEFAULTS:
             value = F.coalesce(value, F.lit(DEFAULTS[field.name]).cast(field.dataType))
         columns.append(value.alias(field.name))
-    return bronze.select(columns).filter(reduce(Column.__and__, [present(F.col(k)) for k in keys], F.lit(True)))
+    return columns
+
+
+def _clean(bronze: DataFrame, table: str, *keys: str) -> DataFrame:
+    """Contract columns of ``table`` under their rules, for rows whose keys are present."""
+    return bronze.select(cleaned_columns(table)).filter(reduce(Column.__and__, [present(F.col(k)) for k in keys], F.lit(True)))
 
 
 def clean_customers(bronze: DataFrame) -> DataFrame:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from emporium.contracts import KEYS, RAW_TABLES
 from emporium.functions.numeric import exact_sum, money
 from emporium.operators import bronze as b
-from emporium.operators import insights, integrity, profiling, quality, reports, serving
+from emporium.operators import insights, integrity, places, profiling, quality, reports, serving, timelines
 from emporium.operators import marts as m
 from emporium.plans.gold import Marts
 from emporium.plans.layers import Layers
+from emporium.session import work_dir
 
 
 def _marts(spark: SparkSession, data_dir: str) -> Marts:
@@ -394,3 +395,55 @@ def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words in review comments with their mean score."""
     return insights.review_words(Layers.from_folder(spark, data_dir).silver("order_reviews"))
+
+
+# Along time -------------------------------------------------------------------------------------
+
+
+def item_changes_as_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each later item change with the order's status as known at that time."""
+    changes = lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet")
+    orders = Layers.from_folder(spark, data_dir).raw("shop_orders")
+    return timelines.item_changes_as_of_order(changes("item_changes"), changes("order_changes"), orders)
+
+
+def seller_orders_in_transit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Other orders of the seller under way when an order comes in."""
+    layers = Layers.from_folder(spark, data_dir)
+    return timelines.seller_orders_in_transit(layers.items_for_orders(), layers.silver("shop_orders"))
+
+
+def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between each person's purchases."""
+    return timelines.purchase_intervals(_marts(spark, data_dir).customer_orders())
+
+
+def rolling_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per category over the last 28 days beside the 28 days before."""
+    return timelines.rolling_category_sales(_marts(spark, data_dir).sales_fact())
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and orders by state, category and month, with all subtotals."""
+    return timelines.sales_cube(_marts(spark, data_dir).sales_fact())
+
+
+def delivery_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of orders still undelivered after n days, per customer state."""
+    layers = Layers.from_folder(spark, data_dir)
+    return timelines.delivery_survival(layers.orders_with_customers(), layers.silver("shop_orders"))
+
+
+# Places -----------------------------------------------------------------------------------------
+
+
+def nearest_seller_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three seller areas nearest to each customer area."""
+    silver = Layers.from_folder(spark, data_dir).silver
+    return places.nearest_seller_areas(silver("customers"), silver("sellers"), silver("geolocation"), work_dir(spark, "nearest-areas"))
+
+
+def city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One name for all spellings of a city."""
+    silver = Layers.from_folder(spark, data_dir).silver
+    return places.city_names(silver("customers"), silver("sellers"), silver("geolocation"))

@@ -12,7 +12,10 @@ from importlib import resources
 
 SILVER_LAYER = "silver_layer.sql"
 # Exact counterparts of approximate queries: the tests allow the stated error.
-EXACT_COUNTERPARTS = {"approx_distinct_customers_by_state": "exact_distinct_customers_by_state"}
+EXACT_COUNTERPARTS = {
+    "approx_distinct_customers_by_state": "exact_distinct_customers_by_state",
+    "active_customers_job": "exact_active_customers",
+}
 
 
 def _read(name: str) -> str:

@@ -13,7 +13,7 @@ from emporium.contracts import RAW_TABLES
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, "order_changes", "item_changes"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

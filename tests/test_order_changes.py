@@ -18,7 +18,6 @@ def rebuilt(tables):
     """The four marts by SQL, with the newest change of each key in place of earlier rows."""
     con = duck_connection(tables)
     for table, changes in (("shop_orders", "order_changes"), ("order_items", "item_changes")):
-        con.execute(f"CREATE VIEW {changes} AS SELECT * FROM read_parquet('{tables}/{changes}.parquet')")
         same = " AND ".join(f"trim(CAST(b.{k} AS VARCHAR), ' ') = trim(CAST(c.{k} AS VARCHAR), ' ')" for k in TABLES[table])
         keys = ", ".join(f"trim(CAST({k} AS VARCHAR), ' ')" for k in TABLES[table])
         columns = ", ".join(f.name for f in CONTRACTS[table].fields)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from emporium import queries
-from emporium.plans import sales_store
+from emporium.plans import order_versions, sales_store
 from emporium.streaming import order_ingest, sales_stream
 from emporium.reference_sql import EXACT_COUNTERPARTS, query_names, reference_query
 from tests.compare import assert_rows_equal, duck_connection
@@ -22,6 +22,7 @@ def tables(request, data_root):
 ELSEWHERE = {
     "incremental_order_ingest": order_ingest.incremental_order_ingest,
     "streaming_daily_sales": sales_stream.streaming_daily_sales,
+    "order_history_job": order_versions.order_history_job,
     "partitioned_sales_store_job": sales_store.partitioned_sales_store_job,
 }
 
