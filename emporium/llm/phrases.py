@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ SHARD_WORDS = 250_000
 TRIE_PHRASES = 1_000_000
 # Size of the table that tells phrases which may be frequent. It never misses one.
 FILTER_BITS = 1 << 26
+# Bits for a position beside the number of its shard, and for a shard's number in its task.
+POSITION_BITS, NUMBER_BITS = 31, 12
 
 # A-Z in lower case, tabs as spaces, and every character that ends a piece as a comma.
 _TABLE = bytes.maketrans(
@@ -38,19 +41,20 @@ _NEXT = np.uint64(0x9E3779B97F4A7C15)
 def shards(docs: DataFrame) -> DataFrame:
     """Texts as word numbers, SHARD_WORDS words of one language per row.
 
-    ``words`` lists the row's distinct words, ``text`` has their numbers as 32-bit integers,
+    ``shard`` numbers the rows. ``words`` lists a row's distinct words, ``text`` has their numbers as 32-bit integers,
     with 0 for the end of a piece, and ``n_words`` counts words.
     """
 
-    def close(lang: str, words: dict[bytes, int], parts: list[np.ndarray]) -> pa.RecordBatch:
+    def close(shard: int, lang: str, words: dict[bytes, int], parts: list[np.ndarray]) -> pa.RecordBatch:
         ids = np.concatenate(parts)
         return pa.RecordBatch.from_pydict(
-            {"lang": [lang], "words": pa.array([list(words)], pa.list_(pa.binary())), "text": [ids.tobytes()], "n_words": [int((ids != 0).sum())]}
+            {"shard": [shard], "lang": [lang], "words": pa.array([list(words)], pa.list_(pa.binary())), "text": [ids.tobytes()], "n_words": [int((ids != 0).sum())]}
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_shards: dict[str, tuple[dict, list]] = {}
         filled: dict[str, int] = defaultdict(int)
+        shard = TaskContext.get().partitionId() << NUMBER_BITS
         for batch in batches:
             for lang, text in zip(batch.column("lang"), batch.column("text")):
                 lang, text = lang.as_py(), text.as_py()
@@ -66,13 +70,13 @@ def shards(docs: DataFrame) -> DataFrame:
                 parts.append(np.fromiter(map(words.__getitem__, [*tokens, BREAK]), dtype=np.int32, count=len(tokens) + 1))
                 filled[lang] += len(tokens)
                 if filled[lang] >= SHARD_WORDS:
-                    yield close(lang, *open_shards.pop(lang))
-                    filled[lang] = 0
-        for lang, (words, parts) in open_shards.items():
-            yield close(lang, words, parts)
+                    yield close(shard, lang, *open_shards.pop(lang))
+                    filled[lang], shard = 0, shard + 1
+        for shard, (lang, (words, parts)) in enumerate(open_shards.items(), shard):
+            yield close(shard, lang, words, parts)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return stored(texts.mapInArrow(run, "lang string, words array<binary>, text binary, n_words long"), "shards")
+    return stored(texts.mapInArrow(run, "shard long, lang string, words array<binary>, text binary, n_words long"), "shards")
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
@@ -106,18 +110,22 @@ def _windows(lang: str, words: list[bytes], text: np.ndarray, filters: list[np.n
 
 
 def _frequent_codes(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
-    """Codes of the windows, one word longer than the filters, that occur often enough."""
+    """Codes of the windows, one word longer than the filters, that occur often enough.
+
+    ``place`` says where one of them stands: its shard and its position there.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words, text in _rows(batches):
-            *_, (_, codes) = _windows(lang, words, text, filters)
-            codes, times = np.unique(codes, return_counts=True)
-            for i in range(0, len(codes), 25_000):
-                some = slice(i, i + 25_000)
-                yield pa.RecordBatch.from_arrays([pa.array(codes[some].view(np.int64)), pa.array(times[some])], ["code", "n"])
+        for batch in batches:
+            for shard, (lang, words, text) in zip(batch.column("shard").to_pylist(), _rows([batch])):
+                *_, (starts, codes) = _windows(lang, words, text, filters)
+                codes, first, times = np.unique(codes, return_index=True, return_counts=True)
+                columns = codes.view(np.int64), times, shard << POSITION_BITS | starts[first]
+                for i in range(0, len(codes), 25_000):
+                    yield pa.RecordBatch.from_arrays([pa.array(c[i : i + 25_000]) for c in columns], ["code", "n", "place"])
 
-    counts = texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    return stored(counts.filter(F.col("n") >= MIN_COUNT).select("code"), "codes")
+    counts = texts.mapInArrow(count, "code long, n long, place long").groupBy("code").agg(F.sum("n").alias("n"), F.min("place").alias("place"))
+    return stored(counts.filter(F.col("n") >= MIN_COUNT).select("code", "place"), "codes")
 
 
 def _filter_of(codes: DataFrame) -> np.ndarray:
@@ -135,30 +143,29 @@ def candidates(texts: DataFrame) -> DataFrame:
     """Phrases that may be frequent, level by level: a phrase only if all its parts are.
 
     Returns ``lang``, ``phrase`` (its words in an array) and ``id``. Holds every phrase of
-    two or three words with MIN_COUNT occurrences, and the single words in these.
+    two or three words with MIN_COUNT occurrences, and the single words in these. Windows are
+    compared by 64-bit codes, and each frequent one is spelled out at one of its places.
     """
-    filters, codes = [], []
-    for _ in range(LONGEST):
-        codes.append(_frequent_codes(texts, filters))
-        filters.append(_filter_of(codes[-1]))
-    shared = texts.sparkSession.sparkContext.broadcast(filters)
+    filters, found = [], None
+    for length in range(1, LONGEST + 1):
+        codes = _frequent_codes(texts, filters)
+        filters.append(_filter_of(codes))
+        if length > 1:
+            position = F.col("place").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
+            places = codes.select(F.shiftright("place", POSITION_BITS).alias("shard"), position.alias("start"), F.lit(length).alias("length"))
+            found = places if found is None else found.unionByName(places)
+    wanted = found.groupBy("shard").agg(F.collect_list("start").alias("starts"), F.collect_list("length").alias("lengths"))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words, text in _rows(batches):
-            for length, (starts, found) in enumerate(_windows(lang, words, text, shared.value), 1):
-                if length == 1:
-                    continue
-                found, first = np.unique(found, return_index=True)
-                for i in range(0, len(found), 25_000):
-                    windows = text[starts[first[i : i + 25_000]][:, None] + np.arange(length)].tolist()
-                    phrases = [[words[w].decode() for w in window] for window in windows]
-                    yield pa.RecordBatch.from_pydict(
-                        {"lang": [lang] * len(phrases), "phrase": phrases, "code": found[i : i + 25_000].view(np.int64)}
-                    )
-
-    spelled = texts.mapInArrow(spell, "lang string, phrase array<string>, code long")
-    exact = codes[1].unionByName(codes[2]).distinct()
-    several = stored(spelled.join(exact, "code", "left_semi").select("lang", "phrase").distinct(), "phrases")
+        for batch in batches:
+            for i, (lang, words, text) in enumerate(_rows([batch])):
+                starts, lengths = batch.column("starts")[i].as_py(), batch.column("lengths")[i].as_py()
+                for k in range(0, len(starts), 25_000):
+                    spans = zip(starts[k : k + 25_000], lengths[k : k + 25_000])
+                    phrases = [[words[w].decode() for w in text[start : start + length].tolist()] for start, length in spans]
+                    yield pa.RecordBatch.from_pydict({"lang": [lang] * len(phrases), "phrase": phrases})
+
+    several = stored(texts.join(wanted, "shard").mapInArrow(spell, "lang string, phrase array<string>"), "phrases")
     single = several.select("lang", F.explode("phrase").alias("word")).distinct().select("lang", F.array("word").alias("phrase"))
     return stored(several.unionByName(single).withColumn("id", F.monotonically_increasing_id()), "candidates")
 
