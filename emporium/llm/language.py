@@ -28,6 +28,12 @@ NOT_LETTERS = (string.digits + string.punctuation).encode()
 _STEPS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], dtype=np.uint32)
 
 
+def language_code(lang: Column) -> Column:
+    """Primary language of a declared tag, such as "en" for " EN-us "; null for what is no language tag."""
+    code = F.regexp_extract(F.lower(F.trim(lang)), r"^([a-z]{2,3})(?:[-_].*)?$", 1)
+    return F.when(code != "", code)
+
+
 def _grams(text: str | None) -> np.ndarray:
     """Bucket of every run of four bytes of the lower-cased text without digits and ASCII signs."""
     letters = (text or "").lower().encode("utf-8", "surrogatepass").translate(None, NOT_LETTERS)
@@ -49,7 +55,7 @@ def gram_counts(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFram
     Documents are chosen by a hash of their id. A language with fewer documents gives all
     of them, so a rare one is known however large the corpus is.
     """
-    labelled = docs.filter("lang is not null and trim(lang) <> '' and text is not null")
+    labelled = docs.select("doc_id", "text", language_code(F.col("lang")).alias("lang")).filter("lang is not null and text is not null")
     limits = labelled.groupBy("lang").agg((F.lit(float(1 << 40)) * training_docs / F.count("*")).alias("limit"))
     # One row a language, as in the model itself.
     chosen = labelled.join(F.broadcast(limits), "lang").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("limit"))
@@ -136,10 +142,12 @@ def evidence(guesses: DataFrame, languages: list[str]) -> DataFrame:
 
 
 def identify(docs: DataFrame, model: TextModel | None = None) -> DataFrame:
-    """The documents with ``language``, ``confidence`` and ``accepted``.
+    """(doc_id, language, confidence, accepted) of each document.
 
     Takes ``doc_id``, ``text``, ``lang`` (the language declared in the page's markup, or
-    null) and ``source`` (host name, or null). All columns come back as they were.
+    null) and ``source`` (host name, or null); other columns are ignored. Declarations count
+    by their primary language, and those that name none as missing. Repeated rows each
+    give a row.
 
     A document's posterior combines the likelihood of its text with how usual each
     language is on its host, smoothed by its address suffix and by the whole corpus, and
@@ -147,9 +155,19 @@ def identify(docs: DataFrame, model: TextModel | None = None) -> DataFrame:
     than chance. Such documents, those without text, and those whose best language is no
     more likely than not are not accepted.
     """
+    return _judged(docs, model).select("doc_id", *[F.col(f"__{c}").alias(c) for c in ("language", "confidence", "accepted")])
+
+
+def keep_identified(docs: DataFrame, model: TextModel | None = None) -> DataFrame:
+    """The documents whose language is accepted, with every column as it came."""
+    return _judged(docs, model).filter("__accepted").select([F.col(f"`{c}`") for c in docs.columns])
+
+
+def _judged(docs: DataFrame, model: TextModel | None) -> DataFrame:
+    """The documents with the columns of ``identify``, under names that clash with none of theirs."""
     model = model or TextModel(gram_counts(docs))
     languages = model.languages
-    host, declared = F.coalesce("source", F.lit("")), F.lower(F.trim(F.coalesce("lang", F.lit(""))))
+    host, declared = F.coalesce("source", F.lit("")), F.coalesce(language_code(F.col("lang")), F.lit(""))
     best = lambda scores: F.get(F.array(*[F.lit(g) for g in languages]), (F.array_position(scores, F.array_max(scores)) - 1).cast("int"))
     scored = docs.withColumns({"__host": host, "__declared": declared, "__scores": model.scores(F.col("text"))})
     guesses = scored.select(
@@ -164,8 +182,7 @@ def identify(docs: DataFrame, model: TextModel | None = None) -> DataFrame:
     return (
         scored.join(weights, ["__host", "__declared"])
         .withColumn("__posterior", posterior)
-        .withColumn("language", F.when(has_text, best(F.col("__posterior"))).otherwise(UNKNOWN))
-        .withColumn("confidence", 1 / mass)
-        .withColumn("accepted", (F.col("language") != UNKNOWN) & (F.col("confidence") > MIN_CONFIDENCE))
-        .select(*[F.col(f"`{c}`") for c in docs.columns], "language", "confidence", "accepted")
+        .withColumn("__language", F.when(has_text, best(F.col("__posterior"))).otherwise(UNKNOWN))
+        .withColumn("__confidence", 1 / mass)
+        .withColumn("__accepted", (F.col("__language") != UNKNOWN) & (F.col("__confidence") > MIN_CONFIDENCE))
     )

@@ -64,7 +64,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, epochs: float = 1.0,
     """Documents repeated so that sources appear in proportion to their weights, shuffled.
 
     Takes ``doc_id``, ``source`` and any other columns, and returns them with ``copy``
-    (from 1). ``weights`` has (source, weight), one row a source; without it
+    (from 1), unless they have a column of that name, which then stays. ``weights`` has (source, weight), one row a source; without it
     ``balanced_weights`` is used. A null source is a source of its own.
 
     A document's hash places it in the Poisson distribution with its source's mean
@@ -81,8 +81,9 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, epochs: float = 1.0,
         .withColumn("__place", place)
         .withColumn("__copies", copies)
         .filter("__copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
         .drop("__source", "__cumulative", "__place", "__copies")
-        .withColumn("__order", F.xxhash64(F.lit(seed + 1), "doc_id", "copy"))
+        .withColumn("__order", F.xxhash64(F.lit(seed + 1), "doc_id", "__copy"))
     )
-    return repeated.repartition("__order").sortWithinPartitions("__order").drop("__order")
+    shuffled = repeated.repartition("__order").sortWithinPartitions("__order").drop("__order")
+    return shuffled.drop("__copy") if "copy" in docs.columns else shuffled.withColumnRenamed("__copy", "copy")

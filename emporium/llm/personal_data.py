@@ -23,6 +23,9 @@ _SMALL_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 MIN_DOCUMENTS = 2
 GENERALISE_SHARE = 0.5
 REMOVE_SHARE = 0.9
+# Bits that a term must tell about a value: how much more often its documents have the value than any
+# document does. What stands beside a value that everyone shares tells nothing.
+MIN_INFORMATION = 1.0
 # Texts are searched in pieces of at least this many characters that end with a word.
 PIECE_CHARS = 200
 # Size of the filter that spares most words the join with the telling terms.
@@ -134,7 +137,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
 
     Terms come from the whole corpus. For each protected value, the words of its documents
     are counted over documents, and compared with how many documents have the word at all.
-    A word that mostly appears in documents with one value tells a reader who is meant even
+    A word that mostly appears in documents with one value, which few others have, tells a reader who is meant even
     when the value itself is masked, so all its places in all texts become spans. Words
     that touch a value's own span are left out.
     """
@@ -189,7 +192,7 @@ def _telling_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """
     holding = found.select("doc_id", F.explode("values").alias("value"))
     in_docs = F.struct(
-        F.bit_xor(F.xxhash64("doc_id")).alias("a"), F.bit_xor(F.xxhash64(F.lit("set"), "doc_id")).alias("b")
+        F.bit_xor(F.xxhash64("doc_id")).alias("a"), F.bit_xor(F.xxhash64(F.lit("set"), "doc_id")).alias("b"), F.count("*").alias("n")
     )
     shared = stored(
         holding.groupBy("value").agg(F.count("*").alias("n"), in_docs.alias("subject")).filter(F.col("n") >= MIN_DOCUMENTS),
@@ -205,7 +208,9 @@ def _telling_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("together"))
         .filter(F.col("together") >= MIN_DOCUMENTS)
     )
-    likely = stored(together.groupBy("term").agg(F.max("together").alias("together")), "likely-terms")
+    # The largest share; among equals, the rarest value.
+    strongest = F.max(F.struct("together", (-F.col("subject.n")).alias("rarity")))
+    likely = stored(together.groupBy("term").agg(strongest.alias("best")).select("term", "best.*"), "likely-terms")
     words = F.split(F.coalesce("text", F.lit("")), WHITE_SPACE)
     # Counted before the join, so that each task sends a word once, not once a document.
     holders = (
@@ -213,10 +218,12 @@ def _telling_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
         .groupBy("term")
         .agg(F.count("*").alias("holders"))
     )
+    share = F.col("together") / F.col("holders")
+    information = F.log2(share * F.lit(float(docs.count())) / -F.col("rarity"))
     return (
         likely.join(holders, "term")
-        .select("term", (F.col("together") / F.col("holders")).alias("share"))
-        .filter(F.col("share") >= GENERALISE_SHARE)
+        .filter((share >= GENERALISE_SHARE) & (information >= MIN_INFORMATION))
+        .select("term", share.alias("share"))
     )
 
 

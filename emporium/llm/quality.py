@@ -9,6 +9,8 @@ from emporium.llm.store import stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
+# Words from which on a language is its own reference.
+MIN_REFERENCE_WORDS = 1000
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # A common word makes up at least this share of its language's words.
@@ -127,6 +129,20 @@ def _each_word(docs: DataFrame) -> DataFrame:
     )
 
 
+def _reference(totals: DataFrame) -> DataFrame:
+    """Usual shares of character classes per language; small languages take those of all documents."""
+    names = [f"all_{c}" for c in CLASSES]
+    every = sum((F.col(c) for c in names), F.lit(0.0))
+    shares = lambda prefix: [F.try_divide(F.col(f"all_{c}"), every).alias(f"{prefix}_{c}") for c in CLASSES]
+    together = totals.agg(*[F.sum(c).alias(c) for c in names])
+    together = together.select(shares("any"))
+    own = totals.select("lang", "all_words", *shares("all"))
+    large = F.col("all_words") >= MIN_REFERENCE_WORDS
+    return own.crossJoin(F.broadcast(together)).select(
+        "lang", "all_words", *[F.when(large, F.col(f"all_{c}")).otherwise(F.col(f"any_{c}")).alias(f"all_{c}") for c in CLASSES]
+    )
+
+
 def assess(docs: DataFrame) -> DataFrame:
     """Quality counts and verdict for each document.
 
@@ -140,21 +156,19 @@ def assess(docs: DataFrame) -> DataFrame:
     other characters, and of the shares of common words. They are judged only from 50
     words on, where the shares say something. The limit for common words depends on how much
     of the language they make up, so that text without any is never kept. Documents without a language are compared
-    with each other. Null text has no words and fails.
+    with each other. A language with under MIN_REFERENCE_WORDS words says little about what is
+    usual in it, so its characters are compared with those of all documents, and its words
+    with nothing. Null text has no words and fails.
     """
     counted = stored(measures(docs).drop("words"), "measures")
     totals = counted.groupBy("lang").agg(F.sum("n_words").alias("all_words"), *[F.sum(c).alias(f"all_{c}") for c in CLASSES])
-    all_chars = sum((F.col(f"all_{c}") for c in CLASSES), F.lit(0.0))
     chars = sum((F.col(c) for c in CLASSES), F.lit(0.0))
-    usual = stored(
-        totals.select("lang", "all_words", *[F.try_divide(F.col(f"all_{c}"), all_chars).alias(f"all_{c}") for c in CLASSES]),
-        "usual-classes",
-    )
+    usual = stored(_reference(totals), "usual-classes")
     common = stored(
         _each_word(docs)
         .groupBy("lang", "word")
         .count()
-        .join(usual.select("lang", "all_words"), "lang")
+        .join(usual.filter(F.col("all_words") >= MIN_REFERENCE_WORDS).select("lang", "all_words"), "lang")
         .select("lang", "word", (F.col("count") / F.col("all_words")).alias("usual"))
         .filter(F.col("usual") >= COMMON_SHARE),
         "common-words",

@@ -49,7 +49,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document goes because 400 bytes of it also occur elsewhere."""
     cut = repeats.remove_repeats(documents(spark, folder))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_removed") > 0).alias("has_repeats"),
+        F.call_function("make_valid_utf8", F.call_function("string", F.col("kept"))).alias("kept_text"),
+    )
 
 
 def document_language(spark: SparkSession, folder: str) -> DataFrame:

@@ -157,7 +157,7 @@ def test_language(spark, docs, none):
     rows = [(i, (en, fr)[i % 2] * 3, ("en", "fr")[i % 2], "x.example.com", None) for i in range(60)]
     rows += [(100, en, "fr", None, None), (101, None, "en", None, None), (102, "123 !!", None, None, None)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, language string")
-    found = language.identify(labelled.drop("language"))
+    found = language.identify(labelled)
     got = by_id(found, "language", "accepted")
     assert got[0] == ("en", True) and got[1] == ("fr", True) and got[100] == ("en", True)
     assert got[101] == got[102] == ("und", False)
@@ -166,13 +166,48 @@ def test_language(spark, docs, none):
 
 
 def test_every_declared_language_is_known(spark):
-    rare = [f"x{i}" for i in range(210)]
+    rare = [f"q{a}{b}" for a in "abcdefghijklmno" for b in "abcdefghijklmn"]
     rows = [(i, "the cat and the dog", "en") for i in range(5000)] + [(5000 + i, f"{c} words", c) for i, c in enumerate(rare)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language.TextModel(language.gram_counts(labelled, training_docs=20))
     assert model.languages == [*sorted(["en", *rare]), "und"]
 
 
+def test_spellings_of_a_language_count_as_one(spark):
+    tags = ["en", "EN", "en-US", " en ", "english text", "--"]
+    rows = [(i, "the cat and the dog were in the house", tags[i % 6], "no", "x") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, accepted string, language string")
+    docs = docs.withColumn("source", F.lit(None).cast("string"))
+    assert {v for v in by_id(language.identify(docs), "language").values()} == {("en",)}
+    kept = language.keep_identified(docs)
+    assert kept.columns == docs.columns and kept.exceptAll(docs).count() == 0 and kept.count() == 60
+
+
+def test_text_is_not_its_own_reference(spark):
+    # Made-up junk as the only text of its language, beside a clean text of another rare one.
+    r = random.Random(4)
+    word = lambda letters: "".join(r.choices(letters, k=r.randint(3, 8)))
+    text = lambda letters, n=120: " ".join(word(letters) for _ in range(n))
+    rows = [(i, text("abcdefghij"), "en") for i in range(50)] + [(100, text("0123456789#$%"), "xx"), (101, text("klmnopqrst"), "yy")]
+    kept = by_id(quality.assess(spark.createDataFrame(rows, "doc_id long, text string, lang string")), "kept")
+    assert kept[100] == (False,) and kept[101] == (True,)
+
+
+def test_words_beside_a_shared_address_stay(spark):
+    # The address is made up for the test.
+    colours = ["red", "blue", "green", "black", "white", "brown"]
+    texts = [f"{c} shoes are sold here, write to shop@mail.example.com for more" for c in colours]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in personal_data.sanitise(docs).collect()}
+    assert got == {i: t.replace("shop@mail.example.com", "[EMAIL]") for i, t in enumerate(texts)}
+
+
+def test_mixing_keeps_a_column_named_copy(spark):
+    docs = spark.createDataFrame([(i, "a", "mine") for i in range(50)], "doc_id long, source string, copy string")
+    mixed = mixing.mix(docs)
+    assert mixed.columns == docs.columns and {r["copy"] for r in mixed.collect()} == {"mine"}
+
+
 def test_mixing_follows_weights(spark, none):
     rows = [(i, "a" if i % 10 else "b", "t") for i in range(20_000)] + [(-1, None, "t")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
@@ -204,4 +239,5 @@ def test_pipeline(spark, docs, none):
             out = stage(spark, table, "")
             assert out.columns == docs.columns
             table = out
-        assert p.STAGES[-1][1](spark, table, "").count() >= 0
+        left = {r["doc_id"] for r in table.collect()}
+        assert {r["doc_id"] for r in p.STAGES[-1][1](spark, table, "").collect()} == left
