@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.llm.exact_dedup import drop_copies
-from emporium.llm.language import identify
+from emporium.llm.language import keep_identified
 from emporium.llm.mixing import mix
 from emporium.llm.near_dedup import drop_near_duplicates
 from emporium.llm.queries import default_vocabulary, documents
@@ -19,7 +19,7 @@ from emporium.llm.tokenise import encode
 
 def accepted_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is known."""
-    return identify(docs).filter("accepted").select(docs.columns)
+    return keep_identified(docs)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
