@@ -124,7 +124,10 @@ def _frequent_codes(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
                 for i in range(0, len(codes), 25_000):
                     yield pa.RecordBatch.from_arrays([pa.array(c[i : i + 25_000]) for c in columns], ["code", "n", "place"])
 
-    counts = texts.mapInArrow(count, "code long, n long, place long").groupBy("code").agg(F.sum("n").alias("n"), F.min("place").alias("place"))
+    # Most windows are rare, so adding up before the shuffle would only fill memory. A frequent one
+    # comes once per shard.
+    found = texts.mapInArrow(count, "code long, n long, place long").repartition("code")
+    counts = found.groupBy("code").agg(F.sum("n").alias("n"), F.min("place").alias("place"))
     return stored(counts.filter(F.col("n") >= MIN_COUNT).select("code", "place"), "codes")
 
 
