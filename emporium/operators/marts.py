@@ -81,6 +81,23 @@ def top_selling_products(fact: DataFrame) -> DataFrame:
     )
 
 
+def top_selling_products_from_items(items: DataFrame, orders_customers: DataFrame, products: DataFrame) -> DataFrame:
+    """``top_selling_products`` without the sales fact: items are summed per product before products are joined.
+
+    A product that makes up much of all sales so reaches the join as one row. A product id
+    that occurs twice still counts its items twice.
+    """
+    sums = (
+        items.join(orders_customers.select("order_id"), "order_id")
+        .groupBy("product_id")
+        .agg(exact_sum(money("price") + money("freight_value")).alias("revenue"), F.count(F.lit(1)).alias("units"))
+    )
+    named = sums.join(products.select("product_id", "product_category_name_english"), "product_id")
+    return named.groupBy("product_id", "product_category_name_english").agg(
+        F.sum("revenue").cast("double").alias("total_revenue"), F.sum("units").alias("total_units_sold")
+    )
+
+
 def average_order_value(fact: DataFrame) -> DataFrame:
     """Mean per-order revenue over orders with sales; one row, null without sales."""
     per_order = fact.groupBy("order_id").agg(exact_sum("revenue").alias("order_revenue"))

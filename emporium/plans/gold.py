@@ -26,6 +26,7 @@ class Marts:
         self.vip = vip_threshold
         self.high = high_value_threshold
         self._cache: dict[str, DataFrame] = {}
+        self._stored_fact = False
         self._builders: dict[str, Callable[[], DataFrame]] = {
             "daily_sales": lambda: m.daily_sales(self.sales_fact()),
             "weekly_sales": lambda: m.weekly_sales(self.sales_fact()),
@@ -35,7 +36,7 @@ class Marts:
             "revenue_by_city": lambda: m.revenue_by_city(self.sales_fact()),
             "revenue_by_seller": lambda: m.revenue_by_seller(self.sales_fact()),
             "revenue_by_category": lambda: m.revenue_by_category(self.sales_fact()),
-            "top_selling_products": lambda: m.top_selling_products(self.sales_fact()),
+            "top_selling_products": self._top_selling_products,
             "average_order_value": lambda: m.average_order_value(self.sales_fact()),
             "customer_lifetime_value": lambda: m.customer_lifetime_value(self.customer_orders(), self.vip, self.high),
             "top_customer_cities": lambda: m.top_customer_cities(self.layers.silver("customers")),
@@ -75,6 +76,7 @@ class Marts:
         """Build the marts from already stored copies of the shared inputs."""
         if sales_fact is not None:
             self._cache["__fact"] = sales_fact
+            self._stored_fact = True
         if customer_orders is not None:
             self._cache["__customer_orders"] = customer_orders
 
@@ -91,6 +93,14 @@ class Marts:
             ),
         )
 
+    def _top_selling_products(self) -> DataFrame:
+        """From the sales fact where it is stored already, else straight from the items."""
+        if self._stored_fact:
+            return m.top_selling_products(self.sales_fact())
+        return m.top_selling_products_from_items(
+            self.layers.items_for_fact(), self.layers.orders_with_customers(), self.layers.silver("products")
+        )
+
     def customer_orders(self) -> DataFrame:
         return self._shared(
             "__customer_orders",
