@@ -56,7 +56,6 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
         (F.col("n_removed") > 0).alias("has_repeats"),
-        F.call_function("make_valid_utf8", F.call_function("string", F.col("kept"))).alias("kept_text"),
     )
 
 
