@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from emporium.contracts import CONTRACTS
+from emporium.contracts import CONTRACTS, IMPUTED_COLUMNS
 from emporium.functions.text import flatten_line_breaks, present, trim_spaces
 from emporium.functions.time import duration_days
 
@@ -47,6 +47,20 @@ DEFAULTS: dict[str, float] = {
     "product_width_cm": 0,
 }
 
+# Keys without which a row is dropped.
+REQUIRED_KEYS: dict[str, tuple[str, ...]] = {
+    "customers": ("customer_id",),
+    "sellers": ("seller_id",),
+    "shop_orders": ("order_id",),
+    "order_items": ("order_id", "product_id", "seller_id"),
+    "order_payments": ("order_id",),
+    "order_reviews": ("review_id",),
+    "products": ("product_id",),
+}
+
+ACCEPTED = "__accepted"
+IMPUTED = "__imputed"
+
 
 def contract_columns(df: DataFrame, table: str) -> DataFrame:
     """Keep the contract columns of ``table`` in contract order."""
@@ -66,46 +80,76 @@ def cleaned_columns(table: str) -> list[Column]:
     return columns
 
 
-def _clean(bronze: DataFrame, table: str, *keys: str) -> DataFrame:
-    """Contract columns of ``table`` under their rules, for rows whose keys are present."""
-    return bronze.select(cleaned_columns(table)).filter(reduce(Column.__and__, [present(F.col(k)) for k in keys], F.lit(True)))
+def row_rule(table: str) -> Column:
+    """Whether a row of ``table`` is kept, judged by its columns after their rules. Never null."""
+    rules = [present(F.col(k)) for k in REQUIRED_KEYS.get(table, ())]
+    if table == "geolocation":
+        rules.append(F.col("geolocation_zip_code_prefix").isNotNull())
+        rules += [F.col(c).isNotNull() & ~F.isnan(c) for c in ("geolocation_lat", "geolocation_lng")]
+    elif table == "order_payments":
+        rules.append(F.col("payment_value") >= 0)
+    elif table == "order_reviews":
+        rules.append(F.col("review_score").isNotNull())
+    return reduce(Column.__and__, rules, F.lit(True))
+
+
+def tag_rows(bronze: DataFrame, table: str) -> DataFrame:
+    """Every bronze row of ``table`` under its column rules, none dropped, with two flags.
+
+    ``__accepted`` says whether the row rule keeps it, and ``__imputed`` whether a missing
+    value was filled in. The category lookup passes unchanged.
+    """
+    unchanged = table == "category_translation"
+    values = [F.col(f.name) for f in CONTRACTS[table].fields] if unchanged else cleaned_columns(table)
+    imputed = reduce(Column.__or__, [F.col(c).isNull() for c in IMPUTED_COLUMNS.get(table, ())], F.lit(False))
+    rows = bronze.select(*values, imputed.alias(IMPUTED)).withColumn(ACCEPTED, row_rule(table))
+    return with_duration(rows) if table == "shop_orders" else rows
+
+
+def _clean(bronze: DataFrame, table: str) -> DataFrame:
+    """Contract columns of ``table`` under their rules, for the rows that its row rule keeps."""
+    return bronze.select(cleaned_columns(table)).filter(row_rule(table))
 
 
 def clean_customers(bronze: DataFrame) -> DataFrame:
     """Cleaned customers; rows without a customer key are dropped."""
-    return _clean(bronze, "customers", "customer_id")
+    return _clean(bronze, "customers")
 
 
 def clean_sellers(bronze: DataFrame) -> DataFrame:
     """Cleaned sellers; rows without a seller key are dropped."""
-    return _clean(bronze, "sellers", "seller_id")
+    return _clean(bronze, "sellers")
 
 
 def clean_geolocation(bronze: DataFrame) -> DataFrame:
     """Cleaned places; rows without zip prefix or coordinates are dropped."""
-    needed = ["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"]
-    return _clean(bronze, "geolocation").dropna(subset=needed)
+    return _clean(bronze, "geolocation")
+
+
+def with_duration(orders: DataFrame) -> DataFrame:
+    """Orders with ``delivery_duration_days``, from purchase to delivery."""
+    days = duration_days(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))
+    return orders.withColumn("delivery_duration_days", days)
 
 
 def clean_orders(bronze: DataFrame) -> DataFrame:
     """Cleaned orders with ``delivery_duration_days``; rows without an order key are dropped."""
-    days = duration_days(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))
-    return _clean(bronze, "shop_orders", "order_id").withColumn("delivery_duration_days", days)
+    return with_duration(_clean(bronze, "shop_orders"))
 
 
 def clean_order_items(bronze: DataFrame) -> DataFrame:
     """Cleaned items; rows lacking order, product or seller are dropped."""
-    return _clean(bronze, "order_items", "order_id", "product_id", "seller_id")
+    return _clean(bronze, "order_items")
 
 
 def clean_payments(bronze: DataFrame) -> DataFrame:
     """Cleaned payments; rows without an order or with a negative value are dropped."""
-    return _clean(bronze, "order_payments", "order_id").filter(F.col("payment_value") >= 0)
+    return _clean(bronze, "order_payments")
 
 
 def clean_reviews(bronze: DataFrame) -> DataFrame:
     """Cleaned reviews; rows lacking review id or score are dropped."""
-    return _clean(bronze, "order_reviews", "review_id").filter(F.col("review_score").isNotNull())
+    return _clean(bronze, "order_reviews")
 
 
 def translate_category(products: DataFrame, translation: DataFrame | None) -> DataFrame:
@@ -129,7 +173,7 @@ def translate_category(products: DataFrame, translation: DataFrame | None) -> Da
 
 def clean_products(bronze: DataFrame, translation: DataFrame | None = None) -> DataFrame:
     """Cleaned products with their English category; rows without a product key are dropped."""
-    return translate_category(_clean(bronze, "products", "product_id"), translation)
+    return translate_category(_clean(bronze, "products"), translation)
 
 
 CLEANERS = {

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.numeric import exact_sum, int_mean_2dp, mean_2dp, mean_2dp_of, money, percent_2dp, sum_2dp
-from emporium.functions.time import duration_days, utc_day, utc_month, utc_week, utc_year
+from emporium.functions.time import duration_days, utc_day
 
 # Lifetime value above these amounts makes a customer VIP or High Value.
 VIP_THRESHOLD = 500
@@ -21,81 +21,51 @@ HIGH_VALUE_THRESHOLD = 150
 SEGMENTS = ("VIP", "High Value", "Standard")
 
 
-def _sales_measures() -> list[Column]:
-    """Revenue (exact, 2 decimals) and fact rows, which count item units, not orders."""
-    return [sum_2dp("revenue").alias("total_revenue"), F.count(F.lit(1)).alias("total_orders")]
-
-
 # Sales ---------------------------------------------------------------------
 
 
-def sales_by_period(fact: DataFrame, key: str, period: Column) -> DataFrame:
-    return fact.groupBy(period.alias(key)).agg(*_sales_measures())
-
+def sales_totals(fact: DataFrame, *keys: Column | str) -> DataFrame:
+    """Exact ``revenue`` and number of ``items`` per key, from which coarser marts are added up."""
+    return fact.groupBy(*keys).agg(exact_sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("items"))
 
-def daily_sales(fact: DataFrame) -> DataFrame:
-    """Revenue and item count per UTC purchase day; days without sales are absent."""
-    return sales_by_period(fact, "sale_date", utc_day(F.col("order_purchase_timestamp")))
 
+def product_totals(items: DataFrame, orders_customers: DataFrame, products: DataFrame) -> DataFrame:
+    """``sales_totals`` per product and category, with items summed before products are joined.
 
-def weekly_sales(fact: DataFrame) -> DataFrame:
-    """Revenue and item count per purchase week, keyed by its Monday."""
-    return sales_by_period(fact, "sale_week", utc_week(F.col("order_purchase_timestamp")))
-
-
-def monthly_sales(fact: DataFrame) -> DataFrame:
-    """Revenue and item count per purchase month, keyed by its first day."""
-    return sales_by_period(fact, "sale_month", utc_month(F.col("order_purchase_timestamp")))
-
+    A product that makes up much of all sales so reaches the join as one row. A product id
+    that occurs twice still counts its items twice.
+    """
+    sums = (
+        items.join(orders_customers.select("order_id"), "order_id")
+        .groupBy("product_id")
+        .agg(exact_sum(money("price") + money("freight_value")).alias("revenue"), F.count(F.lit(1)).alias("items"))
+    )
+    named = sums.join(products.select("product_id", "product_category_name_english"), "product_id")
+    return add_up(named, "product_id", "product_category_name_english")
 
-def yearly_sales(fact: DataFrame) -> DataFrame:
-    """Revenue and item count per purchase year, keyed by January 1."""
-    return sales_by_period(fact, "sale_year", utc_year(F.col("order_purchase_timestamp")))
 
+def add_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
+    """Totals of finer keys added up to coarser ones."""
+    return totals.groupBy(*keys).agg(F.sum("revenue").alias("revenue"), F.sum("items").alias("items"))
 
-def revenue_by(fact: DataFrame, *keys: str) -> DataFrame:
-    """Revenue and item count per value of ``keys``."""
-    return fact.groupBy(*keys).agg(*_sales_measures())
 
+def sales_mart(totals: DataFrame, count: str = "total_orders") -> DataFrame:
+    """Totals as a mart: revenue as a double, and the item count under the mart's name for it.
 
-def revenue_by_state(fact: DataFrame) -> DataFrame:
-    return revenue_by(fact, "customer_state")
+    "Orders" in the sales marts are item units, not orders.
+    """
+    keys = [c for c in totals.columns if c not in ("revenue", "items")]
+    return totals.select(*keys, F.col("revenue").cast("double").alias("total_revenue"), F.col("items").alias(count))
 
 
-def revenue_by_city(fact: DataFrame) -> DataFrame:
-    return revenue_by(fact, "customer_city", "customer_state")
+def daily_sales(fact: DataFrame) -> DataFrame:
+    """Revenue and item count per UTC purchase day; days without sales are absent."""
+    return sales_mart(sales_totals(fact, utc_day(F.col("order_purchase_timestamp")).alias("sale_date")))
 
 
 def revenue_by_seller(fact: DataFrame) -> DataFrame:
-    return revenue_by(fact, "seller_id")
-
-
-def revenue_by_category(fact: DataFrame) -> DataFrame:
-    return revenue_by(fact, "product_category_name_english")
-
-
-def top_selling_products(fact: DataFrame) -> DataFrame:
-    """Revenue and units per product with sales (every product, no limit)."""
-    return fact.groupBy("product_id", "product_category_name_english").agg(
-        sum_2dp("revenue").alias("total_revenue"), F.count(F.lit(1)).alias("total_units_sold")
-    )
-
-
-def top_selling_products_from_items(items: DataFrame, orders_customers: DataFrame, products: DataFrame) -> DataFrame:
-    """``top_selling_products`` without the sales fact: items are summed per product before products are joined.
-
-    A product that makes up much of all sales so reaches the join as one row. A product id
-    that occurs twice still counts its items twice.
-    """
-    sums = (
-        items.join(orders_customers.select("order_id"), "order_id")
-        .groupBy("product_id")
-        .agg(exact_sum(money("price") + money("freight_value")).alias("revenue"), F.count(F.lit(1)).alias("units"))
-    )
-    named = sums.join(products.select("product_id", "product_category_name_english"), "product_id")
-    return named.groupBy("product_id", "product_category_name_english").agg(
-        F.sum("revenue").cast("double").alias("total_revenue"), F.sum("units").alias("total_units_sold")
-    )
+    """Revenue and item count per seller."""
+    return sales_mart(sales_totals(fact, "seller_id"))
 
 
 def average_order_value(fact: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from emporium.functions.time import utc_day
 from emporium.operators import facts
 from emporium.operators import marts as m
 from emporium.plans.layers import Layers
@@ -28,15 +30,17 @@ class Marts:
         self._cache: dict[str, DataFrame] = {}
         self._stored_fact = False
         self._builders: dict[str, Callable[[], DataFrame]] = {
-            "daily_sales": lambda: m.daily_sales(self.sales_fact()),
-            "weekly_sales": lambda: m.weekly_sales(self.sales_fact()),
-            "monthly_sales": lambda: m.monthly_sales(self.sales_fact()),
-            "yearly_sales": lambda: m.yearly_sales(self.sales_fact()),
-            "revenue_by_state": lambda: m.revenue_by_state(self.sales_fact()),
-            "revenue_by_city": lambda: m.revenue_by_city(self.sales_fact()),
+            "daily_sales": lambda: m.sales_mart(self.sales_by_day()),
+            "weekly_sales": lambda: self._sales_by_period("sale_week", F.trunc("sale_date", "week")),
+            "monthly_sales": lambda: self._sales_by_period("sale_month", F.trunc("sale_date", "month")),
+            "yearly_sales": lambda: self._sales_by_period("sale_year", F.trunc("sale_date", "year")),
+            "revenue_by_state": lambda: m.sales_mart(m.add_up(self.sales_by_city(), "customer_state")),
+            "revenue_by_city": lambda: m.sales_mart(self.sales_by_city()),
             "revenue_by_seller": lambda: m.revenue_by_seller(self.sales_fact()),
-            "revenue_by_category": lambda: m.revenue_by_category(self.sales_fact()),
-            "top_selling_products": self._top_selling_products,
+            "revenue_by_category": lambda: m.sales_mart(
+                m.add_up(self.sales_by_product(), "product_category_name_english")
+            ),
+            "top_selling_products": lambda: m.sales_mart(self.sales_by_product(), "total_units_sold"),
             "average_order_value": lambda: m.average_order_value(self.sales_fact()),
             "customer_lifetime_value": lambda: m.customer_lifetime_value(self.customer_orders(), self.vip, self.high),
             "top_customer_cities": lambda: m.top_customer_cities(self.layers.silver("customers")),
@@ -72,13 +76,14 @@ class Marts:
 
     # Shared inputs -------------------------------------------------------------
 
-    def use_stored_inputs(self, sales_fact: DataFrame | None = None, customer_orders: DataFrame | None = None) -> None:
-        """Build the marts from already stored copies of the shared inputs."""
-        if sales_fact is not None:
-            self._cache["__fact"] = sales_fact
-            self._stored_fact = True
-        if customer_orders is not None:
-            self._cache["__customer_orders"] = customer_orders
+    # What several marts are made from; the gold job stores each once.
+    first_inputs = ("sales_fact", "customer_orders", "product_sales")
+    totals = ("sales_by_day", "sales_by_city", "sales_by_product")
+
+    def use_stored_inputs(self, **inputs: DataFrame) -> None:
+        """Build the marts from already stored copies of the shared inputs named."""
+        self._cache.update({f"__{name}": df for name, df in inputs.items()})
+        self._stored_fact = self._stored_fact or "sales_fact" in inputs
 
     def _shared(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
         if key not in self._cache:
@@ -87,19 +92,33 @@ class Marts:
 
     def sales_fact(self) -> DataFrame:
         return self._shared(
-            "__fact",
+            "__sales_fact",
             lambda: facts.sales_fact(
                 self.layers.items_for_fact(), self.layers.orders_with_customers(), self.layers.silver("products")
             ),
         )
 
-    def _top_selling_products(self) -> DataFrame:
+    def sales_by_day(self) -> DataFrame:
+        day = utc_day(F.col("order_purchase_timestamp")).alias("sale_date")
+        return self._shared("__sales_by_day", lambda: m.sales_totals(self.sales_fact(), day))
+
+    def _sales_by_period(self, key: str, period: Column) -> DataFrame:
+        return m.sales_mart(m.add_up(self.sales_by_day(), period.alias(key)))
+
+    def sales_by_city(self) -> DataFrame:
+        return self._shared(
+            "__sales_by_city", lambda: m.sales_totals(self.sales_fact(), "customer_city", "customer_state")
+        )
+
+    def sales_by_product(self) -> DataFrame:
         """From the sales fact where it is stored already, else straight from the items."""
         if self._stored_fact:
-            return m.top_selling_products(self.sales_fact())
-        return m.top_selling_products_from_items(
-            self.layers.items_for_fact(), self.layers.orders_with_customers(), self.layers.silver("products")
-        )
+            build = lambda: m.sales_totals(self.sales_fact(), "product_id", "product_category_name_english")
+        else:
+            build = lambda: m.product_totals(
+                self.layers.items_for_fact(), self.layers.orders_with_customers(), self.layers.silver("products")
+            )
+        return self._shared("__sales_by_product", build)
 
     def customer_orders(self) -> DataFrame:
         return self._shared(

@@ -1,9 +1,9 @@
 """Batch jobs: bronze ingestion, silver cleansing, gold marts, publishing, semantic models.
 
 Each job reads the previous layer from storage, writes its own layer table by
-table, and returns a small report DataFrame. Row counts come from the stored tables,
-where Parquet keeps them in its footers, so they stay exact when a lost executor makes
-Spark repeat a stage. Jobs write only under the folder they are given; the
+table, and returns a small report DataFrame. Row counts come from the stored tables, where
+Parquet keeps them in its footers, or from the last stage of a write, so they stay exact
+when a lost executor makes Spark repeat a stage. Jobs write only under the folder they are given; the
 ``(spark, data_dir)`` functions at the end pick a fresh folder under the
 session's checkpoint folder, which a cluster keeps on shared storage.
 """
@@ -28,8 +28,7 @@ from emporium.contracts import CONTRACTS, RAW_TABLES, SILVER_LEVELS
 from emporium.operators import marts as m
 from emporium.operators import quality
 from emporium.operators.bronze import conform_types, dedup_exact, drift_findings, stamp_lineage
-from emporium.operators.cleansing import CLEANERS, clean_products, contract_columns
-from emporium.operators.facts import customer_orders, sales_fact
+from emporium.operators.cleansing import ACCEPTED, IMPUTED, tag_rows, translate_category
 from emporium.operators.integrity import VIOLATION, checks_for, tag_violations
 from emporium.plans.gold import Marts
 from emporium.plans.layers import Layers
@@ -137,30 +136,36 @@ def run_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> DataFra
     """Clean bronze, enforce the foreign keys in cascade, write silver; return the ledger.
 
     Parents are written first and read back, so each child is checked against
-    stored rows rather than a growing lineage. The ledger's counts come from the stored
-    tables and from the few columns that the rules look at.
+    stored rows rather than a growing lineage. Each bronze table is read and cleaned once:
+    rows carry what happened to them, and the write that keeps the good ones counts all of
+    them on their way. It counts behind the last shuffle, where Spark takes every
+    partition's figures once, even if a lost executor makes it repeat earlier stages.
     """
     bronze = read_layer(spark, bronze_dir)
     silver: dict[str, DataFrame] = {}
 
     def cleanse(name: str) -> tuple:
+        rows = tag_rows(bronze[name], name)
         if name == "products":
-            cleaned = clean_products(bronze[name], silver["category_translation"])
-        elif name == "category_translation":
-            cleaned = contract_columns(bronze[name], name)
-        else:
-            cleaned = CLEANERS[name](bronze[name])
+            rows = translate_category(rows, silver["category_translation"])
         fks = checks_for(name)
-        out = cleaned
         if fks:
-            tagged = tag_violations(cleaned, [(fk.column, silver[fk.parent]) for fk in fks])
-            out = tagged.filter(F.col(VIOLATION).isNull()).drop(VIOLATION)
-        out.write.mode("overwrite").parquet(f"{silver_dir}/{name}")
-        n_in, imputed = bronze[name].agg(F.count(F.lit(1)), quality.imputation_count(name, bronze[name])).first()
-        n_out = spark.read.parquet(f"{silver_dir}/{name}").count()
-        # Every cleaned row either fails a key or is written.
-        n_bad = cleaned.count() - n_out if fks else 0
-        return (name, n_in, n_out, n_in - n_out, n_bad, imputed)
+            rows = tag_violations(rows, [(fk.column, silver[fk.parent]) for fk in fks])
+        else:
+            rows = rows.withColumn(VIOLATION, F.lit(None).cast("string"))
+        accepted, orphaned = F.col(ACCEPTED), F.col(VIOLATION).isNotNull()
+        ledger = Observation(f"silver_{name}_{uuid.uuid4().hex[:8]}")
+        counted = rows.observe(
+            ledger,
+            F.count(F.lit(1)).alias("input"),
+            F.count_if(accepted & ~orphaned).alias("output"),
+            F.count_if(accepted & orphaned).alias("violations"),
+            F.count_if(F.col(IMPUTED)).alias("imputed"),
+        )
+        kept = counted.filter(accepted & ~orphaned).drop(ACCEPTED, IMPUTED, VIOLATION)
+        kept.write.mode("overwrite").parquet(f"{silver_dir}/{name}")
+        n = ledger.get
+        return (name, n["input"], n["output"], n["input"] - n["output"], n["violations"], n["imputed"])
 
     ledger = []
     for level in SILVER_LEVELS:
@@ -199,23 +204,20 @@ def run_gold(
 ) -> DataFrame:
     """Build the 21 marts from silver, write each under its domain, gate their quality.
 
-    The item-grain sales fact and the order-grain customer values feed several
-    marts, so each is written once as a work table and read back: ten sales
-    marts then scan a stored fact instead of repeating its four-way join.
+    What several marts need is written once as a work table and read back: first the
+    item-grain sales fact, the order-grain customer values and the product sums, then
+    sales by day, city and product. Weeks, months, years, states and categories are added up from
+    those, so few marts scan the whole fact.
     """
-    layers = Layers.from_silver(spark, read_layer(spark, silver_dir))
-    work = f"{gold_dir}/_work"
-    sales_fact(layers.items_for_fact(), layers.orders_with_customers(), layers.silver("products")).write.mode(
-        "overwrite"
-    ).parquet(f"{work}/sales_fact")
-    customer_orders(layers.items_for_orders(), layers.orders_with_customers()).write.mode("overwrite").parquet(
-        f"{work}/customer_orders"
-    )
-    marts = Marts(layers, vip_threshold, high_value_threshold)
-    marts.use_stored_inputs(
-        sales_fact=spark.read.parquet(f"{work}/sales_fact"),
-        customer_orders=spark.read.parquet(f"{work}/customer_orders"),
-    )
+    marts = Marts(Layers.from_silver(spark, read_layer(spark, silver_dir)), vip_threshold, high_value_threshold)
+
+    def store(name: str, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(f"{gold_dir}/_work/{name}")
+
+    for step in (Marts.first_inputs, Marts.totals):
+        inputs = {name: getattr(marts, name)() for name in step}
+        run_concurrently([lambda name=name, df=df: store(name, df) for name, df in inputs.items()])
+        marts.use_stored_inputs(**{name: spark.read.parquet(f"{gold_dir}/_work/{name}") for name in step})
 
     def write(name: str) -> tuple:
         path = mart_path(gold_dir, name)

@@ -170,3 +170,25 @@ def test_bronze_reports_and_optionally_fails_on_a_missing_column(spark, data_roo
     assert report["sellers"]["schema_valid"] is False and report["customers"]["schema_valid"] is True
     with pytest.raises(ValueError):
         jobs.run_bronze(spark, folder, f"{folder}/bronze-strict", strict=True)
+
+
+def test_cleansing_ledger_counts_each_row_once(spark):
+    from tests.builders import customer, item, order, product, raw_tables, seller
+
+    # Order o2 lacks its customer, item 2 fails two keys, item 3 lacks its product id and a price.
+    rows = {
+        "customers": [customer("c1"), customer("")],
+        "shop_orders": [order("o1", "c1"), order("o2", "c9"), order(None, "c1")],
+        "products": [product("p1")],
+        "sellers": [seller("s1")],
+        "order_items": [item("o1"), item("o2", 2, sid="s9"), item("o1", 3, pid=None, price=None), item("o1", 4, freight=None)],
+    }
+    for given, items in ((rows, (4, 2, 2, 1, 2)), ({}, (0, 0, 0, 0, 0))):
+        root = work_dir(spark, "test-ledger")
+        for name, table in raw_tables(spark, **given).items():
+            table.write.parquet(f"{root}/raw/{name}.parquet")
+        jobs.run_bronze(spark, f"{root}/raw", f"{root}/bronze")
+        ledger = {r[0]: tuple(r[1:]) for r in jobs.run_silver(spark, f"{root}/bronze", f"{root}/silver").collect()}
+        assert ledger["order_items"] == items
+        assert ledger["customers"] == ((2, 1, 1, 0, 0) if given else (0, 0, 0, 0, 0))
+        assert ledger["shop_orders"] == ((3, 1, 2, 1, 0) if given else (0, 0, 0, 0, 0))
