@@ -27,20 +27,24 @@ def warc_record(url: Column, record_id: Column, payload: Column) -> Column:
 
 
 def record_hashes(records: DataFrame) -> DataFrame:
-    """(archive, offset, length, hash) of each record.
+    """(archive, record_id, offset, length, hash) of each record.
 
-    Takes ``archive`` (the file's name), ``sequence`` (the record's place in it) and
-    ``record`` (its bytes; null counts as none). Only lengths and hashes are shuffled.
+    Takes ``archive`` (the file's name), ``sequence`` (a number by which its records are
+    ordered) and ``record`` (its bytes; null counts as none). The id is the one in the
+    record's header, or the sequence where it has none. Only these columns are shuffled.
     """
+    header = F.substring_index(F.decode("record", "ISO-8859-1"), "\r\n\r\n", 1)
+    named = F.nullif(F.regexp_extract(header, r"(?im)^WARC-Record-ID:[ \t]*(\S+)", 1), F.lit(""))
     hashed = records.select(
         F.coalesce("archive", F.lit("")).alias("archive"),
         "sequence",
+        F.coalesce(named, F.col("sequence").cast("string"), F.lit("")).alias("record_id"),
         F.coalesce(F.octet_length("record"), F.lit(0)).cast("long").alias("length"),
         F.sha2(F.coalesce("record", F.lit(b"")), 256).alias("hash"),
     )
     before = Window.partitionBy("archive").orderBy("sequence", "hash").rowsBetween(Window.unboundedPreceding, -1)
     return hashed.select(
-        "archive", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "length", "hash"
+        "archive", "record_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "length", "hash"
     )
 
 
@@ -53,7 +57,7 @@ def _node_hash(*parts: str) -> Column:
 def merkle_levels(leaves: DataFrame, depth: int) -> list[DataFrame]:
     """Nodes (archive, node, hash) by level: ranges of offsets first, one root per archive last."""
     node = F.floor(F.col("offset") / RANGE_BYTES).alias("node")
-    levels = [leaves.groupBy("archive", node).agg(_node_hash("offset", "length", "hash").alias("hash"))]
+    levels = [leaves.groupBy("archive", node).agg(_node_hash("offset", "length", "hash", "record_id").alias("hash"))]
     for _ in range(depth):
         parent = F.floor(F.col("node") / FANOUT).alias("parent")
         above = levels[-1].groupBy("archive", parent).agg(_node_hash("node", "hash").alias("hash"))
@@ -67,12 +71,43 @@ def _unequal(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
     return joined.filter(~F.col("hash_a").eqNullSafe(F.col("hash_b")))
 
 
+def _numbered(records: DataFrame, *keys: str) -> DataFrame:
+    """Records with ``copy``, their number among those of an archive with the same ``keys``."""
+    same = Window.partitionBy("archive", *keys).orderBy("offset", "hash")
+    return records.withColumn("copy", F.row_number().over(same))
+
+
+def _damage(original: DataFrame, replica: DataFrame) -> DataFrame:
+    """Records without an intact counterpart, each beside what the other side has under its id."""
+    a, b = (_numbered(x, "record_id", "hash") for x in (original, replica))
+    intact = ["archive", "record_id", "hash", "copy"]
+    left, right = (
+        _numbered(x.join(y.select(intact), intact, "left_anti").drop("copy"), "record_id")
+        .select("archive", "record_id", "copy", F.col("offset").alias(f"{side}_offset"), F.col("hash").alias(f"{side}_hash"))
+        for x, y, side in ((a, b, "original"), (b, a, "replica"))
+    )
+    return left.join(right, ["archive", "record_id", "copy"], "full").select(
+        "archive",
+        F.coalesce("original_offset", "replica_offset").alias("offset"),
+        "record_id",
+        "original_hash",
+        "replica_hash",
+        F.when(F.col("replica_hash").isNull(), "missing")
+        .when(F.col("original_hash").isNull(), "extra")
+        .otherwise("changed")
+        .alias("finding"),
+    )
+
+
 def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
-    """Records of two replicas that are not the same bytes at the same place.
+    """Records that two replicas do not share.
 
-    Both take the columns of ``record_hashes``. Returns ``archive``, ``offset``,
-    ``original_hash``, ``replica_hash`` and ``finding``: "changed", "missing" (from the
-    replica) or "extra". Equal replicas, and two empty ones, give no rows.
+    Both take the columns of ``record_hashes``. Returns ``archive``, ``offset`` (in the
+    original, or in the replica for an extra record), ``record_id``, ``original_hash``,
+    ``replica_hash`` and ``finding``: "changed", "missing" (from the replica) or "extra".
+    Equal replicas, and two empty ones, give no rows. Records that only moved, as all do
+    behind one whose length has changed, are intact. Repeated ids are matched by their
+    bytes first and then in their order.
 
     Records are hashed once. Hashes of offset ranges form a tree per archive, and only
     children of nodes that differ are compared, from the roots down to the records.
@@ -94,15 +129,7 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     suspect = [
         x.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES))
         .join(differing, ["archive", "node"], "left_semi")
-        .select("archive", "offset", "length", "hash")
+        .select("archive", "record_id", "offset", "hash")
         for x in leaves
     ]
-    found = _unequal(*suspect, ["archive", "offset", "length"])
-    return (
-        found.groupBy("archive", "offset")
-        .agg(F.max("hash_a").alias("original_hash"), F.max("hash_b").alias("replica_hash"))
-        .withColumn(
-            "finding",
-            F.when(F.col("replica_hash").isNull(), "missing").when(F.col("original_hash").isNull(), "extra").otherwise("changed"),
-        )
-    )
+    return _damage(*suspect)

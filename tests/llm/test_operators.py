@@ -231,6 +231,36 @@ def test_archive_audit_finds_each_damage(spark):
     assert fixity.audit(original.limit(0), original.limit(0)).count() == 0
 
 
+def test_archive_audit_reports_one_record_for_a_change_of_length(spark):
+    # Made-up records with few different bodies, damaged on purpose.
+    head = lambda i: f"WARC/1.1\r\nWARC-Record-ID: <urn:r:{i}>\r\n\r\n".encode()
+    rows = [(i, head(i) + bytes([65 + i % 3]) * 4000) for i in range(400)]
+    damages = {
+        "shorter": [(i, r[:-1] if i == 90 else r) for i, r in rows],
+        "longer": [(i, r + b"A" if i == 90 else r) for i, r in rows],
+        "missing": [r for r in rows if r[0] != 90],
+        "added": [*rows[:90], (400, head(400) + b"B" * 4000), *rows[90:]],
+        "emptied": [(i, None if i == 90 else r) for i, r in rows],
+        "repeated": [*rows[:91], *rows[90:]],
+    }
+    # Places are counted anew in each replica, as when its file is read.
+    table = lambda kinds: spark.createDataFrame(
+        [(kind, n, r) for kind, records in kinds.items() for n, (_, r) in enumerate(records)],
+        "archive string, sequence long, record binary",
+    )
+    found = fixity.audit(table(dict.fromkeys(damages, rows)), table(damages)).collect()
+    got = sorted((r["archive"], r["finding"], r["record_id"]) for r in found)
+    assert got == [
+        ("added", "extra", "<urn:r:400>"),
+        ("emptied", "extra", "90"),
+        ("emptied", "missing", "<urn:r:90>"),
+        ("longer", "changed", "<urn:r:90>"),
+        ("missing", "missing", "<urn:r:90>"),
+        ("repeated", "extra", "<urn:r:90>"),
+        ("shorter", "changed", "<urn:r:90>"),
+    ]
+
+
 def test_pipeline(spark, docs, none):
     import corpus_pipeline as p
 
