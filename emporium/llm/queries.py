@@ -66,7 +66,7 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of every document, long ones in several parts."""
+    """Token ids of every document, long ones in several parts, and whether they decode to the same text."""
     return tokenise.encode(documents(spark, folder), default_vocabulary())
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -135,7 +135,8 @@ def _boundaries(parts: pd.DataFrame, overlap: int) -> pd.DataFrame:
     """Where the best segmentation of one text breaks near the end of each part.
 
     Every stretch of ``overlap`` + 1 positions has a break, since no piece is longer.
-    The best scores up to each part and from each part on meet at the breaks.
+    The best scores up to each part and from each part on meet at the breaks. Every
+    segmentation breaks where a unit ends, so a part with such a place is left there instead.
     """
     parts = parts.drop_duplicates("part").sort_values("part")
     matrices = [np.frombuffer(m, dtype=np.int64).reshape(r, -1) for m, r in zip(parts["matrix"], parts["n_starts"])]
@@ -143,9 +144,9 @@ def _boundaries(parts: pd.DataFrame, overlap: int) -> pd.DataFrame:
     for m in reversed(matrices[1:]):
         rest.append(combine(m, rest[-1]))
     breaks, at = [0], 0
-    for part, m in enumerate(matrices[:-1]):
+    for part, (m, unit_end) in enumerate(zip(matrices[:-1], parts["unit_end"])):
         at = int((m[at] + rest[-1 - part][:, 0]).argmax())
-        breaks.append((part + 1) * PART_CHARS - overlap + at)
+        breaks.append(unit_end if unit_end else (part + 1) * PART_CHARS - overlap + at)
     return pd.DataFrame({"text_key": parts["text_key"].iloc[0], "breaks": [breaks]})
 
 
@@ -158,9 +159,12 @@ def _part_breaks(long_texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in batches:
             rows = []
             for key, part, final, text in zip(batch["text_key"], batch["part"], batch["final"], batch["text"]):
-                m = encoder.transfer(text, overlap if part else 0, 0 if final else overlap)
-                rows.append((key, part, len(m), m.astype(np.int64).tobytes()))
-            yield pd.DataFrame(rows, columns=["text_key", "part", "n_starts", "matrix"])
+                first = overlap if part else 0
+                m = encoder.transfer(text, first, 0 if final else overlap)
+                ends = [e.end() for e in UNIT.finditer(text) if first < e.end() < len(text)]
+                unit_end = part * PART_CHARS - first + ends[-1] if ends else 0
+                rows.append((key, part, unit_end, len(m), m.astype(np.int64).tobytes()))
+            yield pd.DataFrame(rows, columns=["text_key", "part", "unit_end", "n_starts", "matrix"])
 
     last = F.floor((F.char_length("text") - 1) / PART_CHARS)
     start = F.greatest(F.col("part") * PART_CHARS - overlap, F.lit(0))
@@ -172,7 +176,7 @@ def _part_breaks(long_texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             (F.col("part") == F.col("last")).alias("final"),
             F.substr("text", (start + 1).cast("int"), ((F.col("part") + 1) * PART_CHARS - start).cast("int")).alias("text"),
         )
-        .mapInPandas(transfers, "text_key binary, part long, n_starts int, matrix binary")
+        .mapInPandas(transfers, "text_key binary, part long, unit_end long, n_starts int, matrix binary")
     )
     return parts.groupBy("text_key").applyInPandas(lambda p: _boundaries(p, overlap), "text_key binary, breaks array<long>")
 
@@ -181,14 +185,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Token ids of each text: the segmentation whose pieces have the largest total score.
 
     Takes ``doc_id`` and ``text``, and returns one row per part: ``doc_id``, ``part``
-    (from 0), ``n_parts`` and ``tokens``. Texts of up to 32,768 characters are one part.
-    Null and empty texts have one part without tokens. Repeated rows are encoded each.
+    (from 0), ``n_parts``, ``tokens`` and ``unchanged``: whether decoding the tokens gave the
+    part's text again. Texts of up to 32,768 characters are one part. Null and empty texts
+    have one part without tokens. Repeated rows are encoded each.
 
     Longer texts are split, each part yields the best score between every possible break
     near its start and near its end, and these tables are combined to find the breaks of
     the best segmentation of the whole text. Parts are then encoded on their own, so no
-    task needs more than one part. Their tokens in order are those of the whole text, or
-    of an equally good segmentation.
+    task needs more than one part. Their tokens in order are those of the whole text; only
+    within a word of over 32,768 characters may they be those of an equally good segmentation.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.char_length("text") > PART_CHARS
@@ -211,17 +216,27 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     parts = texts.filter(~is_long).select("doc_id", F.lit(0).alias("part"), F.lit(1).alias("n_parts"), "text").unionByName(split)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(vocabulary)
+        encoder, text_of = shared_encoder(vocabulary), decoder(vocabulary)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(start, ROWS_AT_ONCE)
-                ids = [encoder.encode(t) for t in rows.column("text").to_pylist()]
+                texts = rows.column("text").to_pylist()
+                ids = [encoder.encode(t) for t in texts]
+                unchanged = pa.array([text_of(i.tolist()) == t for i, t in zip(ids, texts)])
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                 names = ["doc_id", "part", "n_parts"]
-                yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in names], lists], names=[*names, "tokens"])
+                columns = [*[rows.column(c) for c in names], lists, unchanged]
+                yield pa.RecordBatch.from_arrays(columns, names=[*names, "tokens", "unchanged"])
+
+    return parts.mapInArrow(tokens, "doc_id long, part int, n_parts int, tokens array<int>, unchanged boolean")
 
-    return parts.mapInArrow(tokens, "doc_id long, part int, n_parts int, tokens array<int>")
+
+def decoder(vocabulary: Vocabulary) -> Callable[[Iterable[int]], str]:
+    """A function from token ids to their text."""
+    table = {i: p.encode("utf-8") for p, i in vocabulary.ids.items()}
+    table |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
+    return lambda ids: b"".join(map(table.__getitem__, ids)).decode("utf-8", "surrogatepass")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -229,12 +244,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The parts of a text, joined in order, are exactly the text that was encoded.
     """
-    table = {i: p.encode("utf-8") for p, i in vocabulary.ids.items()}
-    table |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        text_of = decoder(vocabulary)
         for batch in batches:
-            text = [b"".join(map(table.__getitem__, ids)).decode("utf-8", "surrogatepass") for ids in batch["tokens"]]
-            yield batch[["doc_id", "part", "n_parts"]].assign(text=text)
+            yield batch[["doc_id", "part", "n_parts"]].assign(text=[text_of(ids) for ids in batch["tokens"]])
 
     return encoded.mapInPandas(texts, "doc_id long, part int, n_parts int, text string")

@@ -133,6 +133,7 @@ def test_tokens_decode_to_the_text(docs, pairs, none, vocabulary, monkeypatch):
     for size in (tokenise.PART_CHARS, 100):
         monkeypatch.setattr(tokenise, "PART_CHARS", size)
         encoded = tokenise.encode(docs.filter("doc_id <> 178") if size == 100 else docs, vocabulary)
+        assert encoded.filter("not unchanged").count() == 0
         parts = {}
         for r in tokenise.decode(encoded, vocabulary).collect():
             parts.setdefault(r["doc_id"], {})[r["part"]] = r["text"]
@@ -141,6 +142,19 @@ def test_tokens_decode_to_the_text(docs, pairs, none, vocabulary, monkeypatch):
     assert tokenise.encode(none, vocabulary).count() == 0
 
 
+def test_tokens_do_not_depend_on_parts(spark, vocabulary, monkeypatch):
+    # Made-up words of few letters, of which many segmentations score the same, some longer than any piece.
+    monkeypatch.setattr(tokenise, "PART_CHARS", 100)
+    r = random.Random(3)
+    word = lambda: "".join(r.choices("ab=", k=r.choice((2, 5, 30, 60))))
+    texts = ["".join(word() + r.choice((" ", "  ", "\n", " \n ")) for _ in range(40)) for _ in range(60)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    parts = {(x["doc_id"], x["part"]): x["tokens"] for x in tokenise.encode(rows, vocabulary).collect()}
+    got = [[t for k in sorted(parts) if k[0] == i for t in parts[k]] for i in range(len(texts))]
+    encoder = tokenise.Encoder(vocabulary)
+    assert got == [encoder.encode(t).tolist() for t in texts] and len(parts) > 10 * len(texts)
+
+
 def test_parts_score_as_well_as_the_whole(docs, vocabulary, monkeypatch):
     monkeypatch.setattr(tokenise, "PART_CHARS", 64)
     encoder = tokenise.Encoder(vocabulary)
