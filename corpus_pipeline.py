@@ -16,6 +16,9 @@ from emporium.llm.queries import default_vocabulary, documents
 from emporium.llm.store import stored
 from emporium.llm.tokenise import encode
 
+# Share of common word sequences, in percent, from which two documents count as one.
+NEAR_COPY_PERCENT = 80
+
 
 def accepted_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is known."""
@@ -29,7 +32,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_content(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, NEAR_COPY_PERCENT)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

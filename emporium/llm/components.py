@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from emporium.llm.store import stored
 
+# Parts into which the neighbours of each node are dealt, so that no task gets all of a hub's.
+SHARES = 64
+
 
 def _star(links: DataFrame, larger_only: bool) -> DataFrame:
     """Hang each node's neighbours on the smallest node among them and itself.
@@ -18,8 +21,10 @@ def _star(links: DataFrame, larger_only: bool) -> DataFrame:
         ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         ends = links
-    least = ends.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root"))
-    joined = ends.join(least, "a")
+    ends = ends.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(SHARES)))
+    shares = ends.groupBy("a", "share").agg(F.min("b").alias("b"))
+    least = shares.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root"))
+    joined = ends.join(shares.select("a", "share").join(least, "a"), ["a", "share"])
     if larger_only:
         moved = joined.filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
     else:

@@ -21,8 +21,7 @@ from emporium.llm.shingles import (
 from emporium.llm.store import stored
 
 SIMILARITY_PERCENT = 85
-# Documents that are compared with each other inside one task; larger groups are dealt
-# into blocks, and every pair of blocks meets in a task of its own.
+# Documents that are compared with each other at once; larger groups are dealt into blocks.
 BLOCK_DOCS = 256
 # Two unrelated registers agree about this often: same leading zeros and same fraction.
 CHANCE_MATCH = 0.34 / 2**MANTISSA_BITS
@@ -52,10 +51,10 @@ def signatures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _components(ids: np.ndarray, alike: Callable[[int], np.ndarray]) -> pd.DataFrame:
-    """Links from each document to the first of its component, given who is alike to whom."""
+def _roots(ids: np.ndarray, alike: Callable[[int], np.ndarray]) -> np.ndarray:
+    """The smallest id of each document's component, given who is alike to whom."""
+    roots = ids.copy()
     waiting = np.ones(len(ids), dtype=bool)
-    links = []
     for start in np.argsort(ids):
         if not waiting[start]:
             continue
@@ -65,30 +64,28 @@ def _components(ids: np.ndarray, alike: Callable[[int], np.ndarray]) -> pd.DataF
             new = np.flatnonzero(alike(queue.pop()) & waiting)
             waiting[new] = False
             queue.extend(new)
-            links.extend((ids[i], ids[start]) for i in new)
-    return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+            roots[new] = ids[start]
+    return roots
 
 
-def _estimated_links(group: pd.DataFrame) -> pd.DataFrame:
-    """Links between documents whose registers suggest enough similarity."""
-    group = group.drop_duplicates("doc_id")
+def _estimated(group: pd.DataFrame, percent: int) -> Callable[[int], np.ndarray]:
+    """Which documents of a group may be similar enough, judging by their registers."""
     regs = np.frombuffer(b"".join(group["registers"]), dtype=np.uint16).reshape(-1, REGISTERS)
     sizes = group["n_shingles"].to_numpy(dtype=np.float64)
-    wanted = SIMILARITY_PERCENT / 100
+    wanted = percent / 100
 
     def alike(i: int) -> np.ndarray:
         same = (regs == regs[i]).mean(axis=1)
         jaccard = (same - CHANCE_MATCH) / (1 - CHANCE_MATCH)
         spread = np.sqrt(wanted * (1 - wanted) * (1 / REGISTERS + 2 / np.minimum(sizes, sizes[i])))
-        possible = np.minimum(sizes, sizes[i]) * 100 >= SIMILARITY_PERCENT * np.maximum(sizes, sizes[i])
+        possible = np.minimum(sizes, sizes[i]) * 100 >= percent * np.maximum(sizes, sizes[i])
         return possible & (jaccard >= wanted - ESTIMATE_MARGIN * spread)
 
-    return _components(group["doc_id"].to_numpy(), alike)
+    return alike
 
 
-def _confirmed_links(group: pd.DataFrame) -> pd.DataFrame:
-    """Links between documents whose full shingle sets are similar enough."""
-    group = group.drop_duplicates("doc_id")
+def _confirmed(group: pd.DataFrame, percent: int) -> Callable[[int], np.ndarray]:
+    """Which documents of a group are similar enough by their full shingle sets."""
     hashes = WordHashes()
     sets = [shingle_hashes(text, hashes) for text in group["text"]]
     sizes = np.array([len(s) for s in sets])
@@ -101,36 +98,67 @@ def _confirmed_links(group: pd.DataFrame) -> pd.DataFrame:
         member[own] = True
         shared = np.add.reduceat(member[codes], starts, dtype=np.int64)
         member[own] = False
-        return 100 * shared >= SIMILARITY_PERCENT * (sizes + sizes[i] - shared)
+        return 100 * shared >= percent * (sizes + sizes[i] - shared)
 
-    return _components(group["doc_id"].to_numpy(), alike)
+    return alike
 
 
-def _in_blocks(members: DataFrame, group: str, links: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
-    """Apply ``links`` to every pair of blocks of each group, so that all members meet.
+def _compare(dealt: DataFrame, judge: Callable, percent: int) -> DataFrame:
+    """Compare the documents of each (group_id, left_block, block) in a task of their own."""
 
-    A group within the block size is one block and goes to one task. ``members`` has the
-    group's size as ``group_size``.
+    def roots(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("doc_id")
+        found = _roots(group["doc_id"].to_numpy(), judge(group, percent))
+        return group[["group_id", "group_size", "first_id", "doc_id"]].assign(root=found)
+
+    keys = ["group_id", "left_block", "block"]
+    # Comparing costs far more than the rows' bytes suggest, so small partitions stay apart.
+    partitions = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        dealt.repartition(partitions, *keys)
+        .groupBy(*keys)
+        .applyInPandas(roots, "group_id long, group_size long, first_id long, doc_id long, root long")
+    )
+
+
+def _links_in_groups(members: DataFrame, judge: Callable, percent: int) -> DataFrame:
+    """Links (a, b) that connect all documents of a group that are alike.
+
+    ``members`` has ``group_id``, ``group_size``, ``first_id`` (the group's smallest doc_id),
+    ``doc_id`` and what ``judge`` looks at. Large groups are dealt into blocks, each with the
+    group's first document. What a block connects to that document is in one component
+    already; only the documents left over then meet all other blocks.
     """
     blocks = F.ceil(F.col("group_size") / BLOCK_DOCS).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = (
-        members.withColumn("blocks", blocks)
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low", F.least("own", "other"))
-        .withColumn("high", F.greatest("own", "other"))
-        .drop("own", "other", "blocks", "group_size")
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    every = lambda n: F.sequence(F.lit(0), n - 1)
+    is_first = F.col("doc_id") == F.col("first_id")
+    dealt = members.withColumn("left_block", F.lit(0)).withColumn(
+        "block", F.explode(F.when(is_first, every(blocks)).otherwise(F.array(own)))
     )
-    return dealt.groupBy(group, "low", "high").applyInPandas(links, "a long, b long")
+    near = stored(_compare(dealt, judge, percent), "compared")
+    links = lambda found: found.filter("root <> doc_id").select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
+
+    left = near.filter((F.col("group_size") > BLOCK_DOCS) & (F.col("root") != F.col("first_id"))).select("group_id", "doc_id")
+    if left.isEmpty():
+        return links(near)
+    left_blocks = F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("left_blocks")
+    open_groups = members.join(left.groupBy("group_id").agg(left_blocks), "group_id")
+    others = open_groups.withColumn("left_block", F.explode(every(F.col("left_blocks")))).withColumn("block", own)
+    waiting = (
+        open_groups.join(left, ["group_id", "doc_id"], "left_semi")
+        .withColumn("left_block", F.pmod(F.xxhash64("doc_id"), F.col("left_blocks")).cast("int"))
+        .withColumn("block", F.explode(every(blocks)))
+    )
+    return links(near).unionByName(links(_compare(others.unionByName(waiting), judge, percent)))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Component of each document under links between near-duplicate texts.
 
     Takes ``doc_id`` (unique, not null) and ``text``; other columns are ignored. Two
-    documents are linked if the Jaccard similarity of their 5-word shingle sets is 0.85
-    or more. Returns ``doc_id``, ``n_shingles``, ``component_id`` (smallest doc_id
+    documents are linked if the Jaccard similarity of their 5-word shingle sets is
+    ``percent`` or more. Returns ``doc_id``, ``n_shingles``, ``component_id`` (smallest doc_id
     reachable over links) and ``kept`` (true for that document alone). Documents without
     words, null text included, are linked with nothing and kept.
 
@@ -143,16 +171,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = with_words.groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     firsts = with_words.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     banded = stored(firsts.select("doc_id", F.posexplode("bands").alias("band", "key")), "bands")
-    shared = banded.groupBy("band", "key").agg(F.count("*").alias("group_size")).filter("group_size > 1")
-    placed = banded.join(shared, ["band", "key"]).withColumn("bucket", F.xxhash64("band", "key"))
-    candidates = placed.select("doc_id", "bucket", "group_size").join(
+    size, first = F.count("*").alias("group_size"), F.min("doc_id").alias("first_id")
+    shared = banded.groupBy("band", "key").agg(size, first).filter("group_size > 1")
+    placed = banded.join(shared, ["band", "key"]).withColumn("group_id", F.xxhash64("band", "key"))
+    candidates = placed.select("doc_id", "group_id", "group_size", "first_id").join(
         with_words.select("doc_id", "n_shingles", "registers"), "doc_id"
     )
-    nearby = connected_components(_in_blocks(candidates, "bucket", _estimated_links))
-    sizes = nearby.groupBy("component").agg(F.count("*").alias("group_size"))
-    members = stored(nearby.join(sizes, "component").withColumnRenamed("node", "doc_id"), "nearby")
+    nearby = connected_components(_links_in_groups(candidates, _estimated, percent)).select(
+        F.col("node").alias("doc_id"), F.col("component").alias("group_id"), F.col("component").alias("first_id")
+    )
+    members = stored(nearby.join(nearby.groupBy("group_id").agg(size), "group_id"), "nearby")
     texts = members.join(docs.select("doc_id", "text"), "doc_id")
-    linked = connected_components(_in_blocks(texts, "component", _confirmed_links))
+    linked = connected_components(_links_in_groups(texts, _confirmed, percent))
 
     firsts_of = classes.join(linked.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "fingerprint", "n_shingles", F.coalesce("component", "first_id").alias("component_id")
@@ -165,11 +195,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The documents without those that nearly repeat one with a smaller doc_id.
 
     Every column is returned as it came. Rows without a ``doc_id`` stay.
     """
-    labels = near_duplicates(docs.filter("doc_id is not null"))
+    labels = near_duplicates(docs.filter("doc_id is not null"), percent)
     dropped = stored(labels.filter(~F.col("kept")).select("doc_id"), "near-copies")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

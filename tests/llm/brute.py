@@ -66,7 +66,7 @@ def shingles(text):
     return {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
 
 
-def near_copies(docs):
+def near_copies(docs, percent=85):
     sets = {i: shingles(text) for i, text in docs}
     root = {i: i for i in sets}
 
@@ -79,7 +79,7 @@ def near_copies(docs):
     for i in sorted(sets):
         near = Counter(j for s in sets[i] for j in holders[s])
         for j, shared in near.items():
-            if 100 * shared >= 85 * (len(sets[i]) + len(sets[j]) - shared):
+            if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
                 a, b = sorted((find(i), find(j)))
                 root[b] = a
         for s in sets[i]:

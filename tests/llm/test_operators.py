@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emporium.llm import (
     exact_dedup, fixity, language, likelihood, mixing, near_dedup, personal_data, quality, repeats, tokenise,
 )
+from emporium.llm.components import connected_components
 from emporium.llm.queries import default_vocabulary
 from tests.llm import brute
 
@@ -77,6 +78,29 @@ def test_near_copies_in_blocks(docs, pairs, monkeypatch):
     assert got == brute.near_copies(pairs)
 
 
+def test_large_group_of_near_copies(spark, monkeypatch):
+    # Made-up text; each version replaces another share of its words, so some are alike only through others.
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 8)
+    r = random.Random(11)
+    words = [f"w{r.randrange(500)}" for _ in range(400)]
+    rows = []
+    for i in range(120):
+        changed = {r.randrange(400) for _ in range(i % 15)}
+        rows.append((i, " ".join(f"x{i}y{k}" if k in changed else w for k, w in enumerate(words))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for percent in (80, 85, 95):
+        got = by_id(near_dedup.near_duplicates(docs, percent), "n_shingles", "component_id", "kept")
+        assert got == brute.near_copies(rows, percent)
+
+
+def test_components_of_chains_and_hubs(spark):
+    links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(1000, 3000)] + [(5, 5), (2999, 3), (160, 100)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted(
+        [(i, 100) for i in range(100, 161)] + [(i, 3) for i in (3, 7, *range(1000, 3000))]
+    )
+
+
 def test_personal_data(docs, pairs, none):
     found = personal_data.find_spans(docs)
     listed = lambda kind: F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
