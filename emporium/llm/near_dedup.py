@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,10 +69,10 @@ def _roots(ids: np.ndarray, alike: Callable[[int], np.ndarray]) -> np.ndarray:
     return roots
 
 
-def _estimated(group: pd.DataFrame, percent: int) -> Callable[[int], np.ndarray]:
+def _estimated(group: pa.Table, percent: int) -> Callable[[int], np.ndarray]:
     """Which documents of a group may be similar enough, judging by their registers."""
-    regs = np.frombuffer(b"".join(group["registers"]), dtype=np.uint16).reshape(-1, REGISTERS)
-    sizes = group["n_shingles"].to_numpy(dtype=np.float64)
+    regs = np.frombuffer(b"".join(group["registers"].to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS)
+    sizes = group["n_shingles"].to_numpy().astype(np.float64)
     wanted = percent / 100
 
     def alike(i: int) -> np.ndarray:
@@ -84,10 +85,10 @@ def _estimated(group: pd.DataFrame, percent: int) -> Callable[[int], np.ndarray]
     return alike
 
 
-def _confirmed(group: pd.DataFrame, percent: int) -> Callable[[int], np.ndarray]:
+def _confirmed(group: pa.Table, percent: int) -> Callable[[int], np.ndarray]:
     """Which documents of a group are similar enough by their full shingle sets."""
     hashes = WordHashes()
-    sets = [shingle_hashes(text, hashes) for text in group["text"]]
+    sets = [shingle_hashes(text.as_py(), hashes) for text in group["text"]]
     sizes = np.array([len(s) for s in sets])
     starts = np.r_[0, np.cumsum(sizes)[:-1]]
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -106,10 +107,14 @@ def _confirmed(group: pd.DataFrame, percent: int) -> Callable[[int], np.ndarray]
 def _compare(dealt: DataFrame, judge: Callable, percent: int) -> DataFrame:
     """Compare the documents of each (group_id, left_block, block) in a task of their own."""
 
-    def roots(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("doc_id")
-        found = _roots(group["doc_id"].to_numpy(), judge(group, percent))
-        return group[["group_id", "group_size", "first_id", "doc_id"]].assign(root=found)
+    def roots(group: pa.Table) -> pa.Table:
+        ids, places = np.unique(group["doc_id"].to_numpy(), return_index=True)
+        if len(ids) < len(group):
+            group = group.take(places)
+        else:
+            ids = group["doc_id"].to_numpy()
+        found = pa.array(_roots(ids, judge(group, percent)))
+        return group.select(["group_id", "group_size", "first_id", "doc_id"]).append_column("root", found)
 
     keys = ["group_id", "left_block", "block"]
     # Comparing costs far more than the rows' bytes suggest, so small partitions stay apart.
@@ -117,7 +122,7 @@ def _compare(dealt: DataFrame, judge: Callable, percent: int) -> DataFrame:
     return (
         dealt.repartition(partitions, *keys)
         .groupBy(*keys)
-        .applyInPandas(roots, "group_id long, group_size long, first_id long, doc_id long, root long")
+        .applyInArrow(roots, "group_id long, group_size long, first_id long, doc_id long, root long")
     )
 
 
