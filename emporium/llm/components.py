@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.store import stored
@@ -22,15 +22,13 @@ def _star(links: DataFrame, larger_only: bool) -> DataFrame:
     else:
         ends = links
     ends = ends.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(SHARES)))
-    shares = ends.groupBy("a", "share").agg(F.min("b").alias("b"))
-    least = shares.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root"))
-    joined = ends.join(shares.select("a", "share").join(least, "a"), ["a", "share"])
+    root = F.least(F.col("a"), F.min("least").over(Window.partitionBy("a")))
+    shares = ends.groupBy("a", "share").agg(F.min("b").alias("least")).select("a", "share", root.alias("root"))
+    joined = ends.join(shares, ["a", "share"])
     if larger_only:
         moved = joined.filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
     else:
-        moved = joined.select(F.col("b").alias("a"), F.col("root").alias("b")).unionByName(
-            least.select("a", F.col("root").alias("b"))
-        )
+        moved = joined.select(F.explode(F.array("a", "b")).alias("a"), F.col("root").alias("b"))
     return moved.filter("a <> b").distinct()
 
 
