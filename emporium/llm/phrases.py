@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -23,12 +24,14 @@ TOP = 2000
 COVERED_PERCENT = 50
 # Words of one language that are stored and searched together. Larger shards save rows, smaller ones memory.
 SHARD_WORDS = 250_000
-# Phrases that one trie holds; further ones go to further tries, each with its own pass.
-TRIE_PHRASES = 1_000_000
+# The most frequent phrases, which each task adds up in a trie. It bounds memory, not what is counted.
+TRIE_PHRASES = 200_000
 # Size of the table that tells phrases which may be frequent. It never misses one.
 FILTER_BITS = 1 << 26
 # Bits for a position beside the number of its shard, and for a shard's number in its task.
 POSITION_BITS, NUMBER_BITS = 31, 12
+# Rows that a task hands to Spark at once.
+BATCH_ROWS = 25_000
 
 # A-Z in lower case, tabs as spaces, and every character that ends a piece as a comma.
 _TABLE = bytes.maketrans(
@@ -41,14 +44,23 @@ _NEXT = np.uint64(0x9E3779B97F4A7C15)
 def shards(docs: DataFrame) -> DataFrame:
     """Texts as word numbers, SHARD_WORDS words of one language per row.
 
-    ``shard`` numbers the rows. ``words`` lists a row's distinct words, ``text`` has their numbers as 32-bit integers,
-    with 0 for the end of a piece, and ``n_words`` counts words.
+    ``shard`` numbers the rows. ``words`` lists a row's distinct words and ``codes`` their 64-bit codes, which differ
+    between languages. ``text`` has the words' numbers as 32-bit integers, with 0 for the end of a piece, and
+    ``n_words`` counts words.
     """
 
     def close(shard: int, lang: str, words: dict[bytes, int], parts: list[np.ndarray]) -> pa.RecordBatch:
-        ids = np.concatenate(parts)
+        ids, seed = np.concatenate(parts), xxhash.xxh3_64_intdigest(lang.encode())
+        codes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), dtype=np.uint64, count=len(words))
         return pa.RecordBatch.from_pydict(
-            {"shard": [shard], "lang": [lang], "words": pa.array([list(words)], pa.list_(pa.binary())), "text": [ids.tobytes()], "n_words": [int((ids != 0).sum())]}
+            {
+                "shard": [shard],
+                "lang": [lang],
+                "words": pa.array([list(words)], pa.list_(pa.binary())),
+                "codes": [codes.tobytes()],
+                "text": [ids.tobytes()],
+                "n_words": [int((ids != 0).sum())],
+            }
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,23 +88,20 @@ def shards(docs: DataFrame) -> DataFrame:
             yield close(shard, lang, words, parts)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return stored(texts.mapInArrow(run, "shard long, lang string, words array<binary>, text binary, n_words long"), "shards")
+    schema = "shard long, lang string, words array<binary>, codes binary, text binary, n_words long"
+    return stored(texts.mapInArrow(run, schema), "shards")
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            text = np.frombuffer(batch.column("text")[i].as_py(), dtype=np.int32)
-            yield batch.column("lang")[i].as_py(), batch.column("words")[i].as_py(), text
+def _numbers(batch: pa.RecordBatch, column: str, row: int, dtype: type) -> np.ndarray:
+    return np.frombuffer(batch.column(column)[row].as_py(), dtype=dtype)
 
 
-def _windows(lang: str, words: list[bytes], text: np.ndarray, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Starts and codes of the windows of 1, 2, ... words whose shorter parts all may be frequent.
+def _windows(codes: np.ndarray, text: np.ndarray, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Starts and codes of the windows of 1, 2, ... words that may be frequent, like all their shorter parts.
 
     With n filters given, goes up to n + 1 words; the last windows are unfiltered.
     """
-    seed = xxhash.xxh3_64_intdigest(lang.encode())
-    codes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), dtype=np.uint64, count=len(words))[text]
+    codes = codes[text]
     alive, window = text != 0, codes
     for length in range(1, LONGEST + 1):
         starts = np.flatnonzero(alive)
@@ -103,7 +112,7 @@ def _windows(lang: str, words: list[bytes], text: np.ndarray, filters: list[np.n
             alive[starts[~held]] = False
             starts, found = starts[held], found[held]
         yield starts, found
-        if length > len(filters):
+        if length > len(filters) or length == LONGEST:
             return
         alive = alive[:-1] & alive[1:]
         window = mix(window[:-1] * _NEXT + codes[length:])
@@ -112,23 +121,23 @@ def _windows(lang: str, words: list[bytes], text: np.ndarray, filters: list[np.n
 def _frequent_codes(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     """Codes of the windows, one word longer than the filters, that occur often enough.
 
-    ``place`` says where one of them stands: its shard and its position there.
+    ``n`` is how often. ``place`` says where one of them stands: its shard and its position there.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, (lang, words, text) in zip(batch.column("shard").to_pylist(), _rows([batch])):
-                *_, (starts, codes) = _windows(lang, words, text, filters)
+            for i, shard in enumerate(batch.column("shard").to_pylist()):
+                *_, (starts, codes) = _windows(_numbers(batch, "codes", i, np.uint64), _numbers(batch, "text", i, np.int32), filters)
                 codes, first, times = np.unique(codes, return_index=True, return_counts=True)
                 columns = codes.view(np.int64), times, shard << POSITION_BITS | starts[first]
-                for i in range(0, len(codes), 25_000):
-                    yield pa.RecordBatch.from_arrays([pa.array(c[i : i + 25_000]) for c in columns], ["code", "n", "place"])
+                for k in range(0, len(codes), BATCH_ROWS):
+                    yield pa.RecordBatch.from_arrays([pa.array(c[k : k + BATCH_ROWS]) for c in columns], ["code", "n", "place"])
 
     # Most windows are rare, so adding up before the shuffle would only fill memory. A frequent one
     # comes once per shard.
-    found = texts.mapInArrow(count, "code long, n long, place long").repartition("code")
+    found = texts.select("shard", "codes", "text").mapInArrow(count, "code long, n long, place long").repartition("code")
     counts = found.groupBy("code").agg(F.sum("n").alias("n"), F.min("place").alias("place"))
-    return stored(counts.filter(F.col("n") >= MIN_COUNT).select("code", "place"), "codes")
+    return stored(counts.filter(F.col("n") >= MIN_COUNT), "codes")
 
 
 def _filter_of(codes: DataFrame) -> np.ndarray:
@@ -142,74 +151,72 @@ def _filter_of(codes: DataFrame) -> np.ndarray:
     return table
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Phrases that may be frequent, level by level: a phrase only if all its parts are.
+def candidates(texts: DataFrame) -> tuple[DataFrame, list[np.ndarray]]:
+    """Phrases of one to three words that may be frequent, level by level: a phrase only if all its parts are.
 
-    Returns ``lang``, ``phrase`` (its words in an array) and ``id``. Holds every phrase of
-    two or three words with MIN_COUNT occurrences, and the single words in these. Windows are
-    compared by 64-bit codes, and each frequent one is spelled out at one of its places.
+    Returns ``length``, ``n`` and one ``place`` of each, and a filter per length that lets all of them pass.
+    Windows are compared by 64-bit codes, so ``n`` may count a few others too.
     """
     filters, found = [], None
     for length in range(1, LONGEST + 1):
         codes = _frequent_codes(texts, filters)
         filters.append(_filter_of(codes))
-        if length > 1:
-            position = F.col("place").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
-            places = codes.select(F.shiftright("place", POSITION_BITS).alias("shard"), position.alias("start"), F.lit(length).alias("length"))
-            found = places if found is None else found.unionByName(places)
-    wanted = found.groupBy("shard").agg(F.collect_list("start").alias("starts"), F.collect_list("length").alias("lengths"))
+        level = codes.select("place", "n", F.lit(length).alias("length"))
+        found = level if found is None else found.unionByName(level)
+    return found, filters
+
+
+def most_frequent(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """The words (``phrase``) and ``lang`` of the most frequent candidates, TRIE_PHRASES or somewhat fewer."""
+    total = found.count()
+    if total > TRIE_PHRASES:
+        least = found.agg(F.percentile_approx("n", 1 - TRIE_PHRASES / total, 10_000)).first()[0]
+        found = found.filter(F.col("n") > least)
+    position = F.col("place").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
+    wanted = found.groupBy(F.shiftright("place", POSITION_BITS).alias("shard")).agg(
+        F.collect_list(F.struct(position.alias("start"), "length")).alias("spans")
+    )
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, (lang, words, text) in enumerate(_rows([batch])):
-                starts, lengths = batch.column("starts")[i].as_py(), batch.column("lengths")[i].as_py()
-                for k in range(0, len(starts), 25_000):
-                    spans = zip(starts[k : k + 25_000], lengths[k : k + 25_000])
-                    phrases = [[words[w].decode() for w in text[start : start + length].tolist()] for start, length in spans]
-                    yield pa.RecordBatch.from_pydict({"lang": [lang] * len(phrases), "phrase": phrases})
-
-    several = stored(texts.join(wanted, "shard").mapInArrow(spell, "lang string, phrase array<string>"), "phrases")
-    single = several.select("lang", F.explode("phrase").alias("word")).distinct().select("lang", F.array("word").alias("phrase"))
-    return stored(several.unionByName(single).withColumn("id", F.monotonically_increasing_id()), "candidates")
-
-
-def _count_in(texts: DataFrame, trie: Trie, ids: np.ndarray) -> DataFrame:
-    """(id, n) of the trie's phrases, summed over all texts."""
-    shared = texts.sparkSession.sparkContext.broadcast((trie, ids))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, ids = shared.value
-        total = np.zeros(trie.size + 1, dtype=np.int64)
-        for lang, words, text in _rows(batches):
-            start = trie.advance(np.array([ROOT]), trie.symbols([_language(lang)]))
-            symbols = trie.symbols([b"", *words[1:]])
-            first = trie.advance(np.repeat(start, len(symbols)), symbols)
-            places = np.flatnonzero(first[text])
-            states = first[text[places]]
-            for length in range(1, LONGEST + 1):
-                total += np.bincount(trie.phrase[states] + 1, minlength=trie.size + 1)
-                if length == LONGEST:
-                    break
-                # Every text ends with a break, so a live place always has a next one.
-                states = trie.advance(states, symbols[text[places + length]])
-                places, states = places[states > 0], states[states > 0]
-        seen = np.flatnonzero(total[1:])
-        yield pa.RecordBatch.from_arrays([pa.array(ids[seen]), pa.array(total[1:][seen])], ["id", "n"])
-
-    return texts.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-
-
-def _trie_of(phrases: DataFrame) -> tuple[Trie, np.ndarray]:
-    """A trie of phrases that start with their language, and the phrases' ids in its order."""
-    table = phrases.select("id", "lang", "phrase").toArrow().combine_chunks()
-    lists, langs = (pa.concat_arrays(table[c].chunks or [pa.array([], table[c].type)]) for c in ("phrase", "lang"))
-    sizes = lists.value_lengths().to_numpy()
-    langs, words = langs.dictionary_encode(), lists.flatten().dictionary_encode()
-    names = [*map(_language, langs.dictionary.to_pylist()), *(w.encode() for w in words.dictionary.to_pylist())]
-    paths = np.zeros((len(sizes), LONGEST + 1), dtype=np.int32)
-    paths[:, 0] = langs.indices.to_numpy() + 1
-    paths[:, 1:][np.arange(LONGEST) < sizes[:, None]] = words.indices.to_numpy() + len(langs.dictionary) + 1
-    return build(names, paths), table["id"].to_numpy()
+            for i, lang in enumerate(batch.column("lang").to_pylist()):
+                words, text = batch.column("words")[i].values, _numbers(batch, "text", i, np.int32)
+                starts, lengths = (c.to_numpy() for c in batch.column("spans")[i].values.flatten())
+                for length in range(1, LONGEST + 1):
+                    phrases = _spelled(words, text, starts[lengths == length], length)
+                    for k in range(0, len(phrases), BATCH_ROWS):
+                        part = phrases[k : k + BATCH_ROWS]
+                        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part), pa.string()), part], ["lang", "phrase"])
+
+    return texts.select("shard", "lang", "words", "text").join(wanted, "shard").mapInArrow(spell, "lang string, phrase string")
+
+
+def _spelled(words: pa.Array, text: np.ndarray, starts: np.ndarray, length: int) -> pa.Array:
+    """The windows of ``length`` words at ``starts``, joined by spaces."""
+    columns = [words.take(pa.array(text[starts + k])) for k in range(length)]
+    return pc.binary_join_element_wise(*columns, b" ").cast(pa.string())
+
+
+def _distinct(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """One start of each different window of ``length`` words at ``starts``, and how often it occurs there."""
+    key, n_words = text[starts].astype(np.int64), int(text.max(initial=0)) + 1
+    for k in range(1, length):
+        if k > 1:
+            key = np.unique(key, return_inverse=True)[1]
+        key = key * n_words + text[starts + k]
+    _, first, times = np.unique(key, return_index=True, return_counts=True)
+    return starts[first], times
+
+
+def _trie_of(phrases: DataFrame) -> tuple[Trie, pa.Table]:
+    """A trie of phrases that start with their language, and the phrases in its order."""
+    table = phrases.toArrow().combine_chunks()
+    names: dict[bytes, int] = {}
+    paths = np.zeros((len(table), LONGEST + 1), dtype=np.int32)
+    for row, (lang, phrase) in enumerate(zip(table["lang"].to_pylist(), table["phrase"].to_pylist())):
+        for k, name in enumerate([_language(lang), *phrase.encode().split(b" ")]):
+            paths[row, k] = names.setdefault(name, len(names) + 1)
+    return build(list(names), paths), table
 
 
 def _language(lang: str) -> bytes:
@@ -217,21 +224,44 @@ def _language(lang: str) -> bytes:
     return b"\t" + lang.encode()
 
 
-def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``phrases`` with ``n``, how often each occurs in the texts of its language.
+def count_phrases(texts: DataFrame) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of every phrase with MIN_COUNT occurrences in the texts of its language.
 
-    Phrases go into tries of bounded size. Each trie is sent to all tasks, which follow it
-    from every word of their texts at once.
+    One pass over the texts counts them all. The most frequent phrases stand in a trie, which each task follows from
+    every word of its texts at once, so that it sends one sum for each of them. The others are sent as they are found.
     """
-    tries = -(-phrases.count() // TRIE_PHRASES)
-    counts = None
-    for number in range(tries):
-        own = phrases.filter(F.pmod("id", F.lit(tries)) == number) if tries > 1 else phrases
-        found = stored(_count_in(texts, *_trie_of(own)), "counts")
-        counts = found if counts is None else counts.unionByName(found)
-    if counts is None:
-        return phrases.withColumn("n", F.lit(0).cast("long"))
-    return phrases.join(counts, "id").select("lang", "phrase", "n")
+    found, filters = candidates(texts)
+    shared = texts.sparkSession.sparkContext.broadcast((*_trie_of(most_frequent(texts, found)), filters))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie, known, filters = shared.value
+        total = np.zeros(trie.size, dtype=np.int64)
+        for batch in batches:
+            for i, lang in enumerate(batch.column("lang").to_pylist()):
+                words, text = batch.column("words")[i].values, _numbers(batch, "text", i, np.int32)
+                symbols = trie.symbols([b"", *words[1:].to_numpy(zero_copy_only=False)])
+                states = np.repeat(trie.advance(np.array([ROOT]), trie.symbols([_language(lang)])), len(text))
+                for length, (starts, _) in enumerate(_windows(_numbers(batch, "codes", i, np.uint64), text, filters), 1):
+                    # Every text ends with a break, so a window never reaches over its end.
+                    reached = trie.advance(states[starts], symbols[text[starts + length - 1]])
+                    states[starts] = reached
+                    phrase = trie.phrase[reached]
+                    total += np.bincount(phrase[phrase >= 0], minlength=trie.size)
+                    places, times = _distinct(text, starts[phrase < 0], length)
+                    for k in range(0, len(places), BATCH_ROWS):
+                        part = _spelled(words, text, places[k : k + BATCH_ROWS], length)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([lang] * len(part), pa.string()), part, pa.array(times[k : k + BATCH_ROWS])], ["lang", "phrase", "n"]
+                        )
+        seen = np.flatnonzero(total)
+        for k in range(0, len(seen), BATCH_ROWS):
+            part = seen[k : k + BATCH_ROWS]
+            yield from known.take(part).append_column("n", pa.array(total[part])).combine_chunks().to_batches()
+
+    # Adding up before the shuffle would save little, as above.
+    counts = texts.select("lang", "words", "codes", "text").mapInArrow(count, "lang string, phrase string, n long")
+    counts = counts.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return counts.filter(F.col("n") >= MIN_COUNT).withColumn("phrase", F.split("phrase", " "))
 
 
 def collocations(docs: DataFrame) -> DataFrame:
@@ -246,8 +276,8 @@ def collocations(docs: DataFrame) -> DataFrame:
     words of the language. Ties go to the more frequent phrase, then to the smaller text.
     """
     texts = shards(docs)
-    counted = stored(count_phrases(texts, candidates(texts)), "phrase-counts")
-    several = counted.filter((F.size("phrase") > 1) & (F.col("n") >= MIN_COUNT)).withColumnRenamed("n", "a")
+    counted = stored(count_phrases(texts), "phrase-counts")
+    several = counted.filter(F.size("phrase") > 1).withColumnRenamed("n", "a")
     part = lambda name: counted.select("lang", F.col("phrase").alias(f"{name}_part"), F.col("n").alias(name))
     cuts = (
         several.withColumn("k", F.explode(F.sequence(F.lit(1), F.size("phrase") - 1)))

@@ -43,6 +43,15 @@ def test_small_shards_tries_and_filters(spark, texts, monkeypatch):
     assert found(spark, texts) == brute.collocations([r[1:] for r in texts], top=20)
 
 
+def test_one_trie_however_many_phrases(spark, texts, monkeypatch):
+    """Each trie costs a pass over all texts, so their number must not grow with the texts."""
+    sizes = []
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 50)
+    monkeypatch.setattr(phrases, "build", lambda words, paths: sizes.append(len(paths)) or tries.build(words, paths))
+    assert found(spark, texts) == brute.collocations([r[1:] for r in texts])
+    assert len(sizes) == 1 and 0 < sizes[0] <= 50
+
+
 @pytest.mark.parametrize("n_words", [1, 200, 3000])
 def test_trie_holds_exactly_its_phrases(n_words):
     r = np.random.default_rng(1)
