@@ -47,7 +47,8 @@ def sales_fact(items: DataFrame, orders_customers: DataFrame, products: DataFram
     )
     it = items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
     pr = products.select("product_id", "product_category_name_english")
-    joined = it.join(oc, "order_id", "inner").join(pr, "product_id", "inner")
+    # Products first: they add one column, orders and customers seven.
+    joined = it.join(pr, "product_id", "inner").join(oc, "order_id", "inner")
     return joined.withColumn("revenue", revenue()).select(*SALES_FACT_COLUMNS)
 
 

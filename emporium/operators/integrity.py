@@ -62,6 +62,20 @@ def tag_violations(child: DataFrame, checks: Sequence[tuple[str, DataFrame]]) ->
     return df.withColumn(VIOLATION, tag).drop(*[f"__ok{i}" for i in range(len(checks))])
 
 
+def missing_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null values of ``key`` in ``child`` that no parent row has."""
+    return find_orphans(child.select(key).where(F.col(key).isNotNull()).distinct(), parent, key)
+
+
+def tag_missing(child: DataFrame, checks: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """Like ``tag_violations``, but each check comes with its column's ``missing_keys``."""
+    df, tag = child, F
+    for i, (column, missing) in enumerate(checks):
+        df = df.join(missing.select(F.col(column).alias(f"__key{i}")), F.col(column) == F.col(f"__key{i}"), "left")
+        tag = tag.when(F.col(column).isNull() | F.col(f"__key{i}").isNotNull(), F.lit(column))
+    return df.withColumn(VIOLATION, tag).drop(*[f"__key{i}" for i in range(len(checks))])
+
+
 def checks_for(child: str) -> list[ForeignKey]:
     return [fk for fk in FOREIGN_KEYS if fk.child == child]
 

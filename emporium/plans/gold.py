@@ -76,15 +76,53 @@ class Marts:
 
     # Shared inputs -------------------------------------------------------------
 
-    # What several marts are made from; the gold job stores each once.
-    first_inputs = ("sales_fact", "customer_orders", "product_sales")
-    totals = ("sales_by_day", "sales_by_city", "sales_by_product")
+    # What several marts are made from, each group from those before it; the gold job stores each once.
+    shared_inputs = (
+        ("orders_with_customers",),
+        ("sales_fact", "product_sales"),
+        ("sales_by_day", "sales_by_city", "sales_by_product"),
+    )
+    # What the marts read of the shared inputs that have further columns.
+    input_columns = {
+        "orders_with_customers": (
+            "order_id",
+            "order_status",
+            "order_purchase_timestamp",
+            "delivery_duration_days",
+            "customer_id",
+            "customer_unique_id",
+            "customer_city",
+            "customer_state",
+        ),
+        "sales_fact": (
+            "order_id",
+            "product_id",
+            "seller_id",
+            "revenue",
+            "order_purchase_timestamp",
+            "customer_city",
+            "customer_state",
+            "product_category_name_english",
+        ),
+    }
+
+    def input(self, name: str) -> DataFrame:
+        """The shared input ``name`` with the columns that marts read."""
+        owner = self.layers if name == "orders_with_customers" else self
+        df = getattr(owner, name)()
+        return df.select(*self.input_columns.get(name, df.columns))
 
     def use_stored_inputs(self, **inputs: DataFrame) -> None:
         """Build the marts from already stored copies of the shared inputs named."""
+        if "orders_with_customers" in inputs:
+            self.layers.use_orders_with_customers(inputs["orders_with_customers"])
         self._cache.update({f"__{name}": df for name, df in inputs.items()})
         self._stored_fact = self._stored_fact or "sales_fact" in inputs
 
+    def use_stored_marts(self, **marts: DataFrame) -> None:
+        """Build further marts from already stored ones."""
+        self._cache.update(marts)
+
     def _shared(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
         if key not in self._cache:
             self._cache[key] = build()

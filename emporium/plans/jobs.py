@@ -14,7 +14,7 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
@@ -29,12 +29,13 @@ from emporium.operators import marts as m
 from emporium.operators import quality
 from emporium.operators.bronze import conform_types, dedup_exact, drift_findings, stamp_lineage
 from emporium.operators.cleansing import ACCEPTED, IMPUTED, tag_rows, translate_category
-from emporium.operators.integrity import VIOLATION, checks_for, tag_violations
+from emporium.operators.integrity import VIOLATION, checks_for, missing_keys, tag_missing
 from emporium.plans.gold import Marts
 from emporium.plans.layers import Layers
 from emporium.plans.serving_tables import SERVING_TABLES, ServingTable, conform, constraint_counts, repeated_key_count
 from emporium.session import work_dir
 from emporium.sources.raw import read_raw_table, table_path
+from emporium.sources.sinks import write_parquet
 
 log = logging.getLogger(__name__)
 T = TypeVar("T")
@@ -67,6 +68,9 @@ def _schema(*fields: tuple[str, object]) -> StructType:
 
 # Bronze ----------------------------------------------------------------------------------
 
+# Hashes of repeated rows that are sent to every task; a table with more is deduplicated as a whole.
+MAX_REPEATED = 1_000_000
+
 BRONZE_REPORT = _schema(
     ("table_name", StringType()),
     ("input_rows", LongType()),
@@ -77,6 +81,18 @@ BRONZE_REPORT = _schema(
 )
 
 
+def _dedup_repeated(rows: DataFrame, work_path: str) -> DataFrame:
+    """``dedup_exact``, but only rows whose hash occurs more than once pass a shuffle."""
+    code = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
+    counts = rows.groupBy(code.alias("__code")).agg(F.count(F.lit(1)).alias("__n"))
+    repeated = write_parquet(counts.filter(F.col("__n") > 1).select("__code"), work_path)
+    if repeated.count() > MAX_REPEATED:
+        return dedup_exact(rows)
+    coded, repeated = rows.withColumn("__code", code), F.broadcast(repeated)
+    once = coded.join(repeated, "__code", "left_anti").drop("__code")
+    return once.unionByName(dedup_exact(coded.join(repeated, "__code", "left_semi").drop("__code")))
+
+
 def run_bronze(
     spark: SparkSession,
     raw_dir: str,
@@ -84,8 +100,9 @@ def run_bronze(
     fmt: str = "parquet",
     strict: bool = False,
     ingested_at: datetime | None = None,
+    tables: Sequence[str] = RAW_TABLES,
 ) -> DataFrame:
-    """Type, deduplicate and stamp the nine raw tables into ``bronze_dir/<table>``.
+    """Type, deduplicate and stamp the raw tables, all nine by default, into ``bronze_dir/<table>``.
 
     Schema findings are logged; with ``strict`` a missing contract column fails
     the job.
@@ -93,7 +110,7 @@ def run_bronze(
     run_time = ingested_at or datetime.now(timezone.utc)
 
     findings = {}
-    for name in RAW_TABLES:
+    for name in tables:
         findings[name] = drift_findings(name, read_raw_table(spark, raw_dir, name, fmt).schema, CONTRACTS[name])
         for f in findings[name]:
             log.warning("schema %s: %s %s (expected %s, found %s)", name, f[2], f[1], f[3], f[4])
@@ -103,21 +120,21 @@ def run_bronze(
 
     def ingest(name: str) -> tuple:
         raw = read_raw_table(spark, raw_dir, name, fmt)
-        deduped = dedup_exact(conform_types(raw, CONTRACTS[name]))
+        deduped = _dedup_repeated(conform_types(raw, CONTRACTS[name]), f"{bronze_dir}/_work/repeated_{name}")
         source = table_path(raw_dir, name, fmt).rsplit("/", 1)[-1]
-        stamp_lineage(deduped, source, run_time).write.mode("overwrite").parquet(f"{bronze_dir}/{name}")
-        n_in, n_out = raw.count(), spark.read.parquet(f"{bronze_dir}/{name}").count()
+        n_out = write_parquet(stamp_lineage(deduped, source, run_time), f"{bronze_dir}/{name}").count()
+        n_in = raw.count()
         valid = not any(f[5] == "error" for f in findings[name])
         warnings = sum(1 for f in findings[name] if f[5] == "warning")
         return (name, n_in, n_out, n_in - n_out, valid, warnings)
 
-    report = run_concurrently([lambda name=name: ingest(name) for name in RAW_TABLES])
+    report = run_concurrently([lambda name=name: ingest(name) for name in tables])
     return _rows(spark, report, BRONZE_REPORT)
 
 
-def read_layer(spark: SparkSession, layer_dir: str) -> dict[str, DataFrame]:
-    """The nine tables of a written layer."""
-    return {name: spark.read.parquet(f"{layer_dir}/{name}") for name in RAW_TABLES}
+def read_layer(spark: SparkSession, layer_dir: str, tables: Sequence[str] = RAW_TABLES) -> dict[str, DataFrame]:
+    """The tables of a written layer."""
+    return {name: spark.read.parquet(f"{layer_dir}/{name}") for name in tables}
 
 
 # Silver ----------------------------------------------------------------------------------
@@ -140,6 +157,8 @@ def run_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> DataFra
     rows carry what happened to them, and the write that keeps the good ones counts all of
     them on their way. It counts behind the last shuffle, where Spark takes every
     partition's figures once, even if a lost executor makes it repeat earlier stages.
+    Keys without a parent are found first, from the key columns alone. They are few as a rule, so
+    that whole rows need no shuffle to be checked.
     """
     bronze = read_layer(spark, bronze_dir)
     silver: dict[str, DataFrame] = {}
@@ -150,7 +169,8 @@ def run_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> DataFra
             rows = translate_category(rows, silver["category_translation"])
         fks = checks_for(name)
         if fks:
-            rows = tag_violations(rows, [(fk.column, silver[fk.parent]) for fk in fks])
+            missing = [(fk.column, missing_keys(rows, silver[fk.parent], fk.column)) for fk in fks]
+            rows = tag_missing(rows, [(c, write_parquet(keys, f"{silver_dir}/_work/{name}_without_{c}")) for c, keys in missing])
         else:
             rows = rows.withColumn(VIOLATION, F.lit(None).cast("string"))
         accepted, orphaned = F.col(ACCEPTED), F.col(VIOLATION).isNotNull()
@@ -163,7 +183,7 @@ def run_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> DataFra
             F.count_if(F.col(IMPUTED)).alias("imputed"),
         )
         kept = counted.filter(accepted & ~orphaned).drop(ACCEPTED, IMPUTED, VIOLATION)
-        kept.write.mode("overwrite").parquet(f"{silver_dir}/{name}")
+        write_parquet(kept, f"{silver_dir}/{name}")
         n = ledger.get
         return (name, n["input"], n["output"], n["input"] - n["output"], n["violations"], n["imputed"])
 
@@ -204,29 +224,25 @@ def run_gold(
 ) -> DataFrame:
     """Build the 21 marts from silver, write each under its domain, gate their quality.
 
-    What several marts need is written once as a work table and read back: first the
-    item-grain sales fact, the order-grain customer values and the product sums, then
+    What several marts need is written once as a work table and read back: first orders
+    with their customers, then the item-grain sales fact and the product sums, then
     sales by day, city and product. Weeks, months, years, states and categories are added up from
     those, so few marts scan the whole fact.
     """
     marts = Marts(Layers.from_silver(spark, read_layer(spark, silver_dir)), vip_threshold, high_value_threshold)
 
-    def store(name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{gold_dir}/_work/{name}")
-
-    for step in (Marts.first_inputs, Marts.totals):
-        inputs = {name: getattr(marts, name)() for name in step}
-        run_concurrently([lambda name=name, df=df: store(name, df) for name, df in inputs.items()])
-        marts.use_stored_inputs(**{name: spark.read.parquet(f"{gold_dir}/_work/{name}") for name in step})
+    for step in Marts.shared_inputs:
+        inputs = {name: marts.input(name) for name in step}
+        saved = run_concurrently([lambda name=name: write_parquet(inputs[name], f"{gold_dir}/_work/{name}") for name in step])
+        marts.use_stored_inputs(**dict(zip(step, saved)))
 
-    def write(name: str) -> tuple:
-        path = mart_path(gold_dir, name)
-        marts.get(name).write.mode("overwrite").parquet(path)
-        return (name, m.MART_DOMAINS[name], spark.read.parquet(path).count())
+    def write(names: list[str]) -> list[tuple]:
+        plans = {name: marts.get(name) for name in names}  # built on this thread before writing concurrently
+        saved = run_concurrently([lambda name=name: write_parquet(plans[name], mart_path(gold_dir, name)) for name in names])
+        return [(name, m.MART_DOMAINS[name], mart.count()) for name, mart in zip(names, saved)]
 
-    for name in Marts.names:
-        marts.get(name)  # build every plan on this thread before writing concurrently
-    written = run_concurrently([lambda name=name: write(name) for name in GATED_MARTS])
+    written = write(list(GATED_MARTS))
+    marts.use_stored_marts(**{name: read_mart(spark, gold_dir, name) for name in GATED_MARTS})
     gate = quality.mart_quality_gate(*[read_mart(spark, gold_dir, name) for name in GATED_MARTS]).collect()
     failed = [r["check_name"] for r in gate if not r["passed"]]
     if failed:
@@ -235,7 +251,7 @@ def run_gold(
             raise ValueError(f"mart quality gate failed: {failed}")
 
     rest = [name for name in Marts.names if name not in GATED_MARTS]
-    written += run_concurrently([lambda name=name: write(name) for name in rest])
+    written += write(rest)
     return _rows(spark, sorted(written, key=lambda row: Marts.names.index(row[0])), GOLD_REPORT)
 
 
@@ -302,7 +318,7 @@ def stage_table(spark: SparkSession, mart: DataFrame, spec: ServingTable, root:
     """
     version = _new_version(root, spec)
     obs = Observation(f"stage_{spec.table}_{uuid.uuid4().hex[:8]}")
-    conform(mart, spec).observe(obs, *constraint_counts(spec)).write.mode("overwrite").parquet(version)
+    write_parquet(conform(mart, spec).observe(obs, *constraint_counts(spec)), version)
     counts = dict(obs.get)
     if spec.keys:
         counts["repeated_keys"] = repeated_key_count(spark.read.parquet(version), spec.keys)
@@ -437,7 +453,7 @@ def build_semantic_layer(
         obs = Observation(f"{table}_rows")
         spark.table(f"{database}.{view}").observe(obs, F.count(F.lit(1)).alias("n")).write.mode(
             "overwrite"
-        ).option("path", f"{model_dir}/{table}").saveAsTable(f"{database}.{table}")
+        ).option("path", f"{model_dir}/{table}").option("compression", "zstd").saveAsTable(f"{database}.{table}")
         n = obs.get["n"]
         rows.append((view, "view", spec.table, n))
         rows.append((table, "table", view, n))

@@ -223,6 +223,10 @@ class Layers:
             self._cache["orders_customers"] = orders.join(customers, "customer_id", "inner")
         return self._cache["orders_customers"]
 
+    def use_orders_with_customers(self, stored: DataFrame) -> None:
+        """Take orders with customers from a stored copy from now on."""
+        self._cache["orders_customers"] = stored
+
     def items_for_products(self) -> DataFrame:
         """Silver items, less the product check (the caller inner-joins products)."""
         return self._items(order=True, product=False, seller=True)

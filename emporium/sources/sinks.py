@@ -15,9 +15,10 @@ def write_parquet(
 ) -> DataFrame:
     """Write ``df`` as Parquet and return a DataFrame reading it back.
 
-    With ``partition_by``, later filters on those columns prune whole folders.
+    With ``partition_by``, later filters on those columns prune whole folders. Most of what the
+    tables hold are long keys, which zstd stores in about half the space of Spark's default.
     """
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
