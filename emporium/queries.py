@@ -18,9 +18,11 @@ from emporium.functions.numeric import exact_sum, money
 from emporium.operators import bronze as b
 from emporium.operators import insights, integrity, places, profiling, quality, reports, serving, timelines
 from emporium.operators import marts as m
+from emporium.plans import jobs
 from emporium.plans.gold import Marts
 from emporium.plans.layers import Layers
 from emporium.session import work_dir
+from emporium.sources.sinks import write_parquet
 
 
 def _marts(spark: SparkSession, data_dir: str) -> Marts:
@@ -202,8 +204,17 @@ def accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declared unique and not-null tests on the mart models."""
-    mm = _marts(spark, data_dir)
+    """Declared unique and not-null tests on the mart models.
+
+    Several tests read the same model and several models the same tables, so tables, sales and models are
+    stored once, in the session's shared folder.
+    """
+    root = work_dir(spark, "column-tests")
+    tables = [name for name in RAW_TABLES if name not in ("geolocation", "order_payments")]
+    jobs.run_bronze(spark, data_dir, f"{root}/bronze", tables=tables)
+    mm = Marts(Layers.from_bronze(spark, jobs.read_layer(spark, f"{root}/bronze", tables)))
+    for name in ("orders_with_customers", "sales_fact"):
+        mm.use_stored_inputs(**{name: write_parquet(mm.input(name), f"{root}/{name}")})
     models = {
         "fct_sales_daily": mm.get("daily_sales"),
         "dim_sales_revenue_by_state": mm.get("revenue_by_state"),
@@ -211,7 +222,7 @@ def column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
         "dim_sales_revenue_by_city": mm.get("revenue_by_city"),
         "fct_executive_kpis": mm.get("executive_kpis"),
     }
-    return quality.column_tests(models)
+    return quality.column_tests({name: write_parquet(model, f"{root}/{name}") for name, model in models.items()})
 
 
 REVENUE_MARTS = (

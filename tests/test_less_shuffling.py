@@ -2,6 +2,7 @@
 
 import pytest
 
+from emporium import queries
 from emporium.plans import jobs
 from emporium.session import work_dir
 
@@ -22,3 +23,8 @@ def test_only_repeated_rows_are_deduplicated(spark, monkeypatch, limit):
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(set(sellers), key=str)
     assert (report["input_rows"], report["output_rows"]) == (6, 4)
     assert seen == [3 if limit else 6]
+
+
+def test_column_tests_read_stored_models(spark, sf001):
+    """Ten tests on five models: none goes back to the raw tables."""
+    assert not [f for f in queries.column_tests(spark, sf001).inputFiles() if sf001 in f]
