@@ -3,6 +3,7 @@
 import pytest
 
 from emporium import queries
+from emporium.operators.integrity import VIOLATION, missing_keys, tag_missing, tag_violations
 from emporium.plans import jobs
 from emporium.session import work_dir
 
@@ -28,3 +29,14 @@ def test_only_repeated_rows_are_deduplicated(spark, monkeypatch, limit):
 def test_column_tests_read_stored_models(spark, sf001):
     """Ten tests on five models: none goes back to the raw tables."""
     assert not [f for f in queries.column_tests(spark, sf001).inputFiles() if sf001 in f]
+
+
+def test_missing_keys_tag_like_parents(spark):
+    """Made-up rows with known, unknown and null keys; parents repeat and have nulls."""
+    rows = [(a, b, n) for a in ("a1", "a2", None) for b in ("b1", "b2", None) for n in (1, 1)]
+    child = spark.createDataFrame(rows, "a string, b string, n int")
+    parents = {"a": spark.createDataFrame([("a1",), ("a1",), (None,)], "a string"), "b": spark.createDataFrame([("b2",)], "b string")}
+    want = tag_violations(child, list(parents.items()))
+    found = tag_missing(child, [(key, missing_keys(child, parent, key)) for key, parent in parents.items()])
+    tagged = lambda df: sorted(map(tuple, df.select("a", "b", "n", VIOLATION).collect()), key=str)
+    assert tagged(found) == tagged(want)
