@@ -1,11 +1,13 @@
 """Jobs move few whole rows between tasks: only those that repeat, and none to check keys."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from emporium import queries
 from emporium.operators.integrity import VIOLATION, missing_keys, tag_missing, tag_violations
 from emporium.plans import jobs
 from emporium.session import work_dir
+from emporium.sources.sinks import write_parquet
 
 
 @pytest.mark.parametrize("limit", [jobs.MAX_REPEATED, 0])
@@ -40,3 +42,9 @@ def test_missing_keys_tag_like_parents(spark):
     found = tag_missing(child, [(key, missing_keys(child, parent, key)) for key, parent in parents.items()])
     tagged = lambda df: sorted(map(tuple, df.select("a", "b", "n", VIOLATION).collect()), key=str)
     assert tagged(found) == tagged(want)
+
+
+def test_tables_are_stored_small(spark):
+    """Long keys take about half the space with zstd, in serving tables and every layer before."""
+    path = work_dir(spark, "test-small")
+    assert write_parquet(spark.range(3), path).select(F.input_file_name()).first()[0].endswith(".zstd.parquet")
