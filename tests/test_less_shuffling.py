@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from emporium import queries
 from emporium.operators.integrity import VIOLATION, missing_keys, tag_missing, tag_violations
 from emporium.plans import jobs
+from emporium.plans.gold import Marts
+from emporium.plans.layers import Layers
 from emporium.session import work_dir
 from emporium.sources.sinks import write_parquet
 
@@ -48,3 +50,10 @@ def test_tables_are_stored_small(spark):
     """Long keys take about half the space with zstd, in serving tables and every layer before."""
     path = work_dir(spark, "test-small")
     assert write_parquet(spark.range(3), path).select(F.input_file_name()).first()[0].endswith(".zstd.parquet")
+
+
+def test_marts_build_on_stored_marts(spark):
+    """Made-up customers: counts of repeat customers come from the stored values, not from all orders again."""
+    marts = Marts(Layers.from_silver(spark, {}))
+    marts.use_stored_marts(customer_lifetime_value=spark.sql("SELECT 'x' AS customer_unique_id, true AS is_repeat_customer"))
+    assert [tuple(r) for r in marts.get("repeat_customer_stats").collect()] == [(True, 1)]
