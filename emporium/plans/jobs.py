@@ -30,6 +30,7 @@ from emporium.operators import quality
 from emporium.operators.bronze import conform_types, dedup_exact, drift_findings, stamp_lineage
 from emporium.operators.cleansing import ACCEPTED, IMPUTED, tag_rows, translate_category
 from emporium.operators.integrity import VIOLATION, checks_for, missing_keys, tag_missing
+from emporium.operators.prefilter import with_possible_match
 from emporium.plans.gold import Marts
 from emporium.plans.layers import Layers
 from emporium.plans.serving_tables import SERVING_TABLES, ServingTable, conform, constraint_counts, repeated_key_count
@@ -68,8 +69,8 @@ def _schema(*fields: tuple[str, object]) -> StructType:
 
 # Bronze ----------------------------------------------------------------------------------
 
-# Hashes of repeated rows that are sent to every task; a table with more is deduplicated as a whole.
-MAX_REPEATED = 1_000_000
+# With more hashes of repeated rows than this, most rows look repeated, so the table is deduplicated as a whole.
+MAX_REPEATED = 50_000_000
 
 BRONZE_REPORT = _schema(
     ("table_name", StringType()),
@@ -81,16 +82,22 @@ BRONZE_REPORT = _schema(
 )
 
 
-def _dedup_repeated(rows: DataFrame, work_path: str) -> DataFrame:
-    """``dedup_exact``, but only rows whose hash occurs more than once pass a shuffle."""
-    code = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
+def dedup_repeated(
+    rows: DataFrame, work_path: str, columns: Sequence[str] | None = None, merge: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """``dedup_exact``, but hardly any rows pass a shuffle except those whose hash occurs more than once.
+
+    With ``columns`` and ``merge``, rows equal in ``columns`` alone are merged as ``merge`` does it.
+    """
+    merge = merge or dedup_exact
+    code = F.xxhash64(*[F.col(f"`{c}`") for c in columns or rows.columns])
     counts = rows.groupBy(code.alias("__code")).agg(F.count(F.lit(1)).alias("__n"))
     repeated = write_parquet(counts.filter(F.col("__n") > 1).select("__code"), work_path)
     if repeated.count() > MAX_REPEATED:
-        return dedup_exact(rows)
-    coded, repeated = rows.withColumn("__code", code), F.broadcast(repeated)
-    once = coded.join(repeated, "__code", "left_anti").drop("__code")
-    return once.unionByName(dedup_exact(coded.join(repeated, "__code", "left_semi").drop("__code")))
+        return merge(rows)
+    coded = with_possible_match(rows.withColumn("__code", code), repeated, "__code", "__repeated").drop("__code")
+    part = lambda chosen: coded.filter(chosen).drop("__repeated")
+    return part(~F.col("__repeated")).unionByName(merge(part(F.col("__repeated"))))
 
 
 def run_bronze(
@@ -120,7 +127,7 @@ def run_bronze(
 
     def ingest(name: str) -> tuple:
         raw = read_raw_table(spark, raw_dir, name, fmt)
-        deduped = _dedup_repeated(conform_types(raw, CONTRACTS[name]), f"{bronze_dir}/_work/repeated_{name}")
+        deduped = dedup_repeated(conform_types(raw, CONTRACTS[name]), f"{bronze_dir}/_work/repeated_{name}")
         source = table_path(raw_dir, name, fmt).rsplit("/", 1)[-1]
         n_out = write_parquet(stamp_lineage(deduped, source, run_time), f"{bronze_dir}/{name}").count()
         n_in = raw.count()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from emporium import queries
 from emporium.operators.integrity import VIOLATION, missing_keys, tag_missing, tag_violations
+from emporium.operators.prefilter import with_possible_match
 from emporium.plans import jobs
 from emporium.plans.gold import Marts
 from emporium.plans.layers import Layers
@@ -57,3 +58,11 @@ def test_marts_build_on_stored_marts(spark):
     marts = Marts(Layers.from_silver(spark, {}))
     marts.use_stored_marts(customer_lifetime_value=spark.sql("SELECT 'x' AS customer_unique_id, true AS is_repeat_customer"))
     assert [tuple(r) for r in marts.get("repeat_customer_stats").collect()] == [(True, 1)]
+
+
+def test_rows_without_a_match_are_told_apart(spark):
+    """Every row with a match is flagged, and hardly any other."""
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("code"))
+    flagged = with_possible_match(rows, rows.filter("id % 4 = 0"), "code", "possible").filter("possible")
+    assert flagged.filter("id % 4 = 0").count() == 5_000
+    assert flagged.count() < 5_050
