@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.numeric import exact_sum, money
@@ -75,3 +75,36 @@ def customer_orders(items: DataFrame, orders_customers: DataFrame) -> DataFrame:
             F.col("order_value").cast("double").alias("order_value"),
         )
     )
+
+
+def mark_first(rows: DataFrame, key: str, order: str, flag: str) -> DataFrame:
+    """``rows`` with ``flag``, true for one row of each ``key``."""
+    return rows.withColumn(flag, F.row_number().over(Window.partitionBy(key).orderBy(order)) == 1)
+
+
+def repeated_products(products: DataFrame) -> DataFrame:
+    """Product ids that occur more than once, with their number as ``product_rows``."""
+    return products.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_rows")).filter("product_rows > 1")
+
+
+def order_lines(items: DataFrame, orders_customers: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Silver items with their order and customer, and all that marts need to know of the whole order.
+
+    One shuffle by order serves sales, order values and delivery times. Where a key
+    occurs twice, the flags tell which rows to count: ``first_item`` is true once per order and
+    customer row, ``first_account`` (from ``orders_customers``) once per item and order row, and ``first_line``
+    once per order id. ``product_rows`` says how many products an item's id stands for.
+    """
+    amount = money("price") + money("freight_value")
+    lines = items.join(repeated, "product_id", "left").select(
+        "order_id",
+        "order_item_id",
+        "product_id",
+        "seller_id",
+        revenue().alias("revenue"),
+        amount.alias("__amount"),
+        F.coalesce("product_rows", F.lit(1)).alias("product_rows"),
+    )
+    valued = lines.withColumn("order_value", exact_sum("__amount").over(Window.partitionBy("order_id")).cast("double"))
+    joined = mark_first(valued.drop("__amount"), "order_id", "order_item_id", "first_item").join(orders_customers, "order_id")
+    return mark_first(joined, "order_id", "order_item_id", "first_line").drop("order_item_id")

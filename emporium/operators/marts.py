@@ -40,6 +40,11 @@ def product_totals(items: DataFrame, orders_customers: DataFrame, products: Data
         .groupBy("product_id")
         .agg(exact_sum(money("price") + money("freight_value")).alias("revenue"), F.count(F.lit(1)).alias("items"))
     )
+    return with_categories(sums, products)
+
+
+def with_categories(sums: DataFrame, products: DataFrame) -> DataFrame:
+    """Totals per product id as totals per product and category."""
     named = sums.join(products.select("product_id", "product_category_name_english"), "product_id")
     return add_up(named, "product_id", "product_category_name_english")
 
@@ -76,6 +81,13 @@ def average_order_value(fact: DataFrame) -> DataFrame:
     )
 
 
+def average_order_value_of_lines(lines: DataFrame) -> DataFrame:
+    """``average_order_value`` from ``order_lines``, which know their order already."""
+    orders = F.count_if(F.col("first_line") & F.col("order_value").isNotNull())
+    total = F.sum(money("revenue") * F.col("product_rows"))
+    return lines.agg(mean_2dp_of(total, orders).alias("average_order_value"))
+
+
 def daily_order_counts(fact: DataFrame) -> DataFrame:
     """Per purchase day: item units, distinct orders and revenue.
 

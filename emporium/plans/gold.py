@@ -41,7 +41,7 @@ class Marts:
                 m.add_up(self.sales_by_product(), "product_category_name_english")
             ),
             "top_selling_products": lambda: m.sales_mart(self.sales_by_product(), "total_units_sold"),
-            "average_order_value": lambda: m.average_order_value(self.sales_fact()),
+            "average_order_value": self._average_order_value,
             "customer_lifetime_value": lambda: m.customer_lifetime_value(self.customer_orders(), self.vip, self.high),
             "top_customer_cities": lambda: m.top_customer_cities(self.layers.silver("customers")),
             "repeat_customer_stats": lambda: m.repeat_customer_stats(self.get("customer_lifetime_value")),
@@ -78,8 +78,8 @@ class Marts:
 
     # What several marts are made from, each group from those before it; the gold job stores each once.
     shared_inputs = (
-        ("orders_with_customers",),
-        ("sales_fact", "product_sales"),
+        ("marked_orders", "repeated_products"),
+        ("order_lines", "product_sales"),
         ("sales_by_day", "sales_by_city", "sales_by_product"),
     )
     # What the marts read of the shared inputs that have further columns.
@@ -114,8 +114,9 @@ class Marts:
 
     def use_stored_inputs(self, **inputs: DataFrame) -> None:
         """Build the marts from already stored copies of the shared inputs named."""
-        if "orders_with_customers" in inputs:
-            self.layers.use_orders_with_customers(inputs["orders_with_customers"])
+        for name in ("orders_with_customers", "marked_orders"):
+            if name in inputs:
+                self.layers.use_orders_with_customers(inputs[name])
         self._cache.update({f"__{name}": df for name, df in inputs.items()})
         self._stored_fact = self._stored_fact or "sales_fact" in inputs
 
@@ -128,7 +129,36 @@ class Marts:
             self._cache[key] = build()
         return self._cache[key]
 
+    def marked_orders(self) -> DataFrame:
+        """Orders with customers, where ``first_account`` is true once per order row."""
+        customers = facts.mark_first(self.layers.silver("customers"), "customer_id", "customer_unique_id", "first_account")
+        joined = self.layers.silver("shop_orders").join(customers, "customer_id")
+        columns = (*self.input_columns["orders_with_customers"], "first_account")
+        return self._shared("__marked_orders", lambda: joined.select(*columns))
+
+    def repeated_products(self) -> DataFrame:
+        return self._shared("__repeated_products", lambda: facts.repeated_products(self.layers.silver("products")))
+
+    def order_lines(self) -> DataFrame:
+        orders = self.marked_orders().drop("customer_id", "order_status")
+        return self._shared(
+            "__order_lines",
+            lambda: facts.order_lines(self.layers.silver("order_items"), orders, self.repeated_products()),
+        )
+
+    def _stored_lines(self) -> DataFrame | None:
+        """The order lines, where they are stored already."""
+        return self._cache.get("__order_lines")
+
+    def _average_order_value(self) -> DataFrame:
+        lines = self._stored_lines()
+        return m.average_order_value(self.sales_fact()) if lines is None else m.average_order_value_of_lines(lines)
+
     def sales_fact(self) -> DataFrame:
+        lines = self._stored_lines()
+        if lines is not None:
+            # An item counts once for each product of its id.
+            return lines.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("product_rows").cast("int")))).drop("__copy")
         return self._shared(
             "__sales_fact",
             lambda: facts.sales_fact(
@@ -149,8 +179,11 @@ class Marts:
         )
 
     def sales_by_product(self) -> DataFrame:
-        """From the sales fact where it is stored already, else straight from the items."""
-        if self._stored_fact:
+        """From order lines or the sales fact where they are stored already, else straight from the items."""
+        lines = self._stored_lines()
+        if lines is not None:
+            build = lambda: m.with_categories(m.sales_totals(lines, "product_id"), self.layers.silver("products"))
+        elif self._stored_fact:
             build = lambda: m.sales_totals(self.sales_fact(), "product_id", "product_category_name_english")
         else:
             build = lambda: m.product_totals(
@@ -159,6 +192,9 @@ class Marts:
         return self._shared("__sales_by_product", build)
 
     def customer_orders(self) -> DataFrame:
+        lines = self._stored_lines()
+        if lines is not None:
+            return lines.filter("first_item").select("order_id", "customer_unique_id", "order_value")
         return self._shared(
             "__customer_orders",
             lambda: facts.customer_orders(self.layers.items_for_orders(), self.layers.orders_with_customers()),
@@ -171,6 +207,9 @@ class Marts:
         )
 
     def items_orders(self) -> DataFrame:
+        lines = self._stored_lines()
+        if lines is not None:
+            return lines.filter("first_account").select("seller_id", "delivery_duration_days")
         return self._shared(
             "__items_orders",
             lambda: m.items_with_orders(self.layers.items_for_orders(), self.layers.silver("shop_orders")),

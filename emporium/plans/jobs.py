@@ -232,9 +232,9 @@ def run_gold(
     """Build the 21 marts from silver, write each under its domain, gate their quality.
 
     What several marts need is written once as a work table and read back: first orders
-    with their customers, then the item-grain sales fact and the product sums, then
+    with their customers, then the items with their orders and the product sums, then
     sales by day, city and product. Weeks, months, years, states and categories are added up from
-    those, so few marts scan the whole fact.
+    those, so few marts scan all items, and none joins them to their orders again.
     """
     marts = Marts(Layers.from_silver(spark, read_layer(spark, silver_dir)), vip_threshold, high_value_threshold)
 

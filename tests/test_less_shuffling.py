@@ -11,6 +11,8 @@ from emporium.plans.gold import Marts
 from emporium.plans.layers import Layers
 from emporium.session import work_dir
 from emporium.sources.sinks import write_parquet
+from tests.builders import customer, item, order, product, raw_tables, seller
+from tests.test_jobs import same_rows
 
 
 @pytest.mark.parametrize("limit", [jobs.MAX_REPEATED, 0])
@@ -66,3 +68,30 @@ def test_rows_without_a_match_are_told_apart(spark):
     flagged = with_possible_match(rows, rows.filter("id % 4 = 0"), "code", "possible").filter("possible")
     assert flagged.filter("id % 4 = 0").count() == 5_000
     assert flagged.count() < 5_050
+
+
+def test_marts_from_order_lines_count_repeated_keys(spark):
+    """Made-up tables where ids of orders, customers and products repeat: no mart joins items to orders again."""
+    orders = [order("o1", "c1"), order("o1", "c2", delivered="2022-01-05 10:00:00"), order("o2", "c1", delivered="2022-01-04 10:00:00")]
+    raw = raw_tables(
+        spark,
+        customers=[customer("c1"), customer("c1", "u2", "other"), customer("c2", "u3")],
+        shop_orders=orders,
+        order_items=[item("o1"), item("o1", 2, "p2"), item("o1", 2, "p2", "s2", 7.0), item("o2", 1, "p2", price=None)],
+        products=[product("p1"), product("p2"), product("p2", "dog"), product("p2", "fish")],
+        sellers=[seller("s1"), seller("s2")],
+    )
+    folder = work_dir(spark, "test-lines")
+    for name, df in raw.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    jobs.run_bronze(spark, folder, f"{folder}/bronze")
+    jobs.run_silver(spark, f"{folder}/bronze", f"{folder}/silver")
+    jobs.run_gold(spark, f"{folder}/silver", f"{folder}/gold")
+    lazy = Marts(Layers.from_folder(spark, folder))
+    for name in Marts.names:
+        assert same_rows(jobs.read_mart(spark, f"{folder}/gold", name), lazy.get(name)), name
+
+    marts = Marts(Layers.from_silver(spark, jobs.read_layer(spark, f"{folder}/silver")))
+    marts.use_stored_inputs(order_lines=spark.read.parquet(f"{folder}/gold/_work/order_lines"))
+    for name in ("customer_lifetime_value", "seller_shipping_performance", "average_order_value"):
+        assert "Join" not in marts.get(name)._jdf.queryExecution().optimizedPlan().toString()
