@@ -33,7 +33,7 @@ from emporium.operators.integrity import VIOLATION, checks_for, missing_keys, ta
 from emporium.operators.prefilter import with_possible_match
 from emporium.plans.gold import Marts
 from emporium.plans.layers import Layers
-from emporium.plans.serving_tables import SERVING_TABLES, ServingTable, conform, constraint_counts, repeated_key_count
+from emporium.plans.serving_tables import SERVING_TABLES, ServingTable, conform, constraint_counts, repeated_key_count, repeated_keys
 from emporium.session import work_dir
 from emporium.sources.raw import read_raw_table, table_path
 from emporium.sources.sinks import write_parquet
@@ -360,8 +360,7 @@ def validate_published(spark: SparkSession, spec: ServingTable, database: str, e
         checks.append(F.count_if(any_null).alias("null_keys"))
     found = table.agg(*checks)
     if spec.keys:
-        repeated = table.groupBy(*spec.keys).count().filter(F.col("count") > 1)
-        found = found.crossJoin(repeated.agg(F.count(F.lit(1)).alias("repeated_keys")))
+        found = found.crossJoin(repeated_keys(table, spec.keys).agg(F.count(F.lit(1)).alias("repeated_keys")))
     values = found.first().asDict()
     problems = []
     if values["rows"] != expected_rows:

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.operators.prefilter import with_possible_match
+
 # Serving types by kind of column.
 TYPES = {
     "date": "date",
@@ -210,6 +212,17 @@ def constraint_counts(spec: ServingTable) -> list[Column]:
     return checks
 
 
+def repeated_keys(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The key values that occur in more than one row.
+
+    Keys are compared only where their hashes repeat, so that long keys need no shuffle.
+    """
+    coded = df.select(*keys, F.xxhash64(*keys).alias("__code"))
+    twice = coded.groupBy("__code").agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1")
+    possible = with_possible_match(coded, twice, "__code", "__repeated").filter("__repeated")
+    return possible.groupBy(*keys).agg(F.count(F.lit(1)).alias("count")).filter("count > 1")
+
+
 def repeated_key_count(df: DataFrame, keys: tuple[str, ...]) -> int:
     """How many key values occur in more than one row."""
-    return df.groupBy(*keys).count().filter(F.col("count") > 1).count()
+    return repeated_keys(df, keys).count()

@@ -9,6 +9,7 @@ from emporium.operators.prefilter import with_possible_match
 from emporium.plans import jobs
 from emporium.plans.gold import Marts
 from emporium.plans.layers import Layers
+from emporium.plans.serving_tables import repeated_keys
 from emporium.session import work_dir
 from emporium.sources.sinks import write_parquet
 from tests.builders import customer, item, order, product, raw_tables, seller
@@ -95,3 +96,11 @@ def test_marts_from_order_lines_count_repeated_keys(spark):
     marts.use_stored_inputs(order_lines=spark.read.parquet(f"{folder}/gold/_work/order_lines"))
     for name in ("customer_lifetime_value", "seller_shipping_performance", "average_order_value"):
         assert "Join" not in marts.get(name)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_keys_with_equal_hashes_are_compared(spark):
+    """Made-up cities: one key comes twice, one twice with a null, the others once."""
+    rows = [("a", "x"), ("a", "x"), ("a", None), ("a", None), ("a", "y"), ("b", "x")]
+    found = repeated_keys(spark.createDataFrame(rows, "city string, state string"), ("city", "state"))
+    assert {tuple(r) for r in found.collect()} == {("a", "x", 2), ("a", None, 2)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("xxhash64") >= 1
