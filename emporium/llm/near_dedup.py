@@ -20,6 +20,7 @@ from emporium.llm.shingles import (
     shingle_hashes,
 )
 from emporium.llm.store import stored
+from emporium.operators.prefilter import with_possible_match
 
 SIMILARITY_PERCENT = 85
 # Documents that are compared with each other at once; larger groups are dealt into blocks.
@@ -126,11 +127,11 @@ def _compare(dealt: DataFrame, judge: Callable, percent: int) -> DataFrame:
     )
 
 
-def _links_in_groups(members: DataFrame, judge: Callable, percent: int) -> DataFrame:
+def _links_in_groups(members: DataFrame, details: DataFrame, judge: Callable, percent: int) -> DataFrame:
     """Links (a, b) that connect all documents of a group that are alike.
 
-    ``members`` has ``group_id``, ``group_size``, ``first_id`` (the group's smallest doc_id),
-    ``doc_id`` and what ``judge`` looks at. Large groups are dealt into blocks, each with the
+    ``members`` is a stored table of ``group_id``, ``group_size``, ``first_id`` (the group's smallest
+    doc_id) and ``doc_id``. ``details`` has what ``judge`` looks at, by ``doc_id``. Large groups are dealt into blocks, each with the
     group's first document. What a block connects to that document is in one component
     already; only the documents left over then meet all other blocks.
     """
@@ -138,7 +139,7 @@ def _links_in_groups(members: DataFrame, judge: Callable, percent: int) -> DataF
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     every = lambda n: F.sequence(F.lit(0), n - 1)
     is_first = F.col("doc_id") == F.col("first_id")
-    dealt = members.withColumn("left_block", F.lit(0)).withColumn(
+    dealt = members.join(details, "doc_id").withColumn("left_block", F.lit(0)).withColumn(
         "block", F.explode(F.when(is_first, every(blocks)).otherwise(F.array(own)))
     )
     near = stored(_compare(dealt, judge, percent), "compared")
@@ -148,7 +149,8 @@ def _links_in_groups(members: DataFrame, judge: Callable, percent: int) -> DataF
     if left.isEmpty():
         return links(near)
     left_blocks = F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("left_blocks")
-    open_groups = members.join(left.groupBy("group_id").agg(left_blocks), "group_id")
+    # Few groups are left as a rule, so they are chosen before registers or texts are joined.
+    open_groups = members.join(left.groupBy("group_id").agg(left_blocks), "group_id").join(details, "doc_id")
     others = open_groups.withColumn("left_block", F.explode(every(F.col("left_blocks")))).withColumn("block", own)
     waiting = (
         open_groups.join(left, ["group_id", "doc_id"], "left_semi")
@@ -178,16 +180,17 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     banded = stored(firsts.select("doc_id", F.posexplode("bands").alias("band", "key")), "bands")
     size, first = F.count("*").alias("group_size"), F.min("doc_id").alias("first_id")
     shared = banded.groupBy("band", "key").agg(size, first).filter("group_size > 1")
-    placed = banded.join(shared, ["band", "key"]).withColumn("group_id", F.xxhash64("band", "key"))
-    candidates = placed.select("doc_id", "group_id", "group_size", "first_id").join(
-        with_words.select("doc_id", "n_shingles", "registers"), "doc_id"
-    )
-    nearby = connected_components(_links_in_groups(candidates, _estimated, percent)).select(
+    shared = stored(shared, "shared-bands")
+    # Most bands stand alone, so they are left out before the join.
+    possible = with_possible_match(banded, shared, "key", "possible").filter("possible").drop("possible")
+    placed = possible.join(shared, ["band", "key"]).withColumn("group_id", F.xxhash64("band", "key"))
+    candidates = stored(placed.select("doc_id", "group_id", "group_size", "first_id"), "candidates")
+    estimates = with_words.select("doc_id", "n_shingles", "registers")
+    nearby = connected_components(_links_in_groups(candidates, estimates, _estimated, percent)).select(
         F.col("node").alias("doc_id"), F.col("component").alias("group_id"), F.col("component").alias("first_id")
     )
     members = stored(nearby.join(nearby.groupBy("group_id").agg(size), "group_id"), "nearby")
-    texts = members.join(docs.select("doc_id", "text"), "doc_id")
-    linked = connected_components(_links_in_groups(texts, _confirmed, percent))
+    linked = connected_components(_links_in_groups(members, docs.select("doc_id", "text"), _confirmed, percent))
 
     firsts_of = classes.join(linked.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "fingerprint", "n_shingles", F.coalesce("component", "first_id").alias("component_id")

@@ -78,6 +78,15 @@ def test_near_copies_in_blocks(docs, pairs, monkeypatch):
     assert got == brute.near_copies(pairs)
 
 
+def test_only_ids_are_dealt_into_groups(docs, monkeypatch):
+    """Registers and texts join the groups that are compared, and groups are read back, not built again."""
+    seen, find = [], near_dedup._links_in_groups
+    monkeypatch.setattr(near_dedup, "_links_in_groups", lambda members, *rest: seen.append(members) or find(members, *rest))
+    near_dedup.near_duplicates(docs).count()
+    assert [sorted(m.columns) for m in seen] == [["doc_id", "first_id", "group_id", "group_size"]] * 2
+    assert not any("Join" in m._jdf.queryExecution().optimizedPlan().toString() for m in seen)
+
+
 def test_large_group_of_near_copies(spark, monkeypatch):
     # Made-up text; each version replaces another share of its words, so some are alike only through others.
     monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 8)
