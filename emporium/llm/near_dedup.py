@@ -127,6 +127,17 @@ def _compare(dealt: DataFrame, judge: Callable, percent: int) -> DataFrame:
     )
 
 
+def _with_details(members: DataFrame, details: DataFrame) -> DataFrame:
+    """``members`` joined to ``details`` by ``doc_id``.
+
+    Most documents are in no group, so their texts or registers are left out before the join moves any.
+    """
+    code = F.xxhash64("doc_id").alias("__code")
+    coded = details.select("*", code)
+    wanted = with_possible_match(coded, members.select(code), "__code", "__wanted").filter("__wanted")
+    return members.join(wanted.drop("__code", "__wanted"), "doc_id")
+
+
 def _links_in_groups(members: DataFrame, details: DataFrame, judge: Callable, percent: int) -> DataFrame:
     """Links (a, b) that connect all documents of a group that are alike.
 
@@ -139,7 +150,7 @@ def _links_in_groups(members: DataFrame, details: DataFrame, judge: Callable, pe
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     every = lambda n: F.sequence(F.lit(0), n - 1)
     is_first = F.col("doc_id") == F.col("first_id")
-    dealt = members.join(details, "doc_id").withColumn("left_block", F.lit(0)).withColumn(
+    dealt = _with_details(members, details).withColumn("left_block", F.lit(0)).withColumn(
         "block", F.explode(F.when(is_first, every(blocks)).otherwise(F.array(own)))
     )
     near = stored(_compare(dealt, judge, percent), "compared")
@@ -150,7 +161,8 @@ def _links_in_groups(members: DataFrame, details: DataFrame, judge: Callable, pe
         return links(near)
     left_blocks = F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("left_blocks")
     # Few groups are left as a rule, so they are chosen before registers or texts are joined.
-    open_groups = members.join(left.groupBy("group_id").agg(left_blocks), "group_id").join(details, "doc_id")
+    chosen = stored(members.join(left.groupBy("group_id").agg(left_blocks), "group_id"), "open-groups")
+    open_groups = _with_details(chosen, details)
     others = open_groups.withColumn("left_block", F.explode(every(F.col("left_blocks")))).withColumn("block", own)
     waiting = (
         open_groups.join(left, ["group_id", "doc_id"], "left_semi")

@@ -87,6 +87,15 @@ def test_only_ids_are_dealt_into_groups(docs, monkeypatch):
     assert not any("Join" in m._jdf.queryExecution().optimizedPlan().toString() for m in seen)
 
 
+def test_only_grouped_texts_move(spark):
+    """Made-up texts: those in no group are left out before they are joined to the groups."""
+    texts = spark.range(10_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    members = spark.createDataFrame([(1, 7), (2, 7), (1, 9)], "group_id long, doc_id long")
+    joined = near_dedup._with_details(members, texts)
+    assert sorted(map(tuple, joined.select("group_id", "doc_id", "text").collect())) == [(1, 7, "text 7"), (1, 9, "text 9"), (2, 7, "text 7")]
+    assert "getbit" in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_large_group_of_near_copies(spark, monkeypatch):
     # Made-up text; each version replaces another share of its words, so some are alike only through others.
     monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 8)
