@@ -20,7 +20,7 @@ from emporium.llm.shingles import (
     shingle_hashes,
 )
 from emporium.llm.store import stored
-from emporium.operators.prefilter import with_possible_match
+from emporium.operators.prefilter import possible_matches, with_possible_match
 
 SIMILARITY_PERCENT = 85
 # Documents that are compared with each other at once; larger groups are dealt into blocks.
@@ -132,10 +132,7 @@ def _with_details(members: DataFrame, details: DataFrame) -> DataFrame:
 
     Most documents are in no group, so their texts or registers are left out before the join moves any.
     """
-    code = F.xxhash64("doc_id").alias("__code")
-    coded = details.select("*", code)
-    wanted = with_possible_match(coded, members.select(code), "__code", "__wanted").filter("__wanted")
-    return members.join(wanted.drop("__code", "__wanted"), "doc_id")
+    return members.join(possible_matches(details, members, "doc_id"), "doc_id")
 
 
 def _links_in_groups(members: DataFrame, details: DataFrame, judge: Callable, percent: int) -> DataFrame:

@@ -67,6 +67,28 @@ def missing_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return find_orphans(child.select(key).where(F.col(key).isNotNull()).distinct(), parent, key)
 
 
+def unusual_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` in ``child`` that no parent row has, or several, with ``has_parent``.
+
+    One row for each parent row, or one that says there is none. Only distinct keys are moved.
+    """
+    side = lambda df, n: df.select(key, F.lit(n).alias("n")).where(F.col(key).isNotNull())
+    counts = side(child, 0).unionByName(side(parent, 1)).groupBy(key).agg(F.min("n").alias("least"), F.sum("n").alias("rows"))
+    unusual = counts.filter("least = 0 and rows <> 1")
+    each = F.explode(F.array_repeat(F.col("rows") > 0, F.greatest("rows", F.lit(1)).cast("int")))
+    return unusual.select(key, each.alias("has_parent"))
+
+
+def join_by_unusual_keys(child: DataFrame, unusual: DataFrame, key: str) -> DataFrame:
+    """The rows of ``child`` as an inner join to the parent returns them, without the parent's columns.
+
+    ``unusual`` comes from ``unusual_keys``; every other key has one parent row.
+    """
+    found = unusual.select(F.col(key).alias("__key"), F.col("has_parent").alias("__found"))
+    joined = child.where(F.col(key).isNotNull()).join(found, F.col(key) == F.col("__key"), "left")
+    return joined.filter(F.coalesce("__found", F.lit(True))).drop("__key", "__found")
+
+
 def tag_missing(child: DataFrame, checks: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """Like ``tag_violations``, but each check comes with its column's ``missing_keys``."""
     df, tag = child, F

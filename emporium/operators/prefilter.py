@@ -22,3 +22,10 @@ def with_possible_match(rows: DataFrame, keys: DataFrame, code: str, flag: str)
     found = rows.join(F.broadcast(bits), word == F.col("__word"), "left")
     held = F.expr(f"coalesce(getbit(__bits, {_BIT.format(code)}) = 1, false)")
     return found.withColumn(flag, held).drop("__word", "__bits")
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose ``column`` has a value that ``keys`` lacks."""
+    code = F.xxhash64(column).alias("__code")
+    flagged = with_possible_match(rows.select("*", code), keys.select(code), "__code", "__possible")
+    return flagged.filter("__possible").drop("__code", "__possible")

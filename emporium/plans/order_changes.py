@@ -17,11 +17,10 @@ from emporium.functions.text import present, trim_spaces
 from emporium.functions.time import utc_day
 from emporium.operators.bronze import conform_types
 from emporium.operators.marts import daily_sales
-from emporium.plans.gold import Marts
 from emporium.plans.layers import Layers
 from emporium.plans.versions import current, new_folder, put_in_force
 from emporium.session import work_dir
-from emporium.streaming.incremental import merge_days, recompute_days
+from emporium.streaming.incremental import dated_sales, merge_days, recompute_days
 
 TABLES = {"shop_orders": ("order_id",), "order_items": ("order_id", "order_item_id")}
 MARTS = {"day": "daily_sales", "week": "weekly_sales", "month": "monthly_sales", "year": "yearly_sales"}
@@ -75,7 +74,7 @@ def first_load(bronze: dict[str, DataFrame], root: str) -> DataFrame:
         rows = bronze[table].select(*_columns(table), F.lit(None).cast("long").alias("change_id"))
         rows.write.parquet(f"{folder}/{table}")
         stored[table] = spark.read.parquet(f"{folder}/{table}").drop("change_id")
-    daily_sales(Marts(Layers.from_bronze(spark, stored)).sales_fact()).write.parquet(f"{folder}/{MARTS['day']}")
+    daily_sales(dated_sales(stored, f"{folder}/_work")).write.parquet(f"{folder}/{MARTS['day']}")
     daily = spark.read.parquet(f"{folder}/{MARTS['day']}")
     for grain in ("week", "month", "year"):
         _roll_up(daily, grain).write.parquet(f"{folder}/{MARTS[grain]}")
@@ -104,7 +103,7 @@ def merge_changes(bronze: dict[str, DataFrame], changes: dict[str, DataFrame], r
     days.select("sale_date").distinct().write.parquet(f"{folder}/touched_days")
     days = spark.read.parquet(f"{folder}/touched_days")
 
-    merge_days(old(MARTS["day"]), recompute_days(stored, days), days).write.parquet(f"{folder}/{MARTS['day']}")
+    merge_days(old(MARTS["day"]), recompute_days(stored, days, f"{folder}/_work"), days).write.parquet(f"{folder}/{MARTS['day']}")
     daily = spark.read.parquet(f"{folder}/{MARTS['day']}")
     for grain in ("week", "month", "year"):
         periods = days.select(F.trunc("sale_date", grain).alias("sale_date")).distinct()
