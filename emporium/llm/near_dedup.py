@@ -130,7 +130,7 @@ def _compare(dealt: DataFrame, judge: Callable, percent: int) -> DataFrame:
 def _with_details(members: DataFrame, details: DataFrame) -> DataFrame:
     """``members`` joined to ``details`` by ``doc_id``.
 
-    Most documents are in no group, so their texts or registers are left out before the join moves any.
+    Most documents are in none of the groups, so their texts or registers are left out before the join moves any.
     """
     return members.join(possible_matches(details, members, "doc_id"), "doc_id")
 
@@ -147,7 +147,9 @@ def _links_in_groups(members: DataFrame, details: DataFrame, judge: Callable, pe
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     every = lambda n: F.sequence(F.lit(0), n - 1)
     is_first = F.col("doc_id") == F.col("first_id")
-    dealt = _with_details(members, details).withColumn("left_block", F.lit(0)).withColumn(
+    # Documents in no group are passed over once, however many groups are looked at again.
+    grouped = stored(possible_matches(details, members, "doc_id"), "grouped")
+    dealt = members.join(grouped, "doc_id").withColumn("left_block", F.lit(0)).withColumn(
         "block", F.explode(F.when(is_first, every(blocks)).otherwise(F.array(own)))
     )
     near = stored(_compare(dealt, judge, percent), "compared")
@@ -159,7 +161,7 @@ def _links_in_groups(members: DataFrame, details: DataFrame, judge: Callable, pe
     left_blocks = F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("left_blocks")
     # Few groups are left as a rule, so they are chosen before registers or texts are joined.
     chosen = stored(members.join(left.groupBy("group_id").agg(left_blocks), "group_id"), "open-groups")
-    open_groups = _with_details(chosen, details)
+    open_groups = _with_details(chosen, grouped)
     others = open_groups.withColumn("left_block", F.explode(every(F.col("left_blocks")))).withColumn("block", own)
     waiting = (
         open_groups.join(left, ["group_id", "doc_id"], "left_semi")

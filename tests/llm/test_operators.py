@@ -96,6 +96,20 @@ def test_only_grouped_texts_move(spark):
     assert "getbit" in joined._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_ungrouped_documents_are_passed_over_once(spark, monkeypatch):
+    """Made-up texts: one large group needs a second look, and only its own documents are read for that."""
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 4)
+    r = random.Random(11)
+    words = [f"w{r.randrange(500)}" for _ in range(400)]
+    rows = [(i, " ".join(f"x{i}y{k}" if k < i else w for k, w in enumerate(words))) for i in range(40)]
+    rows += [(i, f"text {i} of its own") for i in range(40, 2000)]
+    seen, find = [], near_dedup.possible_matches
+    monkeypatch.setattr(near_dedup, "possible_matches", lambda found, *rest: seen.append(found.count()) or find(found, *rest))
+    got = by_id(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")), "n_shingles", "component_id", "kept")
+    assert got == brute.near_copies(rows)
+    assert len(seen) > 2 and seen.count(2000) == 2
+
+
 def test_large_group_of_near_copies(spark, monkeypatch):
     # Made-up text; each version replaces another share of its words, so some are alike only through others.
     monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 8)
