@@ -15,6 +15,7 @@ from emporium.llm.near_dedup import drop_near_duplicates
 from emporium.llm.queries import default_vocabulary, documents
 from emporium.llm.store import stored
 from emporium.llm.tokenise import encode
+from emporium.session import limit_batches
 
 # Share of common word sequences, in percent, from which two documents count as one.
 NEAR_COPY_PERCENT = 80
@@ -22,6 +23,7 @@ NEAR_COPY_PERCENT = 80
 
 def accepted_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is known."""
+    limit_batches(spark)
     return keep_identified(docs)
 
 
@@ -32,6 +34,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_content(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, NEAR_COPY_PERCENT)
 
 
@@ -42,6 +45,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document."""
+    limit_batches(spark)
     return encode(docs, default_vocabulary())
 
 

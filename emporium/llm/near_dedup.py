@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from emporium.llm.components import connected_components
 from emporium.llm.shingles import (
     MANTISSA_BITS,
     REGISTERS,
-    WordHashes,
     band_keys,
     registers,
     shingle_hashes,
@@ -23,6 +21,8 @@ from emporium.llm.store import stored
 from emporium.operators.prefilter import possible_matches, with_possible_match
 
 SIMILARITY_PERCENT = 85
+# Texts whose signatures are handed on together.
+ROWS_AT_ONCE = 500
 # Documents that are compared with each other at once; larger groups are dealt into blocks.
 BLOCK_DOCS = 256
 # Two unrelated registers agree about this often: same leading zeros and same fraction.
@@ -31,24 +31,30 @@ CHANCE_MATCH = 0.34 / 2**MANTISSA_BITS
 ESTIMATE_MARGIN = 5.0
 
 
+def _signature(text: str | None) -> tuple:
+    found = shingle_hashes(text)
+    if not len(found):
+        return 0, None, None, None
+    regs = registers(found)
+    mark = np.array([found.sum(dtype=np.uint64), np.bitwise_xor.reduce(found * found)])
+    return len(found), mark.tobytes(), regs.tobytes(), band_keys(regs).view(np.int64)
+
+
 def signatures(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, fingerprint, registers, bands) of each document with words."""
+    kinds = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                found = shingle_hashes(text, hashes)
-                if len(found):
-                    regs = registers(found)
-                    mark = np.array([found.sum(dtype=np.uint64), np.bitwise_xor.reduce(found * found)])
-                    rows.append((doc_id, len(found), mark.tobytes(), regs.tobytes(), band_keys(regs).view(np.int64)))
-                else:
-                    rows.append((doc_id, 0, None, None, None))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "fingerprint", "registers", "bands"])
-
-    return docs.select("doc_id", "text").mapInPandas(
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                signed = zip(*[_signature(text.as_py()) for text in rows.column("text")])
+                columns = [pa.array(values, kind) for values, kind in zip(signed, kinds)]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), *columns], names=["doc_id", "n_shingles", "fingerprint", "registers", "bands"]
+                )
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         sign, "doc_id long, n_shingles long, fingerprint binary, registers binary, bands array<long>"
     )
 
@@ -88,8 +94,7 @@ def _estimated(group: pa.Table, percent: int) -> Callable[[int], np.ndarray]:
 
 def _confirmed(group: pa.Table, percent: int) -> Callable[[int], np.ndarray]:
     """Which documents of a group are similar enough by their full shingle sets."""
-    hashes = WordHashes()
-    sets = [shingle_hashes(text.as_py(), hashes) for text in group["text"]]
+    sets = [shingle_hashes(text.as_py()) for text in group["text"]]
     sizes = np.array([len(s) for s in sets])
     starts = np.r_[0, np.cumsum(sizes)[:-1]]
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
